@@ -13,8 +13,19 @@ INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(text: Column) -> Column:
-    """Text -> variant; NULL when the text is not valid JSON or repeats a key."""
-    return F.try_parse_json(text)
+    """Text -> variant; NULL unless the whole text is one JSON value without repeated keys.
+
+    The variant parser stops after the first value and ignores what follows, so the
+    last character that is not white space must also close the value that was parsed.
+    """
+    v = F.try_parse_json(text)
+    last = F.substring(F.regexp_replace(text, r"[ \t\n\r]+$", ""), -1, 1)
+    k = F.schema_of_variant(v)
+    closes = (F.when(k.startswith("OBJECT"), last == "}")
+              .when(k.startswith("ARRAY"), last == "]")
+              .when(k == "STRING", last == '"')
+              .otherwise(last.rlike("^[0-9el]$")))
+    return F.when(closes, v)
 
 
 def is_valid_json(text: Column) -> Column:
