@@ -44,36 +44,57 @@ def table_topic_messages(messages: DataFrame, tables=schemas.TABLE_NAMES) -> Dat
             .dropDuplicates(["topic", "partition", "offset"]))
 
 
+def _inspect(v: Column) -> Column:
+    """Classification of one parsed message value (a variant, NULL when not valid JSON)."""
+    payload = J.member(v, "payload")
+    env = F.coalesce(payload, v)
+    op = F.try_variant_get(env, "$.op", "string")
+    image = F.when(op == "d", J.member(env, "before")).otherwise(J.member(env, "after"))
+    reason = (F.when(v.isNull(), "bad_json")
+              .when(~J.is_object(v), "not_object")
+              .when(payload.isNotNull() & ~J.is_object(payload), "bad_payload")
+              .when(op.isNull() | ~op.isin(*OPS), "bad_op")
+              .when(image.isNull() | ~J.is_object(image), "bad_image"))
+    return F.struct(reason.alias("reason"), op.alias("op"), image.alias("image"),
+                    F.try_variant_get(env, "$.source.ts_ms", "bigint").alias("source_ms"))
+
+
 def classify(messages: DataFrame) -> DataFrame:
-    """Parse each message once and name the first rule it breaks (NULL when accepted).
+    """Parse each message and name the first rule it breaks (NULL when accepted).
 
-    Adds table_name, _reason, _op, _image (variant) and _source_ms.
+    Adds table_name, _reason, _op, _image (variant) and _source_ms. The parsed value is
+    bound once, as the variable of a one-element `transform`, and every rule reads that
+    variable; so even where Catalyst inlines the expression into a pushed-down filter,
+    a message is parsed once per evaluation, not once per rule.
     """
     value = F.col("value")
     text = F.when(F.is_valid_utf8(value), value.cast("string"))
-    parsed = messages.select("*", topic_table("topic").alias("table_name"),
-                             J.parse(text).alias("_v"))
-    payload = J.member(F.col("_v"), "payload")
-    with_env = parsed.select("*", payload.alias("_payload"),
-                             F.coalesce(payload, F.col("_v")).alias("_env"))
-    op = F.try_variant_get(F.col("_env"), "$.op", "string")
-    image = F.when(op == "d", J.member(F.col("_env"), "before")).otherwise(J.member(F.col("_env"), "after"))
-    with_image = with_env.select("*", op.alias("_op"), image.alias("_image"))
-    reason = (F.when(value.isNull() | (F.length(value) == 0), "empty")
-              .when(F.col("_v").isNull(), "bad_json")
-              .when(~J.is_object(F.col("_v")), "not_object")
-              .when(F.col("_payload").isNotNull() & ~J.is_object(F.col("_payload")), "bad_payload")
-              .when(F.col("_op").isNull() | ~F.col("_op").isin(*OPS), "bad_op")
-              .when(F.col("_image").isNull() | ~J.is_object(F.col("_image")), "bad_image"))
-    return with_image.select(
-        "*", reason.alias("_reason"),
-        F.try_variant_get(F.col("_env"), "$.source.ts_ms", "bigint").alias("_source_ms"),
-    ).drop("_v", "_payload", "_env")
+    inspected = F.transform(F.array(J.parse(text)), _inspect)[0]
+    c = messages.select("*", topic_table("topic").alias("table_name"), inspected.alias("_c"))
+    empty = value.isNull() | (F.length(value) == 0)
+    return c.select(
+        *[col for col in messages.columns], "table_name",
+        F.when(empty, F.lit("empty")).otherwise(F.col("_c.reason")).alias("_reason"),
+        F.when(~empty, F.col("_c.op")).alias("_op"),
+        F.when(~empty, F.col("_c.image")).alias("_image"),
+        F.when(~empty, F.col("_c.source_ms")).alias("_source_ms"),
+    )
+
+
+def classified(messages: DataFrame, tables=schemas.TABLE_NAMES) -> DataFrame:
+    """Messages on the listed table topics, parsed once, one per (topic, partition, offset).
+
+    Parsing happens before the de-duplication aggregate. A later filter on the parse
+    result then stays above the aggregate, so Catalyst cannot push it down by inlining
+    the parse into the filter (which would parse a message once per reference).
+    """
+    on_tables = messages.where(topic_table("topic").isin(*tables))
+    return classify(on_tables).drop("value", "key").dropDuplicates(["topic", "partition", "offset"])
 
 
 def accepted(messages: DataFrame, tables=schemas.TABLE_NAMES) -> DataFrame:
     """Distinct accepted messages on the table topics, with parsed envelope columns."""
-    return classify(table_topic_messages(messages, tables)).where(F.col("_reason").isNull())
+    return classified(messages, tables).where(F.col("_reason").isNull())
 
 
 def decode_messages(messages: DataFrame, tables=schemas.TABLE_NAMES) -> DataFrame:
@@ -92,7 +113,7 @@ def decode_messages(messages: DataFrame, tables=schemas.TABLE_NAMES) -> DataFram
 
 def rejects(messages: DataFrame) -> DataFrame:
     """Messages on the table topics that cannot be decoded, with the first broken rule."""
-    c = classify(table_topic_messages(messages))
+    c = classified(messages)
     return c.where(F.col("_reason").isNotNull()).select(
         "topic", "partition", "offset", F.col("_reason").alias("reason"))
 
@@ -113,19 +134,24 @@ def money_member(image: Column, name: str) -> Column:
     return F.when(J.is_number(m) | J.is_string(m), F.round(exact, 2).cast(T.DecimalType(18, 2)))
 
 
-def image_columns(image: Column, table: str, extra_text: tuple[str, ...] = ()) -> list[Column]:
-    """The entity columns of `table` read from an image, typed as the source declares."""
-    cols = []
+def image_values(image: Column, table: str, extra_text: tuple[str, ...] = ()) -> dict[str, Column]:
+    """Entity column name -> its value read from an image, typed as the source declares."""
+    values = {}
     for field in schemas.ENTITIES[table].fields:
         if field.name in schemas.TIME_FIELDS[table]:
-            cols.append(time_member(image, field.name).alias(field.name))
+            values[field.name] = time_member(image, field.name)
         elif isinstance(field.dataType, T.DecimalType):
-            cols.append(money_member(image, field.name).alias(field.name))
+            values[field.name] = money_member(image, field.name)
         else:
-            cols.append(J.member_text(image, field.name).alias(field.name))
+            values[field.name] = J.member_text(image, field.name)
     for name in extra_text:
-        cols.append(J.member_text(image, name).alias(name))
-    return cols
+        values[name] = J.member_text(image, name)
+    return values
+
+
+def image_columns(image: Column, table: str, extra_text: tuple[str, ...] = ()) -> list[Column]:
+    """The entity columns of `table` read from an image, typed as the source declares."""
+    return [value.alias(name) for name, value in image_values(image, table, extra_text).items()]
 
 
 def change_rows(messages: DataFrame, table: str, extra_text: tuple[str, ...] = ()) -> DataFrame:
