@@ -210,20 +210,31 @@ def current_rows(state: DataFrame) -> DataFrame:
 EVENT_TIES = ("occurred_at", "event_name", "props", "user_id", "org_id")
 
 
+def base_rows(snapshot: DataFrame, table: str) -> DataFrame:
+    """Snapshot rows that are first versions. In the landed event feed, key-only delete
+    images (every other column NULL) are not versions and are ignored."""
+    if table != "events":
+        return snapshot
+    others = [c for c in schemas.entity_columns("events") if c != schemas.KEY]
+    any_value = F.lit(False)
+    for c in others:
+        any_value = any_value | F.col(c).isNotNull()
+    return snapshot.where(any_value)
+
+
+def tie_columns(table: str) -> tuple[str, ...]:
+    """Columns that order several differing snapshot rows of one key (events only)."""
+    return EVENT_TIES if table == "events" else ()
+
+
+def value_columns(table: str, extra_text: tuple[str, ...] = ()) -> list[str]:
+    return [c for c in schemas.entity_columns(table) if c != schemas.KEY] + list(extra_text)
+
+
 def current_table(snapshot: DataFrame, messages: DataFrame, table: str,
                   extra_text: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(state with delete markers, current rows) of one table."""
-    base = snapshot
-    ties: tuple[str, ...] = ()
-    if table == "events":
-        others = [c for c in schemas.entity_columns("events") if c != schemas.KEY]
-        any_value = F.lit(False)
-        for c in others:
-            any_value = any_value | F.col(c).isNotNull()
-        base = snapshot.where(any_value)
-        ties = EVENT_TIES
-    log = change_log(base, messages, table, extra_text)
-    values = [c for c in schemas.entity_columns(table) if c != schemas.KEY] + list(extra_text)
-    state = latest_state(log, values, ties)
+    log = change_log(base_rows(snapshot, table), messages, table, extra_text)
+    state = latest_state(log, value_columns(table, extra_text), tie_columns(table))
     current = current_rows(state).select(*schemas.entity_columns(table), *extra_text)
     return state, current

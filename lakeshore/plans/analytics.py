@@ -253,3 +253,14 @@ WHERE (a.ended_at IS NULL OR a.ended_at > a.started_at)
   AND (a.ended_at IS NULL OR b.started_at < a.ended_at)
   AND (b.ended_at IS NULL OR a.started_at < b.ended_at)
 """
+
+
+def churn_risk_scores(spark: SparkSession, source_dir: str, cutoff: str = "2026-03-17 00:00:00") -> DataFrame:
+    """Score subscriptions open at the cutoff by their risk of ending within 90 days."""
+    import datetime as dt
+
+    from lakeshore.operators import scoring
+    prepare(spark)
+    src = Sources(spark, source_dir)
+    return scoring.churn_risk_scores(src.subscriptions, src.events,
+                                     dt.datetime.fromisoformat(cutoff))
