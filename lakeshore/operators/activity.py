@@ -10,9 +10,17 @@ from lakeshore.functions.metrics import round_half_away
 from lakeshore.functions.time import as_of_ts, week_of
 
 
-def dau_by_plan(silver: DataFrame) -> DataFrame:
-    return (silver.groupBy(F.col("event_day").alias("day"), "user_plan")
-            .agg(F.countDistinct("user_id").alias("dau"), F.count(F.lit(1)).alias("events")))
+def dau_by_plan(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Distinct users and events per day and current plan.
+
+    Events are first counted per (day, user), so the plan lookup joins one row per
+    active user-day; a plan depends only on its user, so the result is unchanged.
+    """
+    per_user = events.groupBy(F.col("event_day").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+    plans = users.select(F.col("id").alias("_user_key"), F.col("plan").alias("user_plan"))
+    joined = per_user.join(plans, per_user["user_id"] == F.col("_user_key"), "left")
+    return (joined.groupBy("day", "user_plan")
+            .agg(F.count(F.lit(1)).alias("dau"), F.sum("n").cast("bigint").alias("events")))
 
 
 def daily_event_name_counts(silver: DataFrame) -> DataFrame:
@@ -43,9 +51,17 @@ def user_activity_summary(silver: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("events"), F.countDistinct("event_day").alias("active_days")))
 
 
-def org_daily_active_users(silver: DataFrame) -> DataFrame:
-    return (silver.groupBy("org_id", F.col("event_day").alias("day"), "org_name")
-            .agg(F.countDistinct("user_id").alias("dau"), F.count(F.lit(1)).alias("events")))
+def org_daily_active_users(events: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Distinct users and events per org and day, named after the org.
+
+    Aggregated per (org, day) before the name lookup, so the hot org reaches the join
+    as one row per day.
+    """
+    per_org = (events.groupBy("org_id", F.col("event_day").alias("day"))
+               .agg(F.countDistinct("user_id").alias("dau"), F.count(F.lit(1)).alias("events")))
+    names = orgs.select(F.col("id").alias("_org_key"), F.col("name").alias("org_name"))
+    return (per_org.join(names, per_org["org_id"] == F.col("_org_key"), "left")
+            .select("org_id", "day", "org_name", "dau", "events"))
 
 
 def rolling_active_users(silver: DataFrame, window_days: int = 30) -> DataFrame:
@@ -80,13 +96,16 @@ def stickiness(dau: DataFrame, mau: DataFrame) -> DataFrame:
 def user_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions: a new one starts at a user's first row and after every gap over 30 min.
 
-    Two phases, so that no user's full history is sorted in one task: sessions are
-    first cut within (user, hour) chunks, then chunk-level sessions are stitched per
-    user where the gap from the previous chunk's last row is within the limit. A busy
-    integration user then spreads over as many tasks as it has active hours.
+    Rows are first reduced to distinct (user, time) with a count, so repeated rows and
+    equal times are one step of the ordering and can never be split apart. Then two
+    phases, so that no user's full history is sorted in one task: sessions are cut
+    within (user, hour) chunks, and chunk-level sessions are stitched per user where
+    the gap from the previous piece's last row is within the limit. A busy integration
+    user then spreads over as many tasks as it has active hours.
     """
     gap_us = gap_minutes * 60 * 1_000_000
-    rows = silver.where(F.col("occurred_at").isNotNull()).select("user_id", "occurred_at")
+    rows = (silver.where(F.col("occurred_at").isNotNull())
+            .groupBy("user_id", "occurred_at").agg(F.count(F.lit(1)).alias("n")))
     chunk = F.date_trunc("hour", F.col("occurred_at").cast("timestamp")).cast("timestamp_ntz")
     rows = rows.withColumn("_chunk", chunk)
     w = Window.partitionBy("user_id", "_chunk").orderBy("occurred_at")
@@ -97,8 +116,8 @@ def user_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "_local", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     pieces = (local.groupBy("user_id", "_chunk", "_local")
               .agg(F.min("occurred_at").alias("s"), F.max("occurred_at").alias("e"),
-                   F.count(F.lit(1)).alias("n")))
-    wu = Window.partitionBy("user_id").orderBy("s", "e")
+                   F.sum("n").alias("n")))
+    wu = Window.partitionBy("user_id").orderBy("s")
     prev_end = F.lag("e").over(wu)
     new_session = F.when(prev_end.isNull() | (F.timestamp_diff("MICROSECOND", prev_end, F.col("s")) > gap_us), 1
                          ).otherwise(0)
@@ -135,13 +154,18 @@ def recent_window(silver: DataFrame, as_of: str, days: int = 30) -> DataFrame:
     return silver.where((F.col("event_day") >= F.date_sub(end, days - 1)) & (F.col("event_day") <= end))
 
 
-def top_orgs_recent(silver: DataFrame, as_of: str, k: int = 10) -> DataFrame:
-    """The k orgs with the most events in the 30 days to as_of; ties by org_id."""
-    counts = (recent_window(silver, as_of).where(F.col("org_id").isNotNull())
-              .groupBy("org_id", "org_name").agg(F.count(F.lit(1)).alias("events")))
+def top_orgs_recent(events: DataFrame, orgs: DataFrame, as_of: str, k: int = 10) -> DataFrame:
+    """The k orgs with the most events in the 30 days to as_of; ties by org_id.
+
+    Counts per org, keeps the top k, and only then looks up k names.
+    """
+    counts = (recent_window(events, as_of).where(F.col("org_id").isNotNull())
+              .groupBy("org_id").agg(F.count(F.lit(1)).alias("events")))
     top = counts.orderBy(F.col("events").desc(), F.col("org_id").asc()).limit(k)
+    names = orgs.select(F.col("id").alias("_org_key"), F.col("name").alias("org_name"))
+    named = top.join(names, top["org_id"] == F.col("_org_key"), "left")
     rank = F.row_number().over(Window.orderBy(F.col("events").desc(), F.col("org_id").asc()))
-    return top.select(rank.cast("int").alias("rank"), "org_id", "org_name", "events")
+    return named.select(rank.cast("int").alias("rank"), "org_id", "org_name", "events")
 
 
 # ------------------------------------------------------------------ approximate
@@ -153,8 +177,14 @@ def approx_dau(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
                  F.approx_count_distinct("user_id", rsd).cast("double").alias("dau_estimate")))
 
 
-def approx_weekly_active_by_plan(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return (silver.groupBy(F.col("event_week").alias("week"), "user_plan")
+def approx_weekly_active_by_plan(events: DataFrame, users: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ weekly users per plan. (week, user) pairs are de-duplicated
+    map-side before the plan lookup, so the join and the sketches see active
+    user-weeks, not events."""
+    pairs = events.select(F.col("event_week").alias("week"), "user_id").distinct()
+    plans = users.select(F.col("id").alias("_user_key"), F.col("plan").alias("user_plan"))
+    joined = pairs.join(plans, pairs["user_id"] == F.col("_user_key"), "left")
+    return (joined.groupBy("week", "user_plan")
             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("wau_estimate")))
 
 

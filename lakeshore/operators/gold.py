@@ -29,6 +29,19 @@ def gold_weekly_active_users(silver_events: DataFrame) -> DataFrame:
             .agg(F.countDistinct("user_id").alias("wau")))
 
 
+def weekly_active_users(events: DataFrame, users: DataFrame) -> DataFrame:
+    """gold_weekly_active_users computed from events without lookups.
+
+    A user's plan depends only on the user, so (week, user) pairs are made distinct
+    first (combined map-side) and only then looked up: the join sees one row per
+    active user-week instead of every event, and the busiest user is one row per week.
+    """
+    pairs = events.select(F.col("event_week").alias("week"), "user_id").distinct()
+    plans = users.select(F.col("id").alias("_user_key"), F.col("plan").alias("user_plan"))
+    joined = pairs.join(plans, pairs["user_id"] == F.col("_user_key"), "left")
+    return joined.groupBy("week", "user_plan").agg(F.count(F.lit(1)).alias("wau"))
+
+
 def active(subscriptions: DataFrame) -> DataFrame:
     """Subscriptions with no end date, whatever their start."""
     return subscriptions.where(F.col("ended_at").isNull())

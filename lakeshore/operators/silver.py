@@ -23,6 +23,22 @@ def valid_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("user_id").isNotNull() & F.col("event_name").isNotNull())
 
 
+def bucketed_events(events: DataFrame) -> DataFrame:
+    """Silver user events without the plan and org-name lookups.
+
+    The lookups are left joins on keys that are unique in the user and org tables, so
+    they add columns and never add or remove rows. Metrics that use neither column
+    read this instead and skip two joins (two shuffles of the event feed when the
+    dimensions are too large to broadcast).
+    """
+    return valid_events(events).select(
+        F.col("id").alias("event_id"),
+        "user_id", "org_id", "event_name", "occurred_at", "props",
+        day_of("occurred_at").alias("event_day"),
+        week_of("occurred_at").alias("event_week"),
+    )
+
+
 def user_plans(users: DataFrame) -> DataFrame:
     return users.select(F.col("id").alias("_user_key"), F.col("plan").alias("user_plan"))
 

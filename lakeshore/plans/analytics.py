@@ -6,75 +6,82 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore import DEFAULT_AS_OF
 from lakeshore.operators import activity, gold, revenue
-from lakeshore.plans.models import MONTH_SPINE_SQL, SILVER_USER_EVENTS_SQL, silver_events_of
+from lakeshore.plans.models import MONTH_SPINE_SQL, SILVER_USER_EVENTS_SQL, events_of, silver_events_of
 from lakeshore.session import prepare
 from lakeshore.sources.tables import Sources
 
 
 def _silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver user events with the plan and org-name lookups."""
     prepare(spark)
     return silver_events_of(Sources(spark, source_dir))
 
 
+def _events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver rows without the lookups, for metrics that use neither looked-up column."""
+    prepare(spark)
+    return events_of(Sources(spark, source_dir))
+
+
 def dau_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.dau_by_plan(_silver(spark, source_dir))
+    return activity.dau_by_plan(_events(spark, source_dir), Sources(spark, source_dir).users)
 
 
 def daily_event_name_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.daily_event_name_counts(_silver(spark, source_dir))
+    return activity.daily_event_name_counts(_events(spark, source_dir))
 
 
 def daily_source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.daily_source_mix(_silver(spark, source_dir))
+    return activity.daily_source_mix(_events(spark, source_dir))
 
 
 def weekly_active_orgs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.weekly_active_orgs(_silver(spark, source_dir))
+    return activity.weekly_active_orgs(_events(spark, source_dir))
 
 
 def user_day_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.user_day_event_counts(_silver(spark, source_dir))
+    return activity.user_day_event_counts(_events(spark, source_dir))
 
 
 def user_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.user_activity_summary(_silver(spark, source_dir))
+    return activity.user_activity_summary(_events(spark, source_dir))
 
 
 def org_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.org_daily_active_users(_silver(spark, source_dir))
+    return activity.org_daily_active_users(_events(spark, source_dir), Sources(spark, source_dir).orgs)
 
 
 def rolling_mau(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.rolling_active_users(_silver(spark, source_dir))
+    return activity.rolling_active_users(_events(spark, source_dir))
 
 
 def stickiness_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = _silver(spark, source_dir)
-    return activity.stickiness(gold.gold_dau(silver), activity.rolling_active_users(silver))
+    events = _events(spark, source_dir)
+    return activity.stickiness(gold.gold_dau(events), activity.rolling_active_users(events))
 
 
 def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.user_sessions(_silver(spark, source_dir))
+    return activity.user_sessions(_events(spark, source_dir))
 
 
 def user_retention_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.weekly_retention(_silver(spark, source_dir), Sources(spark, source_dir).users)
+    return activity.weekly_retention(_events(spark, source_dir), Sources(spark, source_dir).users)
 
 
 def top_orgs_recent(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return activity.top_orgs_recent(_silver(spark, source_dir), as_of)
+    return activity.top_orgs_recent(_events(spark, source_dir), Sources(spark, source_dir).orgs, as_of)
 
 
 def approx_dau(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.approx_dau(_silver(spark, source_dir))
+    return activity.approx_dau(_events(spark, source_dir))
 
 
 def approx_weekly_active_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.approx_weekly_active_by_plan(_silver(spark, source_dir))
+    return activity.approx_weekly_active_by_plan(_events(spark, source_dir), Sources(spark, source_dir).users)
 
 
 def approx_rolling_mau(spark: SparkSession, source_dir: str) -> DataFrame:
-    return activity.approx_rolling_active_users(_silver(spark, source_dir))
+    return activity.approx_rolling_active_users(_events(spark, source_dir))
 
 
 def approx_top_orgs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,12 +107,12 @@ def mrr_movements_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def org_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return revenue.org_activity_summary(src.orgs, _silver(spark, source_dir), src.subscriptions)
+    return revenue.org_activity_summary(src.orgs, _events(spark, source_dir), src.subscriptions)
 
 
 def idle_paying_orgs(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     src = Sources(spark, source_dir)
-    return revenue.idle_paying_orgs(src.subscriptions, _silver(spark, source_dir), src.orgs, as_of)
+    return revenue.idle_paying_orgs(src.subscriptions, _events(spark, source_dir), src.orgs, as_of)
 
 
 def subscription_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,13 +169,12 @@ FROM d JOIN m USING (day)
 """
 
 USER_SESSIONS_SQL = _SILVER + """
-, r AS (SELECT user_id, occurred_at,
-               lag(occurred_at) OVER (PARTITION BY user_id ORDER BY occurred_at) AS prev
-        FROM s WHERE occurred_at IS NOT NULL),
+, t AS (SELECT user_id, occurred_at, count(*) AS n FROM s WHERE occurred_at IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, lag(occurred_at) OVER (PARTITION BY user_id ORDER BY occurred_at) AS prev FROM t),
 f AS (SELECT *, sum(CASE WHEN prev IS NULL OR occurred_at - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
                  OVER (PARTITION BY user_id ORDER BY occurred_at ROWS UNBOUNDED PRECEDING) AS sid
       FROM r)
-SELECT user_id, min(occurred_at) AS session_start, max(occurred_at) AS session_end, count(*) AS events
+SELECT user_id, min(occurred_at) AS session_start, max(occurred_at) AS session_end, sum(n) AS events
 FROM f GROUP BY user_id, sid
 """
 

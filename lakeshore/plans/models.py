@@ -15,6 +15,11 @@ def silver_events_of(src: Sources) -> DataFrame:
     return silver.silver_user_events(src.events, src.users, src.orgs)
 
 
+def events_of(src: Sources) -> DataFrame:
+    """Silver rows for metrics that need neither the user's plan nor the org's name."""
+    return silver.bucketed_events(src.events)
+
+
 def silver_user_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write and return the silver user events table."""
     prepare(spark)
@@ -37,7 +42,7 @@ def gold_dau(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     src = Sources(spark, source_dir)
     out = job_folder(spark, source_dir, "gold_dau")
-    return materialize(gold.gold_dau(silver_events_of(src)), f"{out}/gold_dau")
+    return materialize(gold.gold_dau(events_of(src)), f"{out}/gold_dau")
 
 
 def gold_weekly_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,7 +50,7 @@ def gold_weekly_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     src = Sources(spark, source_dir)
     out = job_folder(spark, source_dir, "gold_weekly_active_users")
-    return materialize(gold.gold_weekly_active_users(silver_events_of(src)),
+    return materialize(gold.weekly_active_users(events_of(src), src.users),
                        f"{out}/gold_weekly_active_users")
 
 
@@ -91,12 +96,12 @@ def subscription_month_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_dau_recent(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     prepare(spark)
-    return reports.report_dau_recent(gold.gold_dau(silver_events_of(Sources(spark, source_dir))), as_of)
+    return reports.report_dau_recent(gold.gold_dau(events_of(Sources(spark, source_dir))), as_of)
 
 
 def report_dau_top30(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     prepare(spark)
-    return reports.report_dau_top30(gold.gold_dau(silver_events_of(Sources(spark, source_dir))), as_of)
+    return reports.report_dau_top30(gold.gold_dau(events_of(Sources(spark, source_dir))), as_of)
 
 
 def report_mrr(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,8 +121,8 @@ def report_churn_last6(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_wau_top20(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
-    return reports.report_wau_top20(
-        gold.gold_weekly_active_users(silver_events_of(Sources(spark, source_dir))))
+    src = Sources(spark, source_dir)
+    return reports.report_wau_top20(gold.weekly_active_users(events_of(src), src.users))
 
 
 # Reference SQL (DuckDB dialect) stating what each job above returns, over views named
