@@ -119,23 +119,24 @@ def gold_monthly_churn(subscriptions: DataFrame, floor_at_one: bool = True) -> D
 def subscription_month_pairs(subscriptions: DataFrame) -> DataFrame:
     """Each spine month paired with every subscription open at its first instant.
 
-    Rather than a theta join of months against subscriptions, each subscription emits the
-    months it spans, (start month, end month], capped at the last spine month for open
-    ones, and keeps those on the spine. The spine is bounded by the number of calendar
-    months, so its semi-join is broadcast. Spine months with no subscription keep one
-    row with a NULL subscription_id.
+    Rather than a theta join of months against subscriptions, each subscription picks
+    from the sorted spine the months in (start month, end month] (all later ones while
+    open) and emits one row per month. The spine has one entry per calendar month that
+    holds a start or an end, so it is bounded by the calendar, not by the data; it is
+    read once as a scalar subquery. Spine months with no subscription keep one row with
+    a NULL subscription_id.
     """
     spine = month_spine(subscriptions)
-    last_month = spine.agg(F.max("month")).scalar()
+    months = spine.agg(F.sort_array(F.collect_list("month")).alias("m")).scalar()
     s = subscriptions.select(
         F.col("id").alias("subscription_id"),
         F.add_months(month_of("started_at"), 1).alias("first"),
-        F.coalesce(month_of("ended_at"), last_month).alias("last"),
-    ).where(F.col("first") <= F.col("last"))
-    pairs = s.select(
-        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"),
-        "subscription_id",
-    ).join(F.broadcast(spine), "month", "left_semi")
+        month_of("ended_at").alias("last"),
+        months.alias("_months"),
+    )
+    in_range = F.filter("_months", lambda m: (m >= F.col("first"))
+                        & (F.col("last").isNull() | (m <= F.col("last"))))
+    pairs = s.select(F.explode(in_range).alias("month"), "subscription_id")
     empty = (spine.join(pairs.select("month").distinct(), "month", "left_anti")
              .select("month", F.lit(None).cast("string").alias("subscription_id")))
     return pairs.unionByName(empty)

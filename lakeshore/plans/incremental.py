@@ -1,6 +1,6 @@
 """Incremental refresh of daily active users from batches of event changes.
 
-Stored state is a stack of layers, each partitioned by event day: layer 0 holds the
+Stored state is a stack of layers, each clustered by event day: layer 0 holds the
 first version of every landed event, and layer k holds, for the ids that change batch k
 touched, their newest version after that batch (delete markers included). The newest
 layer that holds an id has its current version, because each batch merges with the
@@ -50,9 +50,20 @@ def _in_days(column: str, days: list) -> Column:
 
 
 def _clustered(state: DataFrame) -> DataFrame:
-    """State rows with their event day, range-partitioned by (day, id) so that each day
-    is written by few tasks (few files) while a very busy day still spreads over several."""
-    return state.withColumn("_day", F.to_date("occurred_at")).repartitionByRange("_day", schemas.KEY)
+    """State rows with their event day, range-partitioned by (day, id) and sorted by day.
+
+    Each file then covers a narrow span of days, so a filter on touched days skips the
+    other files and row groups by their Parquet min/max statistics, without one folder
+    per day; a very busy day still spreads over several files."""
+    return (state.withColumn("_day", F.to_date("occurred_at"))
+            .repartitionByRange("_day", schemas.KEY).sortWithinPartitions("_day"))
+
+
+def _read_layers(spark: SparkSession, layers_path: str, newest: int) -> DataFrame:
+    """Layers 0..newest, read by explicit path: layers a previous run left beyond them are
+    never listed, and the `layer` column comes from the folder names."""
+    paths = [f"{layers_path}/layer={k}" for k in range(newest + 1)]
+    return spark.read.option("basePath", layers_path).parquet(*paths)
 
 
 def stage_batches(messages: DataFrame, batches: int) -> DataFrame:
@@ -79,22 +90,22 @@ def incremental_dau_refresh(spark: SparkSession, source_dir: str, batches: int =
 
     base = cdc.latest_state(cdc.snapshot_rows(cdc.base_rows(src.events, "events"), "events"),
                             cdc.value_columns("events"), cdc.tie_columns("events"))
-    write_table(_clustered(base), f"{layers_path}/layer=0", partition_by=["_day"])
+    write_table(_clustered(base), f"{layers_path}/layer=0")
     daily_path = f"{folder}/daily/version=0"
     write_table(daily_counts(cdc.current_rows(read_table(spark, f"{layers_path}/layer=0"))), daily_path)
 
     for b in range(batches):
-        layers = read_table(spark, layers_path).where(F.col("layer") <= b)
+        layers = _read_layers(spark, layers_path, b)
         changes = read_table(spark, staged_path).where(F.col("_batch") == b).select(*STATE_COLUMNS)
         ids = changes.select(schemas.KEY).distinct()
         before = _newest(layers.join(ids, schemas.KEY, "left_semi")).select(*STATE_COLUMNS, "_day")
         merged = cdc.latest_state(before.select(*STATE_COLUMNS).unionByName(changes),
                                   cdc.value_columns("events"), cdc.tie_columns("events"))
-        write_table(_clustered(merged), f"{layers_path}/layer={b + 1}", partition_by=["_day"])
+        write_table(_clustered(merged), f"{layers_path}/layer={b + 1}")
         after = read_table(spark, f"{layers_path}/layer={b + 1}")
         # The touched days are a set of calendar dates: bounded by the calendar, not the data.
         touched = [r[0] for r in before.select("_day").union(after.select("_day")).distinct().collect()]
-        all_layers = read_table(spark, layers_path).where(F.col("layer") <= b + 1)
+        all_layers = _read_layers(spark, layers_path, b + 1)
         candidates = all_layers.where(_in_days("_day", touched)).select(schemas.KEY).distinct()
         newest = _newest(all_layers.join(candidates, schemas.KEY, "left_semi"))
         current = cdc.current_rows(newest).where(_in_days("_day", touched))
