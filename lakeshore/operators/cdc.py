@@ -155,10 +155,17 @@ def image_columns(image: Column, table: str, extra_text: tuple[str, ...] = ()) -
 
 
 def change_rows(messages: DataFrame, table: str, extra_text: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct accepted messages of one table as typed change rows with order columns."""
+    """Distinct accepted messages of one table as typed change rows with order columns.
+
+    A delete carries only its key: without a full replica identity the other members of
+    a `before` image are not reliable, so they are NULL.
+    """
     a = accepted(messages, (table,))
+    is_delete = F.col("_op") == "d"
+    values = [F.when(~is_delete, v).alias(name) if name != schemas.KEY else v.alias(name)
+              for name, v in image_values(F.col("_image"), table, extra_text).items()]
     return a.select(
-        *image_columns(F.col("_image"), table, extra_text),
+        *values,
         F.col("_op"),
         F.lit(1).alias("_feed_rank"),
         F.col("partition").alias("_kafka_partition"),

@@ -176,3 +176,28 @@ def current(snapshot: list[dict], messages: list[dict], table: str) -> list[tupl
         if op != "d":
             out.append(tuple(row[f] for f in fields))
     return out
+
+
+def change_log(snapshot: list[dict], messages: list[dict], table: str) -> list[dict]:
+    """Snapshot rows (rank 0) and typed accepted change rows (rank 1)."""
+    fields = FIELDS[table]
+    out = [{**{f: r[f] for f in fields}, "_op": None, "_rank": 0, "_partition": None, "_offset": None,
+            "ts": None} for r in snapshot]
+    for m in accepted(messages, table):
+        row = typed(m["image"], table)
+        if m["op"] == "d":
+            row = {f: (row[f] if f == "id" else None) for f in fields}
+        ts = None if m["ts_ms"] is None else to_time(m["ts_ms"])
+        out.append({**row, "_op": m["op"], "_rank": 1, "_partition": m["partition"],
+                    "_offset": m["offset"], "ts": ts})
+    return out
+
+
+def versions_by_key(log: list[dict]) -> dict[str, list[dict]]:
+    keyed: dict[str, list[dict]] = {}
+    for r in log:
+        if r["id"] is not None:
+            keyed.setdefault(r["id"], []).append(r)
+    for vs in keyed.values():
+        vs.sort(key=lambda r: (r["_rank"], -1 if r["_offset"] is None else r["_offset"]))
+    return keyed
