@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions import json as J
 from lakeshore.functions.metrics import round_half_away
 from lakeshore.functions.time import as_of_ts, week_of
+from lakeshore.operators.joins import skew_safe_lookup
 
 
 def dau_by_plan(events: DataFrame, users: DataFrame) -> DataFrame:
@@ -226,3 +227,46 @@ def approx_top_orgs(events: DataFrame, k: int = 10, per_partition: int = 1000) -
     totals = candidates.groupBy("org_id").agg(F.sum("n").alias("events_estimate"))
     return (totals.orderBy(F.col("events_estimate").desc(), F.col("org_id").asc()).limit(k)
             .select("org_id", F.col("events_estimate").cast("double").alias("events_estimate")))
+
+
+def feature_adoption_weekly(events: DataFrame) -> DataFrame:
+    """Per week and event name: users who did it, users active that week, and the share.
+
+    Both distinct counts are reduced map-side to (week[, name], user) pairs; the join
+    is on the week only, one row per week on its right side.
+    """
+    per_name = (events.select(F.col("event_week").alias("week"), "event_name", "user_id").distinct()
+                .groupBy("week", "event_name").agg(F.count(F.lit(1)).alias("users")))
+    active = (events.select(F.col("event_week").alias("week"), "user_id").distinct()
+              .groupBy("week").agg(F.count(F.lit(1)).alias("active_users")))
+    return per_name.join(active, per_name["week"].eqNullSafe(active["week"])).select(
+        per_name["week"], "event_name", "users", "active_users",
+        round_half_away(F.col("users") / F.col("active_users"), 4).alias("adoption"))
+
+
+# Activation steps, by event name, counted within a user's first week after signup.
+ACTIVATION_STEPS = (("logged_in", "login"), ("ran_report", "report_run"), ("invited", "invite_sent"))
+
+
+def activation_funnel_weekly(events: DataFrame, users: DataFrame, days: int = 7) -> DataFrame:
+    """Per signup week: cohort size and users who reached each activation step within
+    `days` days of signing up ([signup_at, signup_at + days)).
+
+    Only events of the step names are looked up against the users' signup times, with
+    the busiest users salted so the integration user's share does not land in one task.
+    """
+    names = [name for _, name in ACTIVATION_STEPS]
+    steps = events.where(F.col("event_name").isin(*names)).select("user_id", "event_name", "occurred_at")
+    signups = users.select(F.col("id").alias("_user_key"), "signup_at")
+    timed = skew_safe_lookup(steps, signups, "user_id", "_user_key")
+    window_end = F.col("signup_at") + F.expr(f"INTERVAL {days} DAYS")
+    done = (timed.where((F.col("occurred_at") >= F.col("signup_at")) & (F.col("occurred_at") < window_end))
+            .select("user_id", "event_name").distinct())
+    flags = done.groupBy("user_id").agg(
+        *[F.max(F.when(F.col("event_name") == name, 1).otherwise(0)).alias(alias)
+          for alias, name in ACTIVATION_STEPS])
+    cohort = users.select(F.col("id").alias("user_id"), week_of("signup_at").alias("cohort_week")).join(
+        flags, "user_id", "left")
+    return cohort.groupBy("cohort_week").agg(
+        F.count(F.lit(1)).alias("cohort_size"),
+        *[F.coalesce(F.sum(alias), F.lit(0)).cast("bigint").alias(alias) for alias, _ in ACTIVATION_STEPS])

@@ -72,6 +72,16 @@ def top_orgs_recent(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
     return activity.top_orgs_recent(_events(spark, source_dir), Sources(spark, source_dir).orgs, as_of)
 
 
+def feature_adoption_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week and event name, the share of the week's active users who used it."""
+    return activity.feature_adoption_weekly(_events(spark, source_dir))
+
+
+def activation_funnel_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per signup week, users who logged in, ran a report or invited someone within a week."""
+    return activity.activation_funnel_weekly(_events(spark, source_dir), Sources(spark, source_dir).users)
+
+
 def approx_dau(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.approx_dau(_events(spark, source_dir))
 
@@ -199,6 +209,30 @@ SELECT CAST(row_number() OVER (ORDER BY events DESC, org_id) AS INTEGER) AS rank
 FROM c ORDER BY events DESC, org_id LIMIT 10
 """
 
+FEATURE_ADOPTION_WEEKLY_SQL = _SILVER + """
+, n AS (SELECT event_week AS week, event_name, count(DISTINCT user_id) AS users FROM s GROUP BY 1, 2),
+a AS (SELECT event_week AS week, count(DISTINCT user_id) AS active_users FROM s GROUP BY 1)
+SELECT n.week, n.event_name, n.users, a.active_users,
+       round(CAST(n.users AS DOUBLE) / a.active_users * 10000) / 10000 AS adoption
+FROM n JOIN a ON n.week IS NOT DISTINCT FROM a.week
+"""
+
+ACTIVATION_FUNNEL_WEEKLY_SQL = _SILVER + """
+, u AS (SELECT id AS user_id, signup_at, CAST(date_trunc('week', signup_at) AS DATE) AS cohort_week
+        FROM app_users),
+d AS (SELECT DISTINCT s.user_id, s.event_name FROM s JOIN u USING (user_id)
+      WHERE s.event_name IN ('login', 'report_run', 'invite_sent')
+        AND s.occurred_at >= u.signup_at AND s.occurred_at < u.signup_at + INTERVAL 7 DAY)
+SELECT u.cohort_week, count(*) AS cohort_size,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM d WHERE d.user_id = u.user_id AND d.event_name = 'login'))
+         AS logged_in,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM d WHERE d.user_id = u.user_id AND d.event_name = 'report_run'))
+         AS ran_report,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM d WHERE d.user_id = u.user_id AND d.event_name = 'invite_sent'))
+         AS invited
+FROM u GROUP BY u.cohort_week
+"""
+
 MRR_BY_ORG_SQL = """
 SELECT s.org_id, o.name AS org_name, count(*) AS active_subscriptions, CAST(sum(s.mrr_usd) AS DOUBLE) AS mrr_usd
 FROM app_subscriptions s LEFT JOIN app_orgs o ON o.id = s.org_id

@@ -20,6 +20,8 @@ CASES = [
     (A.user_retention_weekly, A.USER_RETENTION_WEEKLY_SQL),
     (A.top_orgs_recent, A.TOP_ORGS_RECENT_SQL),
     (A.mrr_by_org, A.MRR_BY_ORG_SQL),
+    (A.feature_adoption_weekly, A.FEATURE_ADOPTION_WEEKLY_SQL),
+    (A.activation_funnel_weekly, A.ACTIVATION_FUNNEL_WEEKLY_SQL),
     (A.mrr_monthly_series, A.MRR_MONTHLY_SERIES_SQL),
     (A.mrr_movements_monthly, A.MRR_MOVEMENTS_MONTHLY_SQL),
     (A.org_activity_summary, A.ORG_ACTIVITY_SUMMARY_SQL),
