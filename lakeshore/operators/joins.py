@@ -16,9 +16,28 @@ from pyspark.sql import functions as F
 
 def hot_keys(big: DataFrame, key: str, hot_share: float) -> DataFrame:
     """Keys holding more than `hot_share` of the big side's rows (at most 1 / hot_share)."""
-    total = big.agg(F.count(F.lit(1))).scalar()
-    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") > total * F.lit(hot_share)).select(F.col(key).alias("_hot_key"))
+    return hot_keys_of(big, [key], hot_share)[key]
+
+
+def hot_keys_of(rows: DataFrame, keys: list[str], hot_share: float,
+                total_rows: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Hot keys of several columns in one pass: a grouping-sets aggregation counts every
+    key column at once (combined map-side), so the key columns are scanned once.
+
+    The share is taken of `total_rows` when given (for example the unfiltered source,
+    whose count Parquet answers from file footers), else of `rows`.
+    """
+    total = (total_rows if total_rows is not None else rows).agg(F.count(F.lit(1))).scalar()
+    counted = (rows.select(*keys).groupingSets([[k] for k in keys], *keys)
+               .agg(F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_set")))
+    hot = counted.where(F.col("_n") > total * F.lit(hot_share))
+    out = {}
+    for i, key in enumerate(keys):
+        # grouping_id sets bit (len - 1 - j) for every key j that is not grouped.
+        gid = sum(1 << (len(keys) - 1 - j) for j in range(len(keys)) if j != i)
+        out[key] = (hot.where((F.col("_set") == gid) & F.col(key).isNotNull())
+                    .select(F.col(key).alias("_hot_key")))
+    return out
 
 
 def skew_safe_lookup(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str,

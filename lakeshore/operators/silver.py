@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.functions.time import as_of_ts, day_of, month_of, week_of
-from lakeshore.operators.joins import hot_keys, skew_safe_lookup
+from lakeshore.operators.joins import hot_keys_of, skew_safe_lookup
 
 # Users or orgs holding more than this share of the events are salted in the lookups.
 HOT_SHARE = 0.01
@@ -63,8 +63,8 @@ def silver_user_events(events: DataFrame, users: DataFrame, orgs: DataFrame,
     """
     e = valid_events(events)
     if skew_safe:
-        hot_users = hot_keys(e, "user_id", HOT_SHARE)
-        hot_orgs = hot_keys(e, "org_id", HOT_SHARE)
+        hot = hot_keys_of(e, ["user_id", "org_id"], HOT_SHARE, total_rows=events)
+        hot_users, hot_orgs = hot["user_id"], hot["org_id"]
         joined = skew_safe_lookup(e, user_plans(users), "user_id", "_user_key", hot=hot_users)
         joined = skew_safe_lookup(joined, org_names(orgs), "org_id", "_org_key", hot=hot_orgs)
     else:
