@@ -184,7 +184,7 @@ r AS (SELECT *, lag(occurred_at) OVER (PARTITION BY user_id ORDER BY occurred_at
 f AS (SELECT *, sum(CASE WHEN prev IS NULL OR occurred_at - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
                  OVER (PARTITION BY user_id ORDER BY occurred_at ROWS UNBOUNDED PRECEDING) AS sid
       FROM r)
-SELECT user_id, min(occurred_at) AS session_start, max(occurred_at) AS session_end, sum(n) AS events
+SELECT user_id, min(occurred_at) AS session_start, max(occurred_at) AS session_end, CAST(sum(n) AS BIGINT) AS events
 FROM f GROUP BY user_id, sid
 """
 

@@ -1,6 +1,7 @@
 """Land the change stream as typed per-table change logs, exactly once across restarts.
 
-Each micro-batch is parsed once and written to its own `_batch_id=N` folder, replacing
+Each micro-batch is parsed once and written, per table, to its own `_batch_id=N` folder
+(`changes/<table>/_batch_id=N`, rejects under `rejects/`), replacing
 whatever an earlier attempt of the same batch left there; the checkpoint records the
 batch only after the write. So a crash before the commit replays the batch into the same
 folder, and a crash after it never repeats it. Copies of a message (same topic,
@@ -13,7 +14,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeshore import schemas
 from lakeshore.operators import cdc
@@ -24,35 +24,16 @@ POSITION = ["_kafka_topic", "_kafka_partition", "_kafka_offset"]
 LANDED_KEY_COLUMNS = ["table_name", "_op", *POSITION, "id"]
 
 
-def _entity_union_columns() -> list[tuple[str, T.DataType]]:
-    """Every entity column of the four tables (same name, same type), plus `locale`."""
-    seen: dict[str, T.DataType] = {}
-    for table in schemas.TABLE_NAMES:
-        for f in schemas.ENTITIES[table].fields:
-            seen.setdefault(f.name, f.dataType)
-    seen["locale"] = T.StringType()
-    return list(seen.items())
-
-
-def typed_change_rows(classified: DataFrame) -> DataFrame:
-    """Accepted messages as change rows carrying every table's typed entity columns
-    (NULL where a column belongs to another table)."""
-    image = F.col("_image")
-    per_table = {t: cdc.image_values(image, t, ("locale",) if t == "users" else ())
-                 for t in schemas.TABLE_NAMES}
-    cols = []
-    for name, dtype in _entity_union_columns():
-        value = None
-        for table, values in per_table.items():
-            if name in values:
-                value = (F.when(F.col("table_name") == table, values[name]) if value is None
-                         else value.when(F.col("table_name") == table, values[name]))
-        cols.append(value.cast(dtype).alias(name))
-    return classified.where(F.col("_reason").isNull()).select(
+def typed_change_rows(classified: DataFrame, table: str) -> DataFrame:
+    """Accepted messages of one table as change rows with that table's typed columns
+    (users also carry `locale`, which images gained over time)."""
+    extra = ("locale",) if table == "users" else ()
+    accepted = classified.where(F.col("_reason").isNull() & (F.col("table_name") == table))
+    return accepted.select(
         "table_name", "_op",
         F.col("topic").alias("_kafka_topic"), F.col("partition").alias("_kafka_partition"),
         F.col("offset").alias("_kafka_offset"),
-        *cols,
+        *cdc.image_columns(F.col("_image"), table, extra),
         F.col("timestamp").alias("_broker_ts"),
         F.current_timestamp().alias("_ingested_at"),
     )
@@ -64,14 +45,17 @@ class Lander:
     def __init__(self, out: str):
         self.out = out
 
+    def _folders(self) -> list[str]:
+        return [f"{self.out}/changes/{t}" for t in schemas.TABLE_NAMES] + [f"{self.out}/rejects"]
+
     def landed_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """Positions landed (or rejected) by batches before `batch_id`."""
         frames = []
-        for kind in ("changes", "rejects"):
-            done = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, f"{self.out}/{kind}")
+        for folder in self._folders():
+            done = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, folder)
                     if n.startswith("_batch_id=")]
             if any(b < batch_id for b in done):
-                frames.append(read_table(spark, f"{self.out}/{kind}")
+                frames.append(read_table(spark, folder)
                               .where(F.col("_batch_id") < batch_id).select(*POSITION))
         return reduce(DataFrame.unionByName, frames) if frames else None
 
@@ -84,8 +68,9 @@ class Lander:
             parsed = parsed.join(earlier, ["topic", "partition", "offset"], "left_anti")
         parsed = parsed.persist()
         try:
-            write_table(typed_change_rows(parsed), f"{self.out}/changes/_batch_id={batch_id}",
-                        partition_by=["table_name"])
+            for table in schemas.TABLE_NAMES:
+                write_table(typed_change_rows(parsed, table),
+                            f"{self.out}/changes/{table}/_batch_id={batch_id}")
             rejected = parsed.where(F.col("_reason").isNotNull()).select(
                 F.col("topic").alias("_kafka_topic"), F.col("partition").alias("_kafka_partition"),
                 F.col("offset").alias("_kafka_offset"), F.col("_reason").alias("reason"))
@@ -101,5 +86,10 @@ def land_changes(stream: DataFrame, out: str, checkpoint: str):
             .trigger(availableNow=True).start())
 
 
-def read_landed(spark: SparkSession, out: str) -> DataFrame:
-    return read_table(spark, f"{out}/changes")
+def read_landed(spark: SparkSession, out: str, table: str | None = None) -> DataFrame:
+    """The landed change log of one table, or the key columns of all four."""
+    if table is not None:
+        return read_table(spark, f"{out}/changes/{table}")
+    return reduce(DataFrame.unionByName,
+                  [read_table(spark, f"{out}/changes/{t}").select(*LANDED_KEY_COLUMNS)
+                   for t in schemas.TABLE_NAMES])
