@@ -40,7 +40,9 @@ def kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object. Reading it as a map touches only the top-level members,
+    cheaper than naming the type of every nested value."""
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
 def member(v: Column, name: str) -> Column:
