@@ -9,7 +9,7 @@ from lakeshore import schemas
 from lakeshore.functions.metrics import round_half_away
 from lakeshore.operators import cdc
 from lakeshore.session import job_folder, prepare
-from lakeshore.sources.lake import read_table, write_table
+from lakeshore.sources.lake import list_subfolders, read_table, write_table
 from lakeshore.sources.tables import Sources
 from lakeshore.streaming.land import LANDED_KEY_COLUMNS, land_changes, read_landed
 from lakeshore.streaming.source import message_stream, run_to_end, source_message_stream
@@ -59,31 +59,52 @@ class UserDayStore:
 
     In update mode each batch emits the new running count of every (day, user) it
     touched; the newest batch's count is the total, so a replayed batch (same id, same
-    rows) changes nothing and nothing is counted twice.
+    rows) changes nothing and nothing is counted twice. After storing a batch, every
+    day that the watermark has passed (its end at or before the newest event time seen
+    minus the delay) and that no earlier batch emitted is written once to
+    `daily_closed/_batch_id=N`: Spark drops any later event of such a day.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, delay: str):
         self.path = path
+        self.delay = delay
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.to_date(F.col("window.start")).alias("day"), "user_id", "events")
-        write_table(rows, f"{self.path}/_batch_id={batch_id}")
-
-
-def daily_from_store(spark: SparkSession, path: str) -> DataFrame:
-    store = read_table(spark, path)
+        spark = batch.sparkSession
+        rows = batch.select(F.to_date(F.col("window.start")).alias("day"), "user_id", "events", "last_seen")
+        write_table(rows, f"{self.path}/user_days/_batch_id={batch_id}")
+        store = read_table(spark, f"{self.path}/user_days").where(F.col("_batch_id") <= batch_id)
+        watermark = store.agg(F.max("last_seen")).scalar() - F.expr(f"INTERVAL {self.delay}")
+        closed = F.date_add("day", 1).cast("timestamp") <= watermark
+        emitted_path = f"{self.path}/daily_closed"
+        days = daily_counts(store).where(closed)
+        earlier = [n for n in list_subfolders(spark, emitted_path)
+                   if n.startswith("_batch_id=") and int(n.split("=", 1)[1]) < batch_id]
+        if earlier:
+            done = read_table(spark, emitted_path).where(F.col("_batch_id") < batch_id).select("day")
+            days = days.join(done, "day", "left_anti")
+        write_table(days, f"{emitted_path}/_batch_id={batch_id}")
+
+
+def daily_counts(store: DataFrame) -> DataFrame:
+    """Daily users and events from stored (day, user) running counts; newest batch wins."""
     latest = (store.groupBy("day", "user_id")
               .agg(F.max_by("events", "_batch_id").alias("events")))
     return latest.groupBy("day").agg(F.count(F.lit(1)).alias("dau"), F.sum("events").cast("bigint").alias("events"))
 
 
+def daily_from_store(spark: SparkSession, path: str) -> DataFrame:
+    return daily_counts(read_table(spark, f"{path}/user_days"))
+
+
 def streaming_dau(spark: SparkSession, source_dir: str, delay: str = "4 days",
                   files_per_batch: int | None = None, messages_dir: str | None = None) -> DataFrame:
     """Daily active users over the stream of new events, with an event-time watermark.
 
     Copies of a message are dropped while within the watermark; (day, user) counts are
     kept in the state store until the watermark passes the day, after which the day is
-    closed and its state dropped; events behind the watermark are ignored.
+    closed, emitted once, and its state dropped; events behind the watermark are
+    ignored. When the stream ends every day is final, open ones included.
     """
     prepare(spark)
     folder = job_folder(spark, messages_dir or source_dir, "streaming_dau")
@@ -91,13 +112,13 @@ def streaming_dau(spark: SparkSession, source_dir: str, delay: str = "4 days",
             .withWatermark("occurred", delay)
             .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
     per_user_day = (rows.groupBy(F.window("occurred", "1 day"), "user_id")
-                    .agg(F.count(F.lit(1)).alias("events")))
+                    .agg(F.count(F.lit(1)).alias("events"), F.max("occurred").alias("last_seen")))
     query = (per_user_day.writeStream.outputMode("update")
-             .foreachBatch(UserDayStore(f"{folder}/user_days"))
+             .foreachBatch(UserDayStore(folder, delay))
              .option("checkpointLocation", f"{folder}/_checkpoint")
              .trigger(availableNow=True).start())
     run_to_end(query)
-    daily = daily_from_store(spark, f"{folder}/user_days")
+    daily = daily_from_store(spark, folder)
     write_table(daily, f"{folder}/daily")
     return read_table(spark, f"{folder}/daily")
 

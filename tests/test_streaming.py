@@ -102,3 +102,15 @@ def test_streaming_dau_matches_messages(spark, scratch_dir, parts):
     split_messages(source, folder, parts)
     got = rows_of(jobs.streaming_dau(spark, source, files_per_batch=1, messages_dir=folder))
     assert_same_rows(got, _expected_dau(source))
+
+
+def test_streaming_dau_emits_closed_days_once(spark, scratch_dir):
+    source = sf_dir("sf0.01")
+    folder = os.path.join(scratch_dir, "msgs")
+    split_messages(source, folder, 4)
+    final = {r[0]: r for r in rows_of(jobs.streaming_dau(spark, source, files_per_batch=1, messages_dir=folder))}
+    closed = os.path.join(job_folder(spark, folder, "streaming_dau"), "daily_closed")
+    emitted = rows_of(spark.read.parquet(closed).select("day", "dau", "events"))
+    assert len(emitted) == len({r[0] for r in emitted}) > 0
+    for row in emitted:
+        assert final[row[0]] == row
