@@ -11,21 +11,27 @@ from pyspark.sql import functions as F
 
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+# White space JSON allows around a value.
+JSON_SPACE = " \t\n\r"
+
+# Last characters of a number (a digit) or of true, false and null.
+SCALAR_ENDINGS = tuple("0123456789") + ("e", "l")
+
 
 def parse(text: Column) -> Column:
     """Text -> variant; NULL unless the whole text is one JSON value without repeated keys.
 
     The variant parser stops after the first value and ignores what follows, so the
-    last character that is not white space must also close the value that was parsed.
+    last character that is not white space must also close the value that was parsed;
+    the first one names its kind. Both are plain string operations.
     """
-    v = F.try_parse_json(text)
-    last = F.substring(F.regexp_replace(text, r"[ \t\n\r]+$", ""), -1, 1)
-    k = F.schema_of_variant(v)
-    closes = (F.when(k.startswith("OBJECT"), last == "}")
-              .when(k.startswith("ARRAY"), last == "]")
-              .when(k == "STRING", last == '"')
-              .otherwise(last.rlike("^[0-9el]$")))
-    return F.when(closes, v)
+    first = F.substring(F.ltrim(text, F.lit(JSON_SPACE)), 1, 1)
+    last = F.substring(F.rtrim(text, F.lit(JSON_SPACE)), -1, 1)
+    closes = (F.when(first == "{", last == "}")
+              .when(first == "[", last == "]")
+              .when(first == '"', last == '"')
+              .otherwise(last.isin(*SCALAR_ENDINGS)))
+    return F.when(closes, F.try_parse_json(text))
 
 
 def is_valid_json(text: Column) -> Column:
