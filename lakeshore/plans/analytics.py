@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore import DEFAULT_AS_OF
-from lakeshore.operators import activity, gold, revenue
+from lakeshore.operators import activity, gold, revenue, scoring
 from lakeshore.plans.models import MONTH_SPINE_SQL, SILVER_USER_EVENTS_SQL, events_of, silver_events_of
 from lakeshore.session import prepare
 from lakeshore.sources.tables import Sources
@@ -297,9 +299,6 @@ WHERE (a.ended_at IS NULL OR a.ended_at > a.started_at)
 
 def churn_risk_scores(spark: SparkSession, source_dir: str, cutoff: str = "2026-03-17 00:00:00") -> DataFrame:
     """Score subscriptions open at the cutoff by their risk of ending within 90 days."""
-    import datetime as dt
-
-    from lakeshore.operators import scoring
     prepare(spark)
     src = Sources(spark, source_dir)
     return scoring.churn_risk_scores(src.subscriptions, src.events,

@@ -79,11 +79,18 @@ class Lander:
             parsed.unpersist()
 
 
-def land_changes(stream: DataFrame, out: str, checkpoint: str):
-    """Start landing `stream` into `out`; returns the running query (available-now)."""
-    return (stream.writeStream.foreachBatch(Lander(out))
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+def land_changes(stream: DataFrame, out: str, checkpoint: str, processing_time: str | None = None):
+    """Start landing `stream` into `out` and return the running query.
+
+    By default the query lands everything available and stops; with `processing_time`
+    (for example "5 seconds") it keeps running and lands a micro-batch on that cadence,
+    each capped by the source's maxFilesPerTrigger (maxOffsetsPerTrigger for a broker).
+    """
+    writer = (stream.writeStream.foreachBatch(Lander(out))
+              .option("checkpointLocation", checkpoint))
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    return writer.trigger(availableNow=True).start()
 
 
 def read_landed(spark: SparkSession, out: str, table: str | None = None) -> DataFrame:
