@@ -62,11 +62,17 @@ def check_freshness(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
 
 
 def _gate_job(spark: SparkSession, rows: DataFrame, rules, folder: str, columns: list[str]) -> DataFrame:
-    """Write passing rows (the input to silver) and quarantined rows apart; return both."""
+    """Check every row once and write passing rows (the input to silver) and quarantined
+    rows apart, as `passed=true` and `passed=false` of one partitioned write; return both."""
     checked = quality.gate(rows, rules).select(*columns, "failed_rules", "passed")
-    write_table(checked.where("passed"), f"{folder}/passed")
-    write_table(checked.where(~F.col("passed")), f"{folder}/quarantine")
-    return read_table(spark, f"{folder}/passed").unionByName(read_table(spark, f"{folder}/quarantine"))
+    write_table(checked, f"{folder}/gate", partition_by=["passed"])
+    stored = read_table(spark, f"{folder}/gate")
+    return stored.select(*columns, "failed_rules", F.col("passed").cast("boolean").alias("passed"))
+
+
+def gate_passed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that passed a gate written by `_gate_job`."""
+    return read_table(spark, f"{folder}/gate/passed=true")
 
 
 def quality_gate_events(spark: SparkSession, source_dir: str) -> DataFrame:
