@@ -97,32 +97,57 @@ def subscriptions_history(subscriptions: DataFrame, messages: DataFrame, as_of:
 
 
 def plan_history(users: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per user, the plan in force over [valid_from, valid_to): the snapshot plan from the
-    beginning of time (NULL valid_from), each change from its commit time, nothing
-    after a delete."""
+    """Per user, the plan in force over [valid_from, valid_to) (NULL bounds are open).
+
+    The snapshot plan holds from the beginning of time; each change from its commit
+    time; a delete leaves no plan. A user first seen in the change log has no plan
+    before that change, so the intervals of every known user cover all of time.
+    """
     log = cdc.change_log(users, messages, "users").where(F.col(schemas.KEY).isNotNull())
     w = _version_window()
     valid_from = F.when(F.col("_feed_rank") == 0, F.lit(None)).otherwise(F.col("source_ts"))
     h = log.select(schemas.KEY, "_feed_rank", "_kafka_offset",
                    F.when(F.col("_op") == "d", F.lit(None)).otherwise(F.col("plan")).alias("plan"),
                    valid_from.cast("timestamp_ntz").alias("valid_from"))
-    return h.withColumn("valid_to", F.lead("valid_from").over(w)).select(
-        F.col(schemas.KEY).alias("_history_user"), "plan", "valid_from", "valid_to")
+    h = h.withColumn("valid_to", F.lead("valid_from").over(w)).withColumn("_first", F.row_number().over(w) == 1)
+    before_first = h.where(F.col("_first") & (F.col("_feed_rank") == 1)).select(
+        schemas.KEY, F.lit(None).cast("string").alias("plan"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.col("valid_from").alias("valid_to"))
+    versions = h.select(schemas.KEY, "plan", "valid_from", "valid_to").unionByName(before_first)
+    return versions.withColumnRenamed(schemas.KEY, "_history_user")
+
+
+def _overlaps(lo: Column, hi: Column, history: DataFrame) -> Column:
+    """The version's interval shares an instant with [lo, hi]."""
+    return ((history["valid_from"].isNull() | (history["valid_from"] <= hi))
+            & (history["valid_to"].isNull() | (lo < history["valid_to"])))
 
 
 def wau_by_plan_at_event_time(events: DataFrame, history: DataFrame) -> DataFrame:
     """Weekly distinct users by the plan each user held when acting.
 
-    An equi-join on the user plus a time-range condition: a user has only a handful of
-    plan versions, so the join's fan-out per event is tiny.
+    An as-of join done on summaries first: events are reduced to each user's (week,
+    first time, last time) spans, and a span that a single plan version covers takes
+    that plan without looking at its events. Only user-weeks that contain a plan
+    change go back to the events for a per-event lookup. The busiest user is one row
+    per week in the main join, and a user has only a handful of versions.
     """
-    e = events.where(F.col("user_id").isNotNull() & F.col("event_name").isNotNull()
-                     & F.col("occurred_at").isNotNull()).select("user_id", "occurred_at")
-    cond = ((e["user_id"] == history["_history_user"])
-            & (history["valid_from"].isNull() | (history["valid_from"] <= e["occurred_at"]))
-            & (history["valid_to"].isNull() | (e["occurred_at"] < history["valid_to"])))
-    j = e.join(history, cond, "left")
-    return (j.groupBy(week_of("occurred_at").alias("week"), F.col("plan").alias("plan_at_event"))
+    e = (events.where(F.col("user_id").isNotNull() & F.col("event_name").isNotNull()
+                      & F.col("occurred_at").isNotNull())
+         .select("user_id", "occurred_at", week_of("occurred_at").alias("week")))
+    spans = e.groupBy("user_id", "week").agg(F.min("occurred_at").alias("lo"), F.max("occurred_at").alias("hi"))
+    matched = spans.join(history, (spans["user_id"] == history["_history_user"])
+                         & _overlaps(spans["lo"], spans["hi"], history), "left")
+    per_span = matched.groupBy("user_id", "week").agg(
+        F.count("_history_user").alias("_versions"), F.first("plan", ignorenulls=True).alias("plan"))
+    simple = per_span.where(F.col("_versions") <= 1).select(
+        "week", F.when(F.col("_versions") == 1, F.col("plan")).alias("plan_at_event"), "user_id")
+    split = per_span.where(F.col("_versions") > 1).select("user_id", "week")
+    detail = e.join(split, ["user_id", "week"], "left_semi")
+    per_event = detail.join(history, (detail["user_id"] == history["_history_user"])
+                            & _overlaps(detail["occurred_at"], detail["occurred_at"], history), "left")
+    detailed = per_event.select("week", F.col("plan").alias("plan_at_event"), "user_id")
+    return (simple.unionByName(detailed).groupBy("week", "plan_at_event")
             .agg(F.countDistinct("user_id").alias("wau")))
 
 

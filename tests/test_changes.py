@@ -208,3 +208,42 @@ def test_initial_snapshot_messages_round_trip(spark):
     _, current = cdc.current_table(empty, msgs, "users")
     expected = [tuple(normalize(r[f]) for f in ref.FIELDS["users"]) for r in ref.read_rows(source, "app_users")]
     assert_same_rows(rows_of(current), expected)
+
+
+def test_plan_at_event_time_splits_weeks_with_changes(spark):
+    # Made-up users, events and change messages: u1 moves from starter to growth on a
+    # Wednesday; u2 exists only from a change on Thursday; u3 is deleted; u9 is unknown.
+    from lakeshore.operators import changes
+
+    users = spark.createDataFrame(
+        [("u1", "a@example.com", None, "starter"), ("u3", "c@example.com", None, "growth")],
+        "id string, email string, signup_at timestamp_ntz, plan string")
+    t = "srcdb.public.users"
+
+    def msg(offset, op, image, ts):
+        side = "before" if op == "d" else "after"
+        body = '{"op":"%s","%s":%s,"source":{"ts_ms":%d}}' % (op, side, image, ts)
+        return (t, 0, offset, None, bytearray(body.encode()), None)
+
+    wed = int(dt.datetime(2026, 6, 17, 12, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    thu = int(dt.datetime(2026, 6, 18, 12, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    msgs = spark.createDataFrame([
+        msg(0, "u", '{"id":"u1","plan":"growth"}', wed),
+        msg(1, "c", '{"id":"u2","plan":"enterprise"}', thu),
+        msg(2, "d", '{"id":"u3"}', wed),
+    ], "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp")
+    D = dt.datetime
+    events = spark.createDataFrame([
+        ("e1", "u1", "o", "login", D(2026, 6, 15, 9), None),
+        ("e2", "u1", "o", "login", D(2026, 6, 19, 9), None),
+        ("e3", "u2", "o", "login", D(2026, 6, 16, 9), None),
+        ("e4", "u2", "o", "login", D(2026, 6, 19, 9), None),
+        ("e5", "u3", "o", "login", D(2026, 6, 16, 9), None),
+        ("e6", "u3", "o", "login", D(2026, 6, 20, 9), None),
+        ("e7", "u9", "o", "login", D(2026, 6, 16, 9), None),
+        ("e8", "u1", "o", "login", D(2026, 6, 8, 9), None),
+    ], "id string, user_id string, org_id string, event_name string, occurred_at timestamp_ntz, props string")
+    got = set(rows_of(changes.wau_by_plan_at_event_time(events, changes.plan_history(users, msgs))))
+    week, before = dt.date(2026, 6, 15), dt.date(2026, 6, 8)
+    assert got == {(before, "starter", 1), (week, "starter", 1), (week, "growth", 2),
+                   (week, "enterprise", 1), (week, None, 3)}
