@@ -1,8 +1,8 @@
 """Change data capture: decode broker messages and resolve them into current tables.
 
 Messages carry a JSON change envelope (optionally wrapped as {"schema", "payload"}).
-Decoding is a handful of variant expressions, so it runs inside whole-stage codegen on
-batch and streaming DataFrames alike.
+Decoding is a handful of built-in variant expressions evaluated in the JVM (no Python),
+and works on batch and streaming DataFrames alike.
 
 Version order of a key: its snapshot row first (feed rank 0), then its change messages
 in offset order (a key always maps to one partition, where offsets follow commit order).
@@ -22,11 +22,8 @@ from lakeshore.functions.time import iso_text_to_ts, millis_to_ts
 
 OPS = ("c", "u", "r", "d")
 
-# Reasons a message on a table topic is rejected, in the order they are checked.
-REJECT_REASONS = ("empty", "bad_json", "not_object", "bad_payload", "bad_op", "bad_image")
-
-DECODED_COLUMNS = ["table_name", "_op", "_kafka_topic", "_kafka_partition", "_kafka_offset",
-                   "id", "image", "source_ts"]
+# Reasons a message on a table topic is rejected, in the order they are checked:
+# empty, bad_json, not_object, bad_payload, bad_op, bad_image.
 
 
 def topic_table(topic: Column | str) -> Column:

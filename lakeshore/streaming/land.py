@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from lakeshore import schemas
 from lakeshore.operators import cdc
 from lakeshore.sources.lake import list_subfolders, read_table, write_table
-from lakeshore.streaming.source import run_to_end, source_message_stream
 
 POSITION = ["_kafka_topic", "_kafka_partition", "_kafka_offset"]
 LANDED_KEY_COLUMNS = ["table_name", "_op", *POSITION, "id"]
