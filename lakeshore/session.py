@@ -24,6 +24,10 @@ RUNTIME_CONF = {
 
 WAREHOUSE_CONF = "spark.lakeshore.warehouse"
 
+# Version of the on-disk layout of written tables, state and checkpoints. A change to
+# any layout bumps it, so a new release never resumes from state it cannot read.
+LAYOUT_VERSION = "layout=1"
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply RUNTIME_CONF to a session (idempotent) and return it."""
@@ -60,5 +64,6 @@ def job_folder(spark: SparkSession, source_dir: str, job: str) -> str:
     Jobs on different source folders, or different jobs on the same one, never write
     into each other's tables.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return f"{warehouse_root(spark)}/{tag}/{job}"
+    where = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(where.rstrip("/").encode()).hexdigest()[:12]
+    return f"{warehouse_root(spark)}/{LAYOUT_VERSION}/{tag}/{job}"
