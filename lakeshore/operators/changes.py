@@ -169,7 +169,7 @@ def _issue(field: str, kind: str) -> Column:
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per table, field and issue ('added', 'missing', 'uncastable'): messages affected."""
     a = cdc.accepted(messages)
-    keys = F.expr("json_object_keys(to_json(_image))")
+    keys = F.map_keys(F.try_variant_get(F.col("_image"), "$", "map<string,variant>"))
     a = a.select("table_name", "_image", keys.alias("_keys"))
     per_table = None
     for table in schemas.TABLE_NAMES:
