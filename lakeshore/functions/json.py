@@ -62,19 +62,23 @@ def member_text(v: Column, name: str) -> Column:
 
 
 def is_present(v: Column, name: str) -> Column:
+    """True when an object has the member (even with a null value)."""
     return member(v, name).isNotNull()
 
 
 def is_integer(v: Column) -> Column:
+    """True for a whole-number variant value."""
     return kind(v).isin(*INTEGER_KINDS)
 
 
 def is_number(v: Column) -> Column:
+    """True for any numeric variant value."""
     k = kind(v)
     return k.isin(*INTEGER_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
 
 
 def is_string(v: Column) -> Column:
+    """True for a string variant value."""
     return kind(v) == "STRING"
 
 

@@ -25,6 +25,7 @@ def dau_by_plan(events: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def daily_event_name_counts(silver: DataFrame) -> DataFrame:
+    """Events and distinct users per day and event name."""
     return (silver.groupBy(F.col("event_day").alias("day"), "event_name")
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("users")))
 
@@ -37,16 +38,19 @@ def daily_source_mix(silver: DataFrame) -> DataFrame:
 
 
 def weekly_active_orgs(silver: DataFrame) -> DataFrame:
+    """Distinct non-NULL orgs and events per week."""
     return (silver.groupBy(F.col("event_week").alias("week"))
             .agg(F.countDistinct("org_id").alias("active_orgs"), F.count(F.lit(1)).alias("events")))
 
 
 def user_day_event_counts(silver: DataFrame) -> DataFrame:
+    """Events and distinct event names per (user, day)."""
     return (silver.groupBy("user_id", F.col("event_day").alias("day"))
             .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("event_name").alias("distinct_names")))
 
 
 def user_activity_summary(silver: DataFrame) -> DataFrame:
+    """First and last event time, events and distinct active days per user."""
     return (silver.groupBy("user_id")
             .agg(F.min("occurred_at").alias("first_seen"), F.max("occurred_at").alias("last_seen"),
                  F.count(F.lit(1)).alias("events"), F.countDistinct("event_day").alias("active_days")))
@@ -89,6 +93,7 @@ def rolling_active_users(silver: DataFrame, window_days: int = 30) -> DataFrame:
 
 
 def stickiness(dau: DataFrame, mau: DataFrame) -> DataFrame:
+    """DAU over trailing MAU per day of `mau`, rounded half away from zero to 4 decimals."""
     return mau.join(dau.select("day", "dau"), "day").select(
         "day", "dau", "mau",
         round_half_away(F.col("dau") / F.col("mau"), 4).alias("stickiness"))

@@ -232,6 +232,7 @@ def tie_columns(table: str) -> tuple[str, ...]:
 
 
 def value_columns(table: str, extra_text: tuple[str, ...] = ()) -> list[str]:
+    """Non-key entity columns of a table, plus any extra text members."""
     return [c for c in schemas.entity_columns(table) if c != schemas.KEY] + list(extra_text)
 
 

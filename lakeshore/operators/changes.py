@@ -214,4 +214,5 @@ def events_union(events: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def broker_wall_time(col: str = "timestamp") -> Column:
+    """The broker's append time (an instant) as UTC wall-clock time."""
     return instant_to_wall(col)

@@ -51,6 +51,7 @@ def failed_rules(rules: list[tuple[str, Column]]) -> Column:
 
 
 def event_rules() -> list[tuple[str, Column]]:
+    """Quality rules of the event feed, in reporting order."""
     return [
         ("user_id_null", F.col("user_id").isNull()),
         ("org_id_null", F.col("org_id").isNull()),
@@ -61,6 +62,7 @@ def event_rules() -> list[tuple[str, Column]]:
 
 
 def subscription_rules() -> list[tuple[str, Column]]:
+    """Quality rules of subscriptions, in reporting order; unknown orgs and odd prices pass."""
     return [
         ("org_id_null", F.col("org_id").isNull()),
         ("plan_null", F.col("plan").isNull()),
@@ -87,6 +89,7 @@ def freshness(newest: DataFrame, as_of: str, limit_hours: float) -> DataFrame:
 
 
 def newest_value(rows: DataFrame, table: str, column: str, is_instant: bool = False) -> DataFrame:
+    """(table_name, newest) for one column; NULL when the column is empty."""
     value = instant_to_wall(column) if is_instant else F.col(column)
     return rows.agg(F.max(value).alias("newest")).select(F.lit(table).alias("table_name"), "newest")
 

@@ -19,27 +19,33 @@ def trailing_days(dau: DataFrame, as_of: str, days: int = 30) -> DataFrame:
 
 
 def report_dau_recent(dau: DataFrame, as_of: str) -> DataFrame:
+    """Recent daily active users, newest first, with no row limit."""
     return trailing_days(dau, as_of).orderBy(F.col("day").desc())
 
 
 def report_dau_top30(dau: DataFrame, as_of: str, limit: int = 30) -> DataFrame:
+    """The newest `limit` recent days with their DAU."""
     return trailing_days(dau, as_of).orderBy(F.col("day").desc()).limit(limit).select("day", "dau")
 
 
 def report_mrr(mrr: DataFrame) -> DataFrame:
+    """All MRR columns, largest revenue first (ties in any order)."""
     return mrr.select("plan", "active_subscriptions", "mrr_usd", "avg_mrr_usd").orderBy(
         F.col("mrr_usd").desc_nulls_last())
 
 
 def report_mrr_ranked(mrr: DataFrame) -> DataFrame:
+    """Plan, count and MRR, largest revenue first."""
     return mrr.select("plan", "active_subscriptions", "mrr_usd").orderBy(
         F.col("mrr_usd").desc_nulls_last())
 
 
 def report_churn_last6(churn: DataFrame, limit: int = 6) -> DataFrame:
+    """The latest `limit` churn rows, newest first."""
     return churn.orderBy(F.col("month").desc_nulls_last()).limit(limit)
 
 
 def report_wau_top20(wau: DataFrame, limit: int = 20) -> DataFrame:
+    """The first `limit` rows by week descending, then plan ascending with NULL last."""
     return wau.orderBy(F.col("week").desc_nulls_last(),
                        F.col("user_plan").asc_nulls_last()).limit(limit)

@@ -44,10 +44,12 @@ def bucketed_events(events: DataFrame) -> DataFrame:
 
 
 def user_plans(users: DataFrame) -> DataFrame:
+    """The user lookup: key and current plan."""
     return users.select(F.col("id").alias("_user_key"), F.col("plan").alias("user_plan"))
 
 
 def org_names(orgs: DataFrame) -> DataFrame:
+    """The org lookup: key and name."""
     return orgs.select(F.col("id").alias("_org_key"), F.col("name").alias("org_name"))
 
 

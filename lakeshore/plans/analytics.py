@@ -26,51 +26,63 @@ def _events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dau_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users and events per day and current plan (NULL plan for unknown users)."""
     return activity.dau_by_plan(_events(spark, source_dir), Sources(spark, source_dir).users)
 
 
 def daily_event_name_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and distinct users per day and event name, names exactly as stored."""
     return activity.daily_event_name_counts(_events(spark, source_dir))
 
 
 def daily_source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events per day and client source (the string `source` of valid JSON props, else NULL)."""
     return activity.daily_source_mix(_events(spark, source_dir))
 
 
 def weekly_active_orgs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct orgs with activity, and events, per Monday-based week."""
     return activity.weekly_active_orgs(_events(spark, source_dir))
 
 
 def user_day_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and distinct event names per user and day."""
     return activity.user_day_event_counts(_events(spark, source_dir))
 
 
 def user_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user: first and last event time, events and active days."""
     return activity.user_activity_summary(_events(spark, source_dir))
 
 
 def org_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users and events per org and day, with the org's name."""
     return activity.org_daily_active_users(_events(spark, source_dir), Sources(spark, source_dir).orgs)
 
 
 def rolling_mau(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each active day, distinct users active in the 30 days ending that day."""
     return activity.rolling_active_users(_events(spark, source_dir))
 
 
 def stickiness_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per active day: DAU, trailing-30-day MAU and their ratio (4 decimals)."""
     events = _events(spark, source_dir)
     return activity.stickiness(gold.gold_dau(events), activity.rolling_active_users(events))
 
 
 def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions per user: activity split at gaps of more than 30 minutes."""
     return activity.user_sessions(_events(spark, source_dir))
 
 
 def user_retention_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each signup week's users active N weeks later."""
     return activity.weekly_retention(_events(spark, source_dir), Sources(spark, source_dir).users)
 
 
 def top_orgs_recent(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The ten orgs with the most events in the 30 days up to as_of, ranked."""
     return activity.top_orgs_recent(_events(spark, source_dir), Sources(spark, source_dir).orgs, as_of)
 
 
@@ -85,49 +97,59 @@ def activation_funnel_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_dau(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact events and HyperLogLog distinct users per day (within 5%)."""
     return activity.approx_dau(_events(spark, source_dir))
 
 
 def approx_weekly_active_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HyperLogLog weekly active users per week and current plan (within 5%)."""
     return activity.approx_weekly_active_by_plan(_events(spark, source_dir), Sources(spark, source_dir).users)
 
 
 def approx_rolling_mau(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trailing-30-day active users per active day from unioned daily HLL sketches."""
     return activity.approx_rolling_active_users(_events(spark, source_dir))
 
 
 def approx_top_orgs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten orgs with the most event rows, from per-partition heavy-hitter counts."""
     prepare(spark)
     return activity.approx_top_orgs(Sources(spark, source_dir).events)
 
 
 def mrr_by_org(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active subscriptions and their MRR per org, with the org's name when known."""
     prepare(spark)
     src = Sources(spark, source_dir)
     return revenue.mrr_by_org(src.subscriptions, src.orgs)
 
 
 def mrr_monthly_series(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Subscriptions and MRR in force at the start of each month, per plan."""
     prepare(spark)
     return revenue.mrr_monthly_series(Sources(spark, source_dir).subscriptions, as_of)
 
 
 def mrr_movements_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per spine month: MRR of starts, MRR of ends, and the net change."""
     prepare(spark)
     return revenue.mrr_movements_monthly(Sources(spark, source_dir).subscriptions)
 
 
 def org_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per org: lifetime activity beside active subscriptions and MRR."""
     src = Sources(spark, source_dir)
     return revenue.org_activity_summary(src.orgs, _events(spark, source_dir), src.subscriptions)
 
 
 def idle_paying_orgs(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Orgs with an active subscription but no activity in the 30 days up to as_of."""
     src = Sources(spark, source_dir)
     return revenue.idle_paying_orgs(src.subscriptions, _events(spark, source_dir), src.orgs, as_of)
 
 
 def subscription_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of subscriptions of one org whose active periods overlap."""
     prepare(spark)
     return revenue.subscription_overlaps(Sources(spark, source_dir).subscriptions)
 

@@ -16,11 +16,13 @@ DEFAULT_USERS_CUTOFF = "2026-06-24 12:00:00"
 
 
 def cdc_decode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted change messages of the four tables, one per broker position, decoded."""
     prepare(spark)
     return cdc.decode_messages(Sources(spark, source_dir).messages)
 
 
 def cdc_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change messages on the table topics that cannot be decoded, with the first broken rule."""
     prepare(spark)
     return cdc.rejects(Sources(spark, source_dir).messages)
 
@@ -62,6 +64,7 @@ def cdc_current_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cdc_users_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The users snapshot and its decoded change rows in one typed log with order columns."""
     prepare(spark)
     src = Sources(spark, source_dir)
     return cdc.change_log(src.users, src.messages, "users").select(
@@ -102,12 +105,14 @@ def cdc_schema_evolution_users(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def bronze_events_union(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed event feed plus every accepted event change row, repeats kept."""
     prepare(spark)
     src = Sources(spark, source_dir)
     return changes.events_union(src.events, src.messages)
 
 
 def cdc_initial_snapshot_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every source row as an initial-read change message with wire types."""
     prepare(spark)
     src = Sources(spark, source_dir)
     out = None
@@ -118,33 +123,39 @@ def cdc_initial_snapshot_messages(spark: SparkSession, source_dir: str) -> DataF
 
 
 def cdc_ingest_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table: accepted messages with a commit time, mean and largest commit-to-broker lag."""
     prepare(spark)
     return changes.ingest_lag(Sources(spark, source_dir).messages)
 
 
 def approx_cdc_lag_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table: median, 90th and 99th percentile commit-to-broker lag (rank error 1e-4)."""
     prepare(spark)
     return changes.lag_quantiles(Sources(spark, source_dir).messages)
 
 
 def late_event_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per event day: inserts, inserts committed over an hour late, and the largest delay."""
     prepare(spark)
     return changes.late_event_arrivals(Sources(spark, source_dir).messages)
 
 
 def user_plan_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of a user's plan, with the plan before it and the commit time."""
     prepare(spark)
     src = Sources(spark, source_dir)
     return changes.user_plan_changes(src.users, src.messages)
 
 
 def subscriptions_history_scd2(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Slowly changing history of subscriptions: each distinct version and its validity."""
     prepare(spark)
     src = Sources(spark, source_dir)
     return changes.subscriptions_history(src.subscriptions, src.messages, as_of)
 
 
 def wau_by_plan_at_event_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly active users by the plan each user held when acting."""
     prepare(spark)
     src = Sources(spark, source_dir)
     events = changes.events_union(src.events, src.messages)
@@ -152,6 +163,7 @@ def wau_by_plan_at_event_time(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def check_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table, field and issue: messages whose images add, lack or mistype fields."""
     prepare(spark)
     return changes.schema_drift(Sources(spark, source_dir).messages)
 

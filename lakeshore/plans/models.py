@@ -12,6 +12,7 @@ from lakeshore.sources.tables import Sources
 
 
 def silver_events_of(src: Sources) -> DataFrame:
+    """Silver user events (with plan and org name) of a source folder, not written."""
     return silver.silver_user_events(src.events, src.users, src.orgs)
 
 
@@ -85,41 +86,49 @@ def gold_churn_cohort(spark: SparkSession, source_dir: str, as_of: str = DEFAULT
 
 
 def month_spine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distinct months in which a subscription starts or ends."""
     prepare(spark)
     return gold.month_spine(Sources(spark, source_dir).subscriptions)
 
 
 def subscription_month_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each spine month with every subscription open at its first instant."""
     prepare(spark)
     return gold.subscription_month_pairs(Sources(spark, source_dir).subscriptions)
 
 
 def report_dau_recent(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Daily active users from the date of as_of minus 30 days on, newest first."""
     prepare(spark)
     return reports.report_dau_recent(gold.gold_dau(events_of(Sources(spark, source_dir))), as_of)
 
 
 def report_dau_top30(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The 30 newest rows of the recent daily active users report (day and DAU)."""
     prepare(spark)
     return reports.report_dau_top30(gold.gold_dau(events_of(Sources(spark, source_dir))), as_of)
 
 
 def report_mrr(spark: SparkSession, source_dir: str) -> DataFrame:
+    """MRR by plan, largest recurring revenue first."""
     prepare(spark)
     return reports.report_mrr(gold.gold_mrr_by_plan(Sources(spark, source_dir).subscriptions))
 
 
 def report_mrr_ranked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plans ranked by recurring revenue, with their active subscription counts."""
     prepare(spark)
     return reports.report_mrr_ranked(gold.gold_mrr_by_plan(Sources(spark, source_dir).subscriptions))
 
 
 def report_churn_last6(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six latest monthly churn rows, newest first."""
     prepare(spark)
     return reports.report_churn_last6(gold.gold_monthly_churn(Sources(spark, source_dir).subscriptions))
 
 
 def report_wau_top20(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first 20 week-and-plan rows of weekly active users, newest week first."""
     prepare(spark)
     src = Sources(spark, source_dir)
     return reports.report_wau_top20(gold.weekly_active_users(events_of(src), src.users))

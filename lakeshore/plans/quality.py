@@ -20,29 +20,34 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated or NULL ids in the four source tables, with their row counts."""
     prepare(spark)
     src = Sources(spark, source_dir)
     return _union([quality.repeated_or_null_keys(src.table(t), t) for t in schemas.TABLE_NAMES])
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every column the source declares required (zeros included)."""
     prepare(spark)
     src = Sources(spark, source_dir)
     return _union([quality.null_counts(src.table(t), t, schemas.REQUIRED[t]) for t in schemas.TABLE_NAMES])
 
 
 def check_org_owner_fk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orgs whose non-NULL owner is no known user."""
     prepare(spark)
     src = Sources(spark, source_dir)
     return quality.orphan_owners(src.orgs, src.users)
 
 
 def events_props_validity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each event's props (missing ones defaulted to {}) and whether it is valid JSON."""
     prepare(spark)
     return quality.props_validity(Sources(spark, source_dir).events)
 
 
 def events_orphan_refs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """User and org ids used by events that match no user or org, with event counts."""
     prepare(spark)
     src = Sources(spark, source_dir)
     return quality.orphan_refs(src.events, src.users, src.orgs)
@@ -50,6 +55,7 @@ def events_orphan_refs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_freshness(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
                     limit_hours: float = 24) -> DataFrame:
+    """Per table: the newest time, its lag behind as_of and whether it is within the limit."""
     prepare(spark)
     src = Sources(spark, source_dir)
     newest = _union([
@@ -76,6 +82,7 @@ def gate_passed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_gate_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every event with its failed quality rules; passing and quarantined rows stored apart."""
     prepare(spark)
     return _gate_job(spark, Sources(spark, source_dir).events, quality.event_rules(),
                      job_folder(spark, source_dir, "quality_gate_events"),
@@ -83,6 +90,7 @@ def quality_gate_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_gate_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every subscription with its failed quality rules; both sides stored apart."""
     prepare(spark)
     return _gate_job(spark, Sources(spark, source_dir).subscriptions, quality.subscription_rules(),
                      job_folder(spark, source_dir, "quality_gate_subscriptions"), ["id"])

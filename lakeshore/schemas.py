@@ -79,4 +79,5 @@ TOPIC_PREFIX = "srcdb.public."
 
 
 def entity_columns(table: str) -> list[str]:
+    """Column names of a source table, in declared order."""
     return [f.name for f in ENTITIES[table].fields]

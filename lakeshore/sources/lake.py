@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
+    """Write ZSTD Parquet, replacing the previous version by default."""
     writer = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -19,6 +20,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a lake table, with a declared schema when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -33,6 +35,7 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster's file system."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())

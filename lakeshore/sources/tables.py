@@ -30,6 +30,7 @@ SOURCE_SCHEMAS = {
 
 
 def source_path(source_dir: str, table: str) -> str:
+    """Path of one source table inside a source folder."""
     return f"{source_dir.rstrip('/')}/{SOURCE_NAMES[table]}.parquet"
 
 

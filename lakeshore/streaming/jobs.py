@@ -94,6 +94,7 @@ def daily_counts(store: DataFrame) -> DataFrame:
 
 
 def daily_from_store(spark: SparkSession, path: str) -> DataFrame:
+    """The daily table from a folder of stored (day, user) running counts."""
     return daily_counts(read_table(spark, f"{path}/user_days"))
 
 
@@ -136,6 +137,7 @@ def subscription_changes(batch: DataFrame) -> DataFrame:
 
 
 def merge_versions(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Subscription state merged with change rows: newest version per key kept."""
     cols = schemas.entity_columns("subscriptions") + STATE_COLUMNS
     return cdc.latest_state(state.select(*cols).unionByName(changes.select(*cols)), SUB_VALUES)
 
