@@ -47,21 +47,27 @@ class Lander:
     def _folders(self) -> list[str]:
         return [f"{self.out}/changes/{t}" for t in schemas.TABLE_NAMES] + [f"{self.out}/rejects"]
 
-    def landed_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """Positions landed (or rejected) by batches before `batch_id`."""
+    def landed_before(self, spark: SparkSession, batch_id: int, min_offset: int | None = None) -> DataFrame | None:
+        """Positions landed (or rejected) by batches before `batch_id`, at or above
+        `min_offset` when given: offsets only grow within a partition, and the literal
+        bound lets Parquet statistics skip the files of long-past batches."""
         frames = []
         for folder in self._folders():
             done = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, folder)
                     if n.startswith("_batch_id=")]
             if any(b < batch_id for b in done):
-                frames.append(read_table(spark, folder)
-                              .where(F.col("_batch_id") < batch_id).select(*POSITION))
+                rows = read_table(spark, folder).where(F.col("_batch_id") < batch_id)
+                if min_offset is not None:
+                    rows = rows.where(F.col("_kafka_offset") >= min_offset)
+                frames.append(rows.select(*POSITION))
         return reduce(DataFrame.unionByName, frames) if frames else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = cdc.classified(batch)
-        seen = self.landed_before(spark, batch_id)
+        # One number per batch: the smallest offset it holds bounds where its copies can be.
+        min_offset = batch.agg(F.min("offset")).first()[0]
+        seen = self.landed_before(spark, batch_id, min_offset)
         if seen is not None:
             earlier = seen.toDF("topic", "partition", "offset")
             parsed = parsed.join(earlier, ["topic", "partition", "offset"], "left_anti")
