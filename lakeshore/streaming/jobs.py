@@ -9,7 +9,7 @@ from lakeshore import schemas
 from lakeshore.functions.metrics import round_half_away
 from lakeshore.operators import cdc
 from lakeshore.session import job_folder, prepare
-from lakeshore.sources.lake import list_subfolders, read_table, write_table
+from lakeshore.sources.lake import read_table, write_table
 from lakeshore.sources.tables import Sources
 from lakeshore.streaming.land import LANDED_KEY_COLUMNS, land_changes, read_landed
 from lakeshore.streaming.source import message_stream, run_to_end, source_message_stream
@@ -61,7 +61,7 @@ class UserDayStore:
     touched; the newest batch's count is the total, so a replayed batch (same id, same
     rows) changes nothing and nothing is counted twice. After storing a batch, every
     day that the watermark has passed (its end at or before the newest event time seen
-    minus the delay) and that no earlier batch emitted is written once to
+    minus the delay) and that the previous watermark had not passed is written once to
     `daily_closed/_batch_id=N`: Spark drops any later event of such a day.
     """
 
@@ -74,16 +74,19 @@ class UserDayStore:
         rows = batch.select(F.to_date(F.col("window.start")).alias("day"), "user_id", "events", "last_seen")
         write_table(rows, f"{self.path}/user_days/_batch_id={batch_id}")
         store = read_table(spark, f"{self.path}/user_days").where(F.col("_batch_id") <= batch_id)
-        watermark = store.agg(F.max("last_seen")).scalar() - F.expr(f"INTERVAL {self.delay}")
-        closed = F.date_add("day", 1).cast("timestamp") <= watermark
-        emitted_path = f"{self.path}/daily_closed"
-        days = daily_counts(store).where(closed)
-        earlier = [n for n in list_subfolders(spark, emitted_path)
-                   if n.startswith("_batch_id=") and int(n.split("=", 1)[1]) < batch_id]
-        if earlier:
-            done = read_table(spark, emitted_path).where(F.col("_batch_id") < batch_id).select("day")
-            days = days.join(done, "day", "left_anti")
-        write_table(days, f"{emitted_path}/_batch_id={batch_id}")
+        # The newest event time before and after this batch, minus the delay, bound the
+        # days this batch closes: those ending after the first and at or before the second.
+        marks = store.agg(F.max(F.when(F.col("_batch_id") < batch_id, F.col("last_seen"))).alias("before"),
+                          F.max("last_seen").alias("after")).first()
+        if marks["after"] is None:
+            return
+        delay = F.expr(f"INTERVAL {self.delay}")
+        end = F.date_add("day", 1).cast("timestamp")
+        closes = end <= F.lit(marks["after"]).cast("timestamp") - delay
+        if marks["before"] is not None:
+            closes = closes & (end > F.lit(marks["before"]).cast("timestamp") - delay)
+        days = daily_counts(store.where(closes))
+        write_table(days, f"{self.path}/daily_closed/_batch_id={batch_id}")
 
 
 def daily_counts(store: DataFrame) -> DataFrame:
