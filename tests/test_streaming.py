@@ -114,3 +114,36 @@ def test_streaming_dau_emits_closed_days_once(spark, scratch_dir):
     assert len(emitted) == len({r[0] for r in emitted}) > 0
     for row in emitted:
         assert final[row[0]] == row
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Drop the newest commit, as if the process died after the batch wrote its output."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+@pytest.mark.parametrize("name", ["streaming_dau", "streaming_upsert_subscriptions", "streaming_mrr_by_plan"])
+def test_restart_and_replay_give_the_same_result(spark, scratch_dir, name):
+    source = sf_dir("sf0.01")
+    parts = split_messages(source, os.path.join(scratch_dir, "all"), 4)
+    live = os.path.join(scratch_dir, "live")
+    os.makedirs(live)
+    job = getattr(jobs, name)
+    for p in parts[:2]:
+        shutil.copy2(p, live)
+    job(spark, source, files_per_batch=1, messages_dir=live)
+    for p in parts[2:]:
+        shutil.copy2(p, live)
+    job(spark, source, files_per_batch=1, messages_dir=live)
+    _forget_last_commit(os.path.join(job_folder(spark, live, name), "_checkpoint"))
+    got = rows_of(job(spark, source, files_per_batch=1, messages_dir=live))
+    if name == "streaming_dau":
+        expected = _expected_dau(source)
+    elif name == "streaming_upsert_subscriptions":
+        expected = rows_of(batch_cdc.cdc_current_subscriptions(spark, source))
+    else:
+        expected = rows_of(gold.gold_mrr_by_plan(batch_cdc.cdc_current_subscriptions(spark, source)))
+    assert_same_rows(got, expected)
