@@ -81,6 +81,12 @@ def silver_user_events(events: DataFrame, users: DataFrame, orgs: DataFrame,
     )
 
 
+def for_storage(silver_events: DataFrame) -> DataFrame:
+    """Silver events as stored: sorted by day within each file (no extra shuffle), so a
+    later filter on days skips row groups by their Parquet min/max statistics."""
+    return silver_events.sortWithinPartitions("event_day", "user_id")
+
+
 def silver_subscriptions(subscriptions: DataFrame, orgs: DataFrame, as_of: str) -> DataFrame:
     """Subscriptions with org name, active flag, lifetime and start/end months.
 

@@ -26,7 +26,7 @@ def silver_user_events(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     src = Sources(spark, source_dir)
     out = job_folder(spark, source_dir, "silver_user_events")
-    return materialize(silver_events_of(src), f"{out}/silver_user_events")
+    return materialize(silver.for_storage(silver_events_of(src)), f"{out}/silver_user_events")
 
 
 def silver_subscriptions(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -61,7 +61,7 @@ def build_models(spark: SparkSession, folder: str, users: DataFrame, orgs: DataF
     counts = []
     silver_events = f"{folder}/silver/silver_user_events"
     silver_subs = f"{folder}/silver/silver_subscriptions"
-    write_table(silver.silver_user_events(events, users, orgs), silver_events)
+    write_table(silver.for_storage(silver.silver_user_events(events, users, orgs)), silver_events)
     write_table(silver.silver_subscriptions(subscriptions, orgs, as_of), silver_subs)
     counts += [_count_row(spark, silver_events, "silver", "silver_user_events"),
                _count_row(spark, silver_subs, "silver", "silver_subscriptions")]
