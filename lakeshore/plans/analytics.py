@@ -1,4 +1,7 @@
-"""Jobs for activity and revenue analytics built on the silver models."""
+"""Jobs for activity and revenue analytics built on the silver models.
+
+Metrics that need neither the user's plan nor the org's name read silver rows without
+those lookups; the ones that need them aggregate first and look up afterwards."""
 
 from __future__ import annotations
 
@@ -8,17 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore import DEFAULT_AS_OF
 from lakeshore.operators import activity, gold, revenue, scoring
-from lakeshore.plans.models import MONTH_SPINE_SQL, SILVER_USER_EVENTS_SQL, events_of, silver_events_of
+from lakeshore.plans.models import MONTH_SPINE_SQL, SILVER_USER_EVENTS_SQL, events_of
 from lakeshore.session import prepare
 from lakeshore.sources.tables import Sources
 
 
-def _silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver user events with the plan and org-name lookups."""
-    prepare(spark)
-    return silver_events_of(Sources(spark, source_dir))
-
-
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver rows without the lookups, for metrics that use neither looked-up column."""
     prepare(spark)
