@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.functions.metrics import round_half_away
 from lakeshore.functions.time import as_of_ts, month_of
 from lakeshore.operators.gold import active
 from lakeshore.operators.silver import org_names
@@ -128,3 +129,52 @@ def subscription_overlaps(subscriptions: DataFrame) -> DataFrame:
         & (month_of(overlap_start) == F.col("a_bucket")))
     return pairs.select(F.col("a_org_id").alias("org_id"), F.col("a_id").alias("first_id"),
                         F.col("b_id").alias("second_id"), overlap_start.alias("overlap_start"))
+
+
+def org_mrr_in_force(subscriptions: DataFrame, as_of: str) -> DataFrame:
+    """(org_id, month, mrr): each org's MRR in force at the first instant of every month
+    up to as_of's month in which it is positive (NULL orgs left out).
+
+    Built like the plan series: +MRR / -MRR change points per subscription, a running
+    sum per org over its few change months, and each level expanded over the months
+    until the org's next change.
+    """
+    last_month = month_of(as_of_ts(as_of))
+    s = (subscriptions.where(F.col("org_id").isNotNull())
+         .select("org_id", "mrr_usd", F.add_months(month_of("started_at"), 1).alias("first"),
+                 month_of("ended_at").alias("em")))
+    s = s.where(F.col("em").isNull() | (F.col("first") <= F.col("em")))
+    changes = s.select("org_id", F.explode(F.array(
+        F.struct(F.col("first").alias("month"), F.col("mrr_usd").alias("dm")),
+        F.when(F.col("em").isNotNull(), F.struct(F.add_months("em", 1).alias("month"),
+                                                 (-F.col("mrr_usd")).alias("dm"))),
+    )).alias("c")).where(F.col("c").isNotNull()).select("org_id", "c.*").where(F.col("month") <= last_month)
+    per_month = changes.groupBy("org_id", "month").agg(F.sum("dm").alias("dm"))
+    w = Window.partitionBy("org_id").orderBy("month")
+    levels = per_month.select(
+        "org_id", "month", F.sum("dm").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("mrr"),
+        F.coalesce(F.add_months(F.lead("month").over(w), -1), last_month).alias("until"))
+    return (levels.where(F.col("mrr") > 0)
+            .select("org_id", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+                    "mrr"))
+
+
+def net_revenue_retention(subscriptions: DataFrame, as_of: str, months_back: int = 3) -> DataFrame:
+    """Per month m: orgs paying at the start of the month `months_back` earlier, their MRR
+    then, their MRR in force at m, and the ratio (4 decimals). Months whose earlier month
+    had no paying org have no row.
+
+    An equi-join of each org-month with the same org `months_back` months later; every
+    org contributes one row per month, so no key is hot.
+    """
+    last_month = month_of(as_of_ts(as_of))
+    levels = org_mrr_in_force(subscriptions, as_of)
+    base = levels.select("org_id", F.add_months("month", months_back).alias("month"),
+                         F.col("mrr").alias("base_mrr")).where(F.col("month") <= last_month)
+    later = levels.select("org_id", "month", F.col("mrr").alias("now_mrr"))
+    j = base.join(later, ["org_id", "month"], "left")
+    out = j.groupBy("month").agg(
+        F.count(F.lit(1)).alias("base_orgs"),
+        F.sum("base_mrr").cast("double").alias("starting_mrr_usd"),
+        F.coalesce(F.sum("now_mrr"), F.lit(0)).cast("double").alias("current_mrr_usd"))
+    return out.withColumn("nrr", round_half_away(F.col("current_mrr_usd") / F.col("starting_mrr_usd"), 4))

@@ -127,6 +127,14 @@ def mrr_monthly_series(spark: SparkSession, source_dir: str, as_of: str = DEFAUL
     return revenue.mrr_monthly_series(Sources(spark, source_dir).subscriptions, as_of)
 
 
+def net_revenue_retention_quarterly(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                                    months_back: int = 3) -> DataFrame:
+    """Per month: MRR now of the orgs that paid three months earlier, over their MRR then
+    (expansion and contraction of existing customers, new customers left out)."""
+    prepare(spark)
+    return revenue.net_revenue_retention(Sources(spark, source_dir).subscriptions, as_of, months_back)
+
+
 def mrr_movements_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per spine month: MRR of starts, MRR of ends, and the net change."""
     prepare(spark)
@@ -272,6 +280,26 @@ FROM m JOIN app_subscriptions s
 GROUP BY 1, 2
 """
 
+NET_REVENUE_RETENTION_QUARTERLY_SQL = """
+WITH m AS (
+  SELECT CAST(unnest(generate_series(
+           CAST(date_trunc('month', (SELECT min(started_at) FROM app_subscriptions)) AS TIMESTAMP),
+           TIMESTAMP '2026-06-01 00:00:00', INTERVAL 1 MONTH)) AS DATE) AS month),
+o AS (
+  SELECT m.month, s.org_id, sum(s.mrr_usd) AS mrr
+  FROM m JOIN app_subscriptions s
+    ON s.org_id IS NOT NULL AND s.started_at < CAST(m.month AS TIMESTAMP)
+   AND (s.ended_at IS NULL OR s.ended_at >= CAST(m.month AS TIMESTAMP))
+  GROUP BY 1, 2 HAVING sum(s.mrr_usd) > 0)
+SELECT CAST(b.month + INTERVAL 3 MONTH AS DATE) AS month, count(*) AS base_orgs,
+       CAST(sum(b.mrr) AS DOUBLE) AS starting_mrr_usd,
+       CAST(coalesce(sum(n.mrr), 0) AS DOUBLE) AS current_mrr_usd,
+       round(CAST(coalesce(sum(n.mrr), 0) AS DOUBLE) / CAST(sum(b.mrr) AS DOUBLE) * 10000) / 10000 AS nrr
+FROM o b LEFT JOIN o n ON n.org_id = b.org_id AND n.month = CAST(b.month + INTERVAL 3 MONTH AS DATE)
+WHERE b.month + INTERVAL 3 MONTH <= DATE '2026-06-01'
+GROUP BY 1
+"""
+
 MRR_MOVEMENTS_MONTHLY_SQL = f"""
 WITH months AS ({MONTH_SPINE_SQL}),
 n AS (SELECT CAST(date_trunc('month', started_at) AS DATE) AS month, sum(mrr_usd) AS v

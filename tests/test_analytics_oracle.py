@@ -24,6 +24,7 @@ CASES = [
     (A.activation_funnel_weekly, A.ACTIVATION_FUNNEL_WEEKLY_SQL),
     (A.mrr_monthly_series, A.MRR_MONTHLY_SERIES_SQL),
     (A.mrr_movements_monthly, A.MRR_MOVEMENTS_MONTHLY_SQL),
+    (A.net_revenue_retention_quarterly, A.NET_REVENUE_RETENTION_QUARTERLY_SQL),
     (A.org_activity_summary, A.ORG_ACTIVITY_SUMMARY_SQL),
     (A.idle_paying_orgs, A.IDLE_PAYING_ORGS_SQL),
     (A.subscription_overlaps, A.SUBSCRIPTION_OVERLAPS_SQL),
