@@ -98,13 +98,15 @@ def incremental_dau_refresh(spark: SparkSession, source_dir: str, batches: int =
         layers = _read_layers(spark, layers_path, b)
         changes = read_table(spark, staged_path).where(F.col("_batch") == b).select(*STATE_COLUMNS)
         ids = changes.select(schemas.KEY).distinct()
-        before = _newest(layers.join(ids, schemas.KEY, "left_semi")).select(*STATE_COLUMNS, "_day")
+        # The batch's ids' previous versions feed both the merge and the touched days.
+        before = _newest(layers.join(ids, schemas.KEY, "left_semi")).select(*STATE_COLUMNS, "_day").persist()
         merged = cdc.latest_state(before.select(*STATE_COLUMNS).unionByName(changes),
                                   cdc.value_columns("events"), cdc.tie_columns("events"))
         write_table(_clustered(merged), f"{layers_path}/layer={b + 1}")
         after = read_table(spark, f"{layers_path}/layer={b + 1}")
         # The touched days are a set of calendar dates: bounded by the calendar, not the data.
         touched = [r[0] for r in before.select("_day").union(after.select("_day")).distinct().collect()]
+        before.unpersist()
         all_layers = _read_layers(spark, layers_path, b + 1)
         candidates = all_layers.where(_in_days("_day", touched)).select(schemas.KEY).distinct()
         newest = _newest(all_layers.join(candidates, schemas.KEY, "left_semi"))
