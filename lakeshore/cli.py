@@ -47,7 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
                         help="keyword parameter of the job (repeatable; numbers stay text unless the job converts)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --output is given")
-    parser.add_argument("--output", help="write the result here as Parquet instead of printing")
+    parser.add_argument("--output", help="write the result here as Parquet instead of printing "
+                                         "(a new path: an existing one is never replaced)")
     args = parser.parse_args(argv)
     params = {}
     for item in args.param:
@@ -57,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"lakeshore-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.source_dir, **params)
     if args.output:
-        write_table(result, args.output)
+        write_table(result, args.output, mode="errorifexists")
     else:
         result.show(args.show, truncate=False)
     return 0
