@@ -169,6 +169,9 @@ class SubscriptionMerger:
         old_state = self.state.read(spark, base)
         changes = subscription_changes(batch).persist()
         try:
+            if changes.isEmpty():
+                # Nothing to merge: later batches read the newest version at or below theirs.
+                return
             new_state = merge_versions(old_state, changes)
             self.state.write(new_state, batch_id + 1)
             if self.totals is not None:
