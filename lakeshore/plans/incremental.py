@@ -59,10 +59,10 @@ def _clustered(state: DataFrame) -> DataFrame:
             .repartitionByRange("_day", schemas.KEY).sortWithinPartitions("_day"))
 
 
-def _read_layers(spark: SparkSession, layers_path: str, newest: int) -> DataFrame:
-    """Layers 0..newest, read by explicit path: layers a previous run left beyond them are
+def _read_layers(spark: SparkSession, layers_path: str, layers: list[int]) -> DataFrame:
+    """The given layers, read by explicit path: layers a previous run left behind are
     never listed, and the `layer` column comes from the folder names."""
-    paths = [f"{layers_path}/layer={k}" for k in range(newest + 1)]
+    paths = [f"{layers_path}/layer={k}" for k in layers]
     return spark.read.option("basePath", layers_path).parquet(*paths)
 
 
@@ -94,20 +94,24 @@ def incremental_dau_refresh(spark: SparkSession, source_dir: str, batches: int =
     daily_path = f"{folder}/daily/version=0"
     write_table(daily_counts(cdc.current_rows(read_table(spark, f"{layers_path}/layer=0"))), daily_path)
 
+    written = [0]
     for b in range(batches):
-        layers = _read_layers(spark, layers_path, b)
         changes = read_table(spark, staged_path).where(F.col("_batch") == b).select(*STATE_COLUMNS)
+        if changes.isEmpty():
+            continue
+        layers = _read_layers(spark, layers_path, written)
         ids = changes.select(schemas.KEY).distinct()
         # The batch's ids' previous versions feed both the merge and the touched days.
         before = _newest(layers.join(ids, schemas.KEY, "left_semi")).select(*STATE_COLUMNS, "_day").persist()
         merged = cdc.latest_state(before.select(*STATE_COLUMNS).unionByName(changes),
                                   cdc.value_columns("events"), cdc.tie_columns("events"))
         write_table(_clustered(merged), f"{layers_path}/layer={b + 1}")
+        written.append(b + 1)
         after = read_table(spark, f"{layers_path}/layer={b + 1}")
         # The touched days are a set of calendar dates: bounded by the calendar, not the data.
         touched = [r[0] for r in before.select("_day").union(after.select("_day")).distinct().collect()]
         before.unpersist()
-        all_layers = _read_layers(spark, layers_path, b + 1)
+        all_layers = _read_layers(spark, layers_path, written)
         candidates = all_layers.where(_in_days("_day", touched)).select(schemas.KEY).distinct()
         newest = _newest(all_layers.join(candidates, schemas.KEY, "left_semi"))
         current = cdc.current_rows(newest).where(_in_days("_day", touched))
