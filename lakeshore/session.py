@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 # Settings that keep results and plans stable at any scale:
 # - UTC session time zone, so timestamp <-> instant conversions never depend on the host;
 # - adaptive execution, so shuffle partitions are coalesced or split from runtime sizes
-#   and skewed join partitions (one hot org holds a tenth of all events) are split.
+#   and skewed join partitions (one hot org holds a tenth of all events) are split;
+# - ZSTD Parquet and concurrent writers for partitioned writes.
 RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,6 +21,9 @@ RUNTIME_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Partitioned writes with few values per task (passed/quarantined, batch numbers)
+    # keep one open writer per value instead of sorting every task's rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 WAREHOUSE_CONF = "spark.lakeshore.warehouse"
