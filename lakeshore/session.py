@@ -45,13 +45,14 @@ def warehouse_root(spark: SparkSession) -> str:
     """The shared folder that holds every table a job writes.
 
     `spark.lakeshore.warehouse` when set; otherwise a folder inside the cluster's
-    `spark.checkpoint.dir`, otherwise inside `spark.sql.warehouse.dir`. All three are
-    cluster-wide settings, so executors and the driver see the same files.
+    checkpoint directory (`spark.checkpoint.dir`, or one set with setCheckpointDir),
+    otherwise inside `spark.sql.warehouse.dir`. All are cluster-wide locations, so
+    executors and the driver see the same files.
     """
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None)
+    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/") + "/lakeshore"
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/lakeshore"

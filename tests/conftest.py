@@ -27,7 +27,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch + "/checkpoints")
+        session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     session.conf.set("spark.lakeshore.warehouse", scratch + "/warehouse")
     prepare(session)
     yield session
