@@ -22,9 +22,9 @@ VOCABULARY_SLICE = 8192
 
 def shingle_features(docs: DataFrame, width: int) -> DataFrame:
     """Per document: size and fingerprint of its shingle set, and one key per band."""
-    hasher = CirculantMinHash(BANDS, ROWS)
-
     def describe(batches):
+        # Built in the task: the permutation is cheap to draw and large to send.
+        hasher = CirculantMinHash(BANDS, ROWS)
         for batch in batches:
             rows = []
             for text in batch["text"]:
