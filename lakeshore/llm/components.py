@@ -8,22 +8,30 @@ from pyspark.sql import functions as F
 from lakeshore.llm.workspace import Workspace
 
 
-def _attach_to_smallest(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the node's smallest neighbour or itself."""
-    both = edges.union(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
-    both = both.toDF("node", "other")
-    smallest = both.groupBy("node").agg(F.min("other").alias("best"))
-    return (both.join(smallest, "node").filter("other > node")
-            .select(F.col("other").alias("high"), F.least("best", "node").alias("low"))
-            .distinct())
-
-
-def _attach_smaller(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("best"))
-    moved = (edges.join(smallest, "high").filter("low > best")
+def _smallest_lower(edges: DataFrame) -> DataFrame:
+    """The smallest lower neighbour of each node that has one.
+
+    Dealt out again by that neighbour: Spark can split the join of a hot node only if both
+    sides come from a shuffle of their own, not straight from an aggregate.
+    """
+    best = edges.groupBy("high").agg(F.min("low").alias("best"))
+    return best.withColumnRenamed("high", "node").repartition("best")
+
+
+def _lift(edges: DataFrame) -> DataFrame:
+    """Link each node to the smallest neighbour of its lower neighbour instead."""
+    best = _smallest_lower(edges)
+    return (edges.join(best, edges["low"] == best["node"], "left")
+            .select("high", F.coalesce("best", "low").alias("low")).distinct())
+
+
+def _gather(edges: DataFrame) -> DataFrame:
+    """Link a node and its lower neighbours to the smallest of them."""
+    best = _smallest_lower(edges)
+    moved = (edges.join(best, edges["high"] == best["node"]).filter("low > best")
              .select(F.col("low").alias("high"), F.col("best").alias("low")))
-    return moved.union(smallest.select("high", F.col("best").alias("low"))).distinct()
+    return moved.union(best.select(F.col("node").alias("high"), F.col("best").alias("low"))
+                       ).distinct()
 
 
 def connected_components(links: DataFrame, work: Workspace, name: str) -> DataFrame:
@@ -44,7 +52,7 @@ def connected_components(links: DataFrame, work: Workspace, name: str) -> DataFr
         if state == seen or not state[0]:
             break
         seen, step = state, step + 1
-        edges = work.store(_attach_smaller(_attach_to_smallest(edges)), f"{name}-{step}")
+        edges = work.store(_gather(_lift(edges)), f"{name}-{step}")
         work.drop(f"{name}-{step - 1}")
     return edges.select(F.col("high").alias("id"), F.col("low").alias("component")).union(
         edges.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct())

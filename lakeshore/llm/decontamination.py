@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.shingles import span_hashes, spans, windows
-from lakeshore.llm.workspace import Workspace, read_documents
+from lakeshore.llm.workspace import Workspace, filter_by_id, read_documents
 
 WINDOW = 8
 # Benchmark items with fewer words say too little to be recognised.
@@ -188,8 +188,8 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without benchmark items, with all their columns."""
-    found = find_contaminated(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs["doc_id"] == F.col("found_id"), "left_anti")
+    found = find_contaminated(docs, benchmark).select("doc_id").distinct()
+    return filter_by_id(docs, found, "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeshore.llm.blocks import meet_in_blocks
 from lakeshore.llm.components import connected_components
 from lakeshore.llm.shingles import CirculantMinHash, fingerprint, overlap, shingle_set
-from lakeshore.llm.workspace import Workspace, read_documents
+from lakeshore.llm.workspace import Workspace, filter_by_id, read_documents
 
 # 32 bands of 6 coordinates miss a pair of similarity 0.8 with probability 6e-5.
 BANDS, ROWS = 32, 6
@@ -167,14 +167,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """
     classes = near_duplicate_classes(docs, width, percent)
     kept = classes.filter("kept AND doc_id IS NOT NULL").groupBy("doc_id").agg(
-        F.count("*").alias("rows_of_id"))
-    kept = kept.withColumnRenamed("doc_id", "kept_id")
-    single = docs.join(kept.filter("rows_of_id = 1"), docs["doc_id"] == F.col("kept_id"),
-                       "left_semi")
+        F.count("*").alias("rows"))
+    single = filter_by_id(docs, kept.filter("rows = 1"), "left_semi")
     result = single.union(docs.filter(docs["doc_id"].isNull()))
-    repeated = kept.filter("rows_of_id > 1")
+    repeated = kept.filter("rows > 1")
     if not repeated.isEmpty():
-        several = docs.join(repeated, docs["doc_id"] == F.col("kept_id"), "left_semi")
+        several = filter_by_id(docs, repeated, "left_semi")
         result = result.union(several.dropDuplicates(["doc_id"]))
     return result
 

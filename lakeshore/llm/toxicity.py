@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+import zlib
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -14,102 +15,91 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.labels import held_out, labelled_sample
-from lakeshore.llm.workspace import Workspace, read_documents
+from lakeshore.llm.workspace import Workspace, filter_by_id, read_documents
 
 FOLD = (5, 0)
 TRAINING_ROWS = 10_000
 THRESHOLD = 0.5
-LEXICON_SIZE = 400
+# A term enters the lexicon if it is in so many different toxic texts, and its share of toxic
+# texts is so many times its share of clean ones.
+LEAST_TEXTS, LEAST_RATIO = 4, 5
+LEXICON_SIZE = 5_000
 
 # Common English insults; terms of the labelled texts are added to them.
-INSULTS = ("idiot", "moron", "stupid", "dumb", "loser", "scum", "trash", "pathetic",
-           "worthless", "disgusting", "clown", "imbecile", "jerk", "bastard", "filth")
+INSULTS = frozenset(("idiot", "moron", "stupid", "dumb", "loser", "scum", "trash", "pathetic",
+                     "worthless", "disgusting", "clown", "imbecile", "jerk", "bastard", "filth"))
 # Second-person pronouns in English, German, French and Spanish.
-SECOND_PERSON = ("you", "your", "yours", "yourself", "du", "dich", "dir", "dein", "deine",
-                 "tu", "toi", "ton", "vous", "votre", "usted", "ustedes", "vosotros", "tus")
+SECOND_PERSON = frozenset(("you", "your", "yours", "yourself", "du", "dich", "dir", "dein",
+                           "deine", "tu", "toi", "ton", "vous", "votre", "usted", "ustedes",
+                           "vosotros", "tus"))
 # Digits and signs that stand in for letters.
 STAND_INS = str.maketrans("0134578@$", "oieastbas")
+NEARBY_WORDS = 5
 
 _WORD = re.compile(r"[^\W_]+")
-_MASKED = re.compile(r"[^\W\d_][0-9@$*]+[^\W\d_]")
-_PRONOUN = re.compile(rf"\b(?:{'|'.join(SECOND_PERSON)})\b")
-NEARBY = 40
+_MASK = re.compile(r"(?<=[^\W\d_])[0-9@$*]+(?=[^\W\d_])")
+_TOKEN = re.compile(r"[\w@$*]+")
 
 
-def terms_of(text: str | None) -> set[str]:
-    """Distinct words of a text and their first four to six letters, marked with a star."""
-    words = set(_WORD.findall((text or "").lower()))
-    return words | {w[:n] + "*" for w in words for n in (4, 5, 6) if len(w) >= n}
+def terms_of(word: str) -> list[str]:
+    """A word and its first four to six letters, marked with a star."""
+    return [word] + [word[:n] + "*" for n in (4, 5, 6) if len(word) >= n]
 
 
-def learn_lexicon(rows) -> list[str]:
-    """Terms that mark toxic texts, from (text, target) rows.
+def learn_lexicon(rows) -> dict[str, float]:
+    """Terms that mark toxic texts and their log odds, from (text, target) rows.
 
-    Takes terms at least 90 % of whose texts are toxic, the one that covers most texts first,
-    and goes on while a term covers several texts that no earlier one does. Copies of a text
-    thus add its marking terms, not all its words.
+    Near copies of a text count once: texts are counted by the smallest hash among their
+    words, which copies share. Otherwise a copied text would bring in all its words.
     """
-    clean, toxic = Counter(), []
+    seen: tuple[dict[str, set[int]], ...] = (defaultdict(set), defaultdict(set))
+    texts: tuple[set[int], ...] = (set(), set())
     for text, target in rows:
-        found = terms_of(text)
-        if target:
-            toxic.append(found)
-        else:
-            clean.update(found)
-    seen = Counter(t for found in toxic for t in found)
-    least = max(3, len(toxic) // 200)
-    good = {t for t, n in seen.items() if n >= least and 9 * clean[t] <= n}
-    toxic = [found & good for found in toxic]
-    where: dict[str, set[int]] = {t: set() for t in good}
-    for i, found in enumerate(toxic):
-        for t in found:
-            where[t].add(i)
-    left, lexicon = Counter({t: len(v) for t, v in where.items()}), []
-    while left and len(lexicon) < LEXICON_SIZE:
-        term = max(left, key=lambda t: (left[t], -len(t), t))
-        if left[term] < least:
-            break
-        lexicon.append(term)
-        for i in where[term]:
-            left.subtract(toxic[i])
-            toxic[i] = set()
-    return lexicon
-
-
-def _pattern(terms) -> re.Pattern:
-    """Any term at the start of a word; a star allows further letters."""
-    words = "|".join(re.escape(t) for t in sorted(terms) if not t.endswith("*"))
-    stems = "|".join(re.escape(t[:-1]) for t in sorted(terms) if t.endswith("*"))
-    parts = [rf"(?:{words})\b"] * bool(words) + [f"(?:{stems})"] * bool(stems)
-    return re.compile(rf"\b(?:{'|'.join(parts)})" if parts else r"(?!)")
+        words = set(_WORD.findall((text or "").lower()))
+        if not words:
+            continue
+        sketch = min(zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in words)
+        texts[int(target)].add(sketch)
+        for term in {t for w in words for t in terms_of(w)}:
+            seen[int(target)][term].add(sketch)
+    clean, toxic = seen
+    found = {}
+    for term, where in toxic.items():
+        ratio = len(where) / len(texts[1]) * len(texts[0]) / (len(clean.get(term, ())) + 1)
+        if len(where) >= LEAST_TEXTS and ratio >= LEAST_RATIO:
+            found[term] = float(np.log(ratio))
+    best = sorted(found, key=lambda t: (-found[t] * len(toxic[t]), t))[:LEXICON_SIZE]
+    return {t: found[t] for t in best}
 
 
 class ToxicityFeatures:
     """Dense features of a whole text, given the terms learned from labelled texts."""
 
-    def __init__(self, lexicon: list[str]):
-        self.known, self.learned = _pattern(INSULTS), _pattern(lexicon)
+    def __init__(self, lexicon: dict[str, float]):
+        self.lexicon = lexicon
+
+    def _weight(self, word: str) -> float:
+        return max((self.lexicon.get(t, 0.0) for t in terms_of(word)), default=0.0)
 
     def __call__(self, text: str | None) -> list[float]:
         text = text or ""
-        lower = text.lower()
+        words = _WORD.findall(text.lower())
+        n, distinct = len(words) + 1, set(words)
+        weights = {w: v for w in distinct if (v := self._weight(w))}
+        marked = INSULTS & distinct
+        hits = [i for i, w in enumerate(words) if w in weights or w in marked] \
+            if weights or marked else []
+        aimed = sum(not SECOND_PERSON.isdisjoint(
+            words[max(0, i - NEARBY_WORDS) : i + NEARBY_WORDS + 1]) for i in hits)
         data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
         capitals = int(((data >= 65) & (data <= 90)).sum())
-        spaces = int((data <= 32).sum())
-        words = spaces + 1
-        hits = [m.start() for m in self.learned.finditer(lower)]
-        known = len(self.known.findall(lower))
-        aimed = sum(bool(_PRONOUN.search(lower, max(0, at - NEARBY), at + NEARBY)) for at in hits)
-        masked = len(_MASKED.findall(text))
-        hidden = 0
-        if masked:
-            plain = lower.translate(STAND_INS)
-            hidden = max(0, len(self.known.findall(plain)) + len(self.learned.findall(plain))
-                         - known - len(hits))
-        return [known / words, len(hits) / words, float(np.log1p(known)),
-                float(np.log1p(len(hits))), aimed / words, capitals / max(1, len(data) - spaces),
-                text.count("!") / words, text.count("?") / words, masked / words,
-                float(np.log1p(hidden))]
+        masked = [w.lower().translate(STAND_INS) for w in _TOKEN.findall(text)
+                  if _MASK.search(w)] if _MASK.search(text) else []
+        hidden = sum(w in INSULTS or self._weight(w) > 0 for w in masked)
+        return [sum(w in marked for w in words) / n if marked else 0.0, float(len(marked)),
+                len(hits) / n, sum(weights.values()) / (len(distinct) + 20),
+                sum(sorted(weights.values())[-6:]), aimed / n, capitals / max(1, len(data)),
+                text.count("!") / n, text.count("?") / n, len(masked) / n, hidden / n]
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, fold: tuple[int, int] = FOLD,
@@ -129,12 +119,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, fold: tuple[int, int] = F
     def learn(batches):
         rows = ((text, target) for batch in batches
                 for text, target in zip(batch["text"], batch["target"]))
-        yield pd.DataFrame({"term": learn_lexicon(rows)}, dtype=str)
+        yield pd.DataFrame(learn_lexicon(rows).items(), columns=["term", "weight"])
 
     # The sample is bounded, so one task can read it.
-    lexicon = [r["term"] for r in
-               sample.select("text", "target").coalesce(1).mapInPandas(learn, "term string")
-               .collect()]
+    lexicon = {r["term"]: r["weight"] for r in
+               sample.select("text", "target").coalesce(1)
+               .mapInPandas(learn, "term string, weight double").collect()}
 
     def describe(batches):
         features = ToxicityFeatures(lexicon)
@@ -176,8 +166,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Rows that share a doc_id go or stay together. Rows with a null doc_id stay.
     """
     rejected = score_toxicity(docs, labels).filter(F.col("score") >= THRESHOLD)
-    rejected = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, docs["doc_id"] == F.col("rejected_id"), "left_anti")
+    return filter_by_id(docs, rejected.select("doc_id").distinct(), "left_anti")
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

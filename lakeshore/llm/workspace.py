@@ -43,3 +43,8 @@ class Workspace:
 def read_documents(spark: SparkSession, source_dir: str, table: str = "documents") -> DataFrame:
     """One Parquet table (a file or a folder of files) of a source folder."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
+
+
+def filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Rows of `docs` whose doc_id is (`left_semi`) or isn't (`left_anti`) in `ids`."""
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
