@@ -11,27 +11,19 @@ from pyspark.sql import functions as F
 
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
-# White space JSON allows around a value.
-JSON_SPACE = " \t\n\r"
-
-# Last characters of a number (a digit) or of true, false and null.
-SCALAR_ENDINGS = tuple("0123456789") + ("e", "l")
-
 
 def parse(text: Column) -> Column:
     """Text -> variant; NULL unless the whole text is one JSON value without repeated keys.
 
-    The variant parser stops after the first value and ignores what follows, so the
-    last character that is not white space must also close the value that was parsed;
-    the first one names its kind. Both are plain string operations.
+    The variant parser stops after the first value and ignores what follows. The text is
+    therefore parsed as the first of two array elements, the second being its own hash: any
+    further value or closing bracket moves the hash away from its place or breaks the array.
     """
-    first = F.substring(F.ltrim(text, F.lit(JSON_SPACE)), 1, 1)
-    last = F.substring(F.rtrim(text, F.lit(JSON_SPACE)), -1, 1)
-    closes = (F.when(first == "{", last == "}")
-              .when(first == "[", last == "]")
-              .when(first == '"', last == '"')
-              .otherwise(last.isin(*SCALAR_ENDINGS)))
-    return F.when(closes, F.try_parse_json(text))
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = ((F.try_variant_get(pair, "$[1]", "bigint") == mark)
+             & F.try_variant_get(pair, "$[2]", "variant").isNull())
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_valid_json(text: Column) -> Column:

@@ -35,9 +35,17 @@ def month_of(ts: Column | str) -> Column:
     return F.trunc(F.to_date(ts), "month")
 
 
+# Epoch milliseconds of 0001-01-01 00:00:00.000 and 9999-12-31 23:59:59.999.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def millis_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds -> UTC wall-clock timestamp_ntz (independent of the session zone)."""
-    return F.timestamp_add("MILLISECOND", ms, _epoch())
+    """Epoch milliseconds -> UTC wall-clock timestamp_ntz (independent of the session zone).
+
+    NULL outside the years 1 to 9999.
+    """
+    known = F.when(ms.between(FIRST_MILLIS, LAST_MILLIS), ms)
+    return F.timestamp_add("MILLISECOND", known, _epoch())
 
 
 def ts_to_millis(ts: Column | str) -> Column:

@@ -206,32 +206,15 @@ def approx_rolling_active_users(silver: DataFrame, window_days: int = 30, lg_k:
     return merged.select("day", F.hll_sketch_estimate("u").cast("double").alias("mau_estimate"))
 
 
-def _partition_top_counts(per_partition: int):
-    def top_counts(batches):
-        import pandas as pd
-        total = None
-        for pdf in batches:
-            counts = pdf["org_id"].value_counts()
-            total = counts if total is None else total.add(counts, fill_value=0)
-        if total is not None and len(total):
-            top = total.nlargest(per_partition)
-            yield pd.DataFrame({"org_id": top.index.astype(str), "n": top.to_numpy().astype("int64")})
-    return top_counts
-
-
-def approx_top_orgs(events: DataFrame, k: int = 10, per_partition: int = 1000) -> DataFrame:
-    """The k orgs with the most event rows, from per-partition heavy-hitter summaries.
-
-    Each input partition keeps only its `per_partition` largest org counts (vectorized
-    pandas counting inside the task), so the shuffle carries at most that many rows per
-    task however many orgs exist. An org's estimate is the sum of its reported counts;
-    it undercounts by at most the per-partition cut-off in partitions that dropped it.
+def approx_top_orgs(events: DataFrame, k: int = 10) -> DataFrame:
+    """The k orgs with the most event rows.
+
+    Events are counted per org within each task before the shuffle, so it carries one row
+    per task and org, and the counts are exact.
     """
-    candidates = (events.where(F.col("org_id").isNotNull()).select("org_id")
-                  .mapInPandas(_partition_top_counts(per_partition), "org_id string, n long"))
-    totals = candidates.groupBy("org_id").agg(F.sum("n").alias("events_estimate"))
-    return (totals.orderBy(F.col("events_estimate").desc(), F.col("org_id").asc()).limit(k)
-            .select("org_id", F.col("events_estimate").cast("double").alias("events_estimate")))
+    totals = (events.where(F.col("org_id").isNotNull()).groupBy("org_id")
+              .agg(F.count(F.lit(1)).cast("double").alias("events_estimate")))
+    return totals.orderBy(F.col("events_estimate").desc(), F.col("org_id").asc()).limit(k)
 
 
 def feature_adoption_weekly(events: DataFrame) -> DataFrame:

@@ -125,10 +125,13 @@ def time_member(image: Column, name: str) -> Column:
 
 
 def money_member(image: Column, name: str) -> Column:
-    """An amount: a JSON number or numeric text, rounded half away from zero to cents."""
+    """An amount: a JSON number or numeric text, rounded half away from zero to cents.
+
+    NULL when it has more digits than an amount holds.
+    """
     m = J.member(image, name)
     exact = F.try_variant_get(m, "$", "decimal(38,10)")
-    return F.when(J.is_number(m) | J.is_string(m), F.round(exact, 2).cast(T.DecimalType(18, 2)))
+    return F.when(J.is_number(m) | J.is_string(m), F.round(exact, 2).try_cast(T.DecimalType(18, 2)))
 
 
 def image_values(image: Column, table: str, extra_text: tuple[str, ...] = ()) -> dict[str, Column]:

@@ -6,10 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.functions.time import as_of_ts, day_of, month_of, week_of
-from lakeshore.operators.joins import hot_keys_of, skew_safe_lookup
-
-# Users or orgs holding more than this share of the events are salted in the lookups.
-HOT_SHARE = 0.01
 
 SILVER_USER_EVENTS_COLUMNS = [
     "event_id", "user_id", "org_id", "event_name", "occurred_at", "props",
@@ -53,25 +49,16 @@ def org_names(orgs: DataFrame) -> DataFrame:
     return orgs.select(F.col("id").alias("_org_key"), F.col("name").alias("org_name"))
 
 
-def silver_user_events(events: DataFrame, users: DataFrame, orgs: DataFrame,
-                       skew_safe: bool = True) -> DataFrame:
+def silver_user_events(events: DataFrame, users: DataFrame, orgs: DataFrame) -> DataFrame:
     """Valid events with the user's current plan, the org's name and day/week buckets.
 
-    Both lookups are left joins on exact text, so unknown users and orgs keep their
-    events with a NULL plan or name. With `skew_safe`, users and orgs holding over 1% of
-    the events (the hot org, the integration user) are salted across tasks; otherwise
-    Spark broadcasts a dimension under its size threshold or shuffles both sides and
-    lets adaptive execution split skewed partitions.
+    Both lookups are left joins on exact text, so unknown users and orgs keep their events
+    with a NULL plan or name. Spark broadcasts a lookup below its size threshold, which
+    shuffles no event; beyond it, adaptive execution splits the partitions of hot keys.
     """
     e = valid_events(events)
-    if skew_safe:
-        hot = hot_keys_of(e, ["user_id", "org_id"], HOT_SHARE, total_rows=events)
-        hot_users, hot_orgs = hot["user_id"], hot["org_id"]
-        joined = skew_safe_lookup(e, user_plans(users), "user_id", "_user_key", hot=hot_users)
-        joined = skew_safe_lookup(joined, org_names(orgs), "org_id", "_org_key", hot=hot_orgs)
-    else:
-        joined = (e.join(user_plans(users), e["user_id"] == F.col("_user_key"), "left")
-                   .join(org_names(orgs), e["org_id"] == F.col("_org_key"), "left"))
+    joined = (e.join(user_plans(users), e["user_id"] == F.col("_user_key"), "left")
+               .join(org_names(orgs), e["org_id"] == F.col("_org_key"), "left"))
     return joined.select(
         F.col("id").alias("event_id"),
         "user_id", "org_id", "event_name", "occurred_at", "props",

@@ -187,29 +187,26 @@ FROM months m LEFT JOIN app_subscriptions s
  AND (s.ended_at IS NULL OR s.ended_at >= CAST(m.month AS TIMESTAMP))
 """
 
-_CHURN_PARTS_SQL = f"""
-WITH months AS ({MONTH_SPINE_SQL}),
-opening AS (
-  SELECT m.month, count(s.id) AS n FROM months m LEFT JOIN app_subscriptions s
-    ON s.started_at < CAST(m.month AS TIMESTAMP)
-   AND (s.ended_at IS NULL OR s.ended_at >= CAST(m.month AS TIMESTAMP))
-  GROUP BY 1),
-churned AS (
-  SELECT CAST(date_trunc('month', ended_at) AS DATE) AS month, count(*) AS n
-  FROM app_subscriptions WHERE ended_at IS NOT NULL GROUP BY 1)
+# Counted month by month, straight from the definition of both numbers.
+_CHURN_COUNTS_SQL = f"""
+SELECT month,
+       (SELECT count(*) FROM app_subscriptions
+         WHERE ended_at >= month AND ended_at < month + INTERVAL 1 MONTH) AS ended,
+       (SELECT count(*) FROM app_subscriptions
+         WHERE started_at < month AND coalesce(ended_at, TIMESTAMP '9999-01-01') >= month) AS live
+FROM ({MONTH_SPINE_SQL})
 """
 
-GOLD_MONTHLY_CHURN_SQL = _CHURN_PARTS_SQL + """
-SELECT o.month, coalesce(c.n, 0) AS churned_subs, greatest(o.n, 1) AS total_subs_at_start,
-       round(CAST(coalesce(c.n, 0) AS DOUBLE) / greatest(o.n, 1) * 10000) / 10000 AS churn_rate
-FROM opening o LEFT JOIN churned c USING (month)
+GOLD_MONTHLY_CHURN_SQL = f"""
+SELECT month, ended AS churned_subs, greatest(live, 1) AS total_subs_at_start,
+       round(10000.0 * ended / greatest(live, 1)) / 10000 AS churn_rate
+FROM ({_CHURN_COUNTS_SQL})
 """
 
-GOLD_MONTHLY_CHURN_TRUE_COUNT_SQL = _CHURN_PARTS_SQL + """
-SELECT o.month, coalesce(c.n, 0) AS churned_subs, o.n AS total_subs_at_start,
-       CASE WHEN o.n = 0 THEN 0.0
-            ELSE round(CAST(coalesce(c.n, 0) AS DOUBLE) / o.n * 10000) / 10000 END AS churn_rate
-FROM opening o LEFT JOIN churned c USING (month)
+GOLD_MONTHLY_CHURN_TRUE_COUNT_SQL = f"""
+SELECT month, ended AS churned_subs, live AS total_subs_at_start,
+       coalesce(round(10000.0 * ended / nullif(live, 0)) / 10000, 0) AS churn_rate
+FROM ({_CHURN_COUNTS_SQL})
 """
 
 GOLD_CHURN_COHORT_SQL = """

@@ -39,11 +39,18 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def write_bronze(src: Sources, folder: str) -> dict[str, str]:
-    """Copy every source table whole (all rows and columns, types kept) to ZSTD Parquet."""
+    """Copy every source table whole (all rows and columns, types kept) to ZSTD Parquet.
+
+    Columns that the source has gained are copied too; one that it has lost is an error.
+    """
     paths = {}
     for table in schemas.TABLE_NAMES:
         paths[table] = f"{folder}/bronze/{table}"
-        write_table(src.table(table), paths[table])
+        rows = src.spark.read.parquet(source_path(src.source_dir, table))
+        lost = set(schemas.entity_columns(table)) - set(rows.columns)
+        if lost:
+            raise ValueError(f"{table} has lost the columns {sorted(lost)}")
+        write_table(rows, paths[table])
     return paths
 
 

@@ -69,8 +69,8 @@ def check_freshness(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
 
 def _gate_job(spark: SparkSession, rows: DataFrame, rules, folder: str, columns: list[str]) -> DataFrame:
     """Check every row once and write passing rows (the input to silver) and quarantined
-    rows apart, as `passed=true` and `passed=false` of one partitioned write; return both."""
-    checked = quality.gate(rows, rules).select(*columns, "failed_rules", "passed")
+    rows apart and whole, as `passed=true` and `passed=false` of one partitioned write; return both."""
+    checked = quality.gate(rows, rules).select(*rows.columns, "failed_rules", "passed")
     write_table(checked, f"{folder}/gate", partition_by=["passed"])
     stored = read_table(spark, f"{folder}/gate")
     return stored.select(*columns, "failed_rules", F.col("passed").cast("boolean").alias("passed"))

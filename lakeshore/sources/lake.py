@@ -42,6 +42,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder on the cluster's file system."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under `path` (empty when it does not exist)."""
     jvm = spark._jvm

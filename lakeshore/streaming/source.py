@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore import schemas
-from lakeshore.sources.tables import SOURCE_NAMES
+from lakeshore.sources.lake import is_folder
+from lakeshore.sources.tables import SOURCE_NAMES, source_path
 
 
 def message_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
@@ -26,7 +27,10 @@ def message_stream(spark: SparkSession, folder: str, file_pattern: str | None =
 
 
 def source_message_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The change messages of a source folder as a stream."""
+    """The change messages of a source folder as a stream, from one file or a folder of files."""
+    path = source_path(source_dir, "messages")
+    if is_folder(spark, path):
+        return message_stream(spark, path, files_per_batch=files_per_batch)
     return message_stream(spark, source_dir, f"{SOURCE_NAMES['messages']}.parquet", files_per_batch)
 
 
