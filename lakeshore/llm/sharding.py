@@ -57,29 +57,26 @@ class RowPermutation:
         return self._walk(places, self._backward)
 
 
-def number_rows(rows: DataFrame) -> DataFrame:
-    """Add row_number, from 0 without gaps, by content alone.
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Each row as one struct, `row`, and its `row_number`, from 0 without gaps, by content.
 
     The order follows the hash of all columns, then their values, so it doesn't depend on
     files or partitions. Equal rows are counted before they are numbered: one row that
     repeats a billion times is one entry until the end.
     """
-    columns = rows.columns
-    total = rows.count()
-    buckets = total // BUCKET_ROWS + 1
-    groups = (rows.groupBy(*columns).agg(F.count("*").alias("copies"))
-              .withColumn("bucket", F.pmod(F.xxhash64(*columns), F.lit(buckets))))
+    buckets = rows.count() // BUCKET_ROWS + 1
+    groups = (rows.select(F.struct(*rows.columns).alias("row")).groupBy("row")
+              .agg(F.count("*").alias("copies"))
+              .withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(buckets))))
     sizes = groups.groupBy("bucket").agg(F.sum("copies").alias("n"))
     # One row per hundred thousand rows of input.
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-    within = Window.partitionBy("bucket").orderBy(*columns).rowsBetween(
-        Window.unboundedPreceding, -1)
+    within = Window.partitionBy("bucket").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     first = groups.withColumn("first", F.coalesce(F.sum("copies").over(within), F.lit(0)))
     return (first.join(starts, "bucket")
             .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-            .select(*columns, (F.col("start") + F.col("first") + F.col("copy"))
-                    .alias("row_number")))
+            .select("row", (F.col("start") + F.col("first") + F.col("copy")).alias("row_number")))
 
 
 def shard_rows(rows: DataFrame, shards: int, seed: int = 1) -> DataFrame:
@@ -88,7 +85,8 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 1) -> DataFrame:
     Shards differ by at most one row and slots have no gaps. The same rows, seed and number
     of shards always give the same result, and `RowPermutation` tells where a row number
     lies, or which one lies at a slot, without the data. Nulls are values like any other;
-    equal rows get places of their own. An empty table stays empty.
+    equal rows get places of their own. An empty table stays empty. Columns that already have
+    one of the three names are replaced. Map columns have no order and aren't supported.
     """
     permutation = RowPermutation(rows.count(), seed)
 
@@ -96,10 +94,11 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 1) -> DataFrame:
     def place(number: pd.Series) -> pd.Series:
         return pd.Series(permutation.place(number.to_numpy()))
 
-    return (number_rows(rows).withColumn("place", place("row_number"))
-            .withColumn("shard", (F.col("place") % shards).cast("int"))
-            .withColumn("slot", F.floor(F.col("place") / F.lit(shards)).cast("long"))
-            .drop("place"))
+    own = [F.col("row")[name].alias(name) for name in rows.columns
+           if name not in ("row_number", "shard", "slot")]
+    return _numbered(rows).withColumn("place", place("row_number")).select(
+        *own, "row_number", (F.col("place") % shards).cast("int").alias("shard"),
+        F.floor(F.col("place") / F.lit(shards)).cast("long").alias("slot"))
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:

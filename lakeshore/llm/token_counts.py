@@ -36,6 +36,7 @@ class TokenRollup:
         self.spark, self.folder = spark, folder.rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files.mkdirs(self._path(self.folder))
 
     def commit(self, batch_id: str, changes: DataFrame) -> bool:
         """Add one batch of signed changes; a batch that is already committed has no effect.
