@@ -121,9 +121,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, fold: tuple[int, int] = F
                 for text, target in zip(batch["text"], batch["target"]))
         yield pd.DataFrame(learn_lexicon(rows).items(), columns=["term", "weight"])
 
-    # The sample is bounded, so one task can read it.
+    # One task reads the bounded sample. It is shuffled there: coalescing would also pull the
+    # scan of all documents into that task.
     lexicon = {r["term"]: r["weight"] for r in
-               sample.select("text", "target").coalesce(1)
+               sample.select("text", "target").repartition(1)
                .mapInPandas(learn, "term string, weight double").collect()}
 
     def describe(batches):
