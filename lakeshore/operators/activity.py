@@ -135,6 +135,34 @@ def user_sessions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
             .drop("_session"))
 
 
+def session_event_transitions(silver: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """How often each event follows another within a session, and where sessions end.
+
+    Repeated rows count once. A row's successor is looked up within its (user, hour) chunk;
+    only the last row of a chunk looks across, at the first row of the user's next chunk. So
+    a busy user spreads over as many tasks as it has active hours.
+    """
+    rows = silver.where(F.col("occurred_at").isNotNull()).distinct().select(
+        "user_id", F.date_trunc("hour", "occurred_at").alias("_chunk"),
+        F.struct("occurred_at", "event_name").alias("step"))
+    following = F.lead("step").over(Window.partitionBy("user_id", "_chunk").orderBy("step"))
+    inside = (rows.withColumn("following", following).where(F.col("following").isNotNull())
+              .select("user_id", "step", "following"))
+    chunks = rows.groupBy("user_id", "_chunk").agg(F.min("step").alias("first"), F.max("step").alias("step"))
+    across = chunks.select("user_id", "step", F.lead("first").over(
+        Window.partitionBy("user_id").orderBy("_chunk")).alias("following"))
+    gap = F.timestamp_diff("MICROSECOND", F.col("step.occurred_at"), F.col("following.occurred_at"))
+    moves = inside.unionByName(across).select(
+        "user_id", "step.event_name",
+        F.when(gap <= gap_minutes * 60 * 1_000_000, F.col("following.event_name")).alias("next_event_name"))
+    counts = (moves.groupBy("event_name", "next_event_name", "user_id").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("event_name", "next_event_name")
+              .agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("users")))
+    total = F.sum("transitions").over(Window.partitionBy("event_name"))
+    return counts.select("event_name", "next_event_name", "transitions", "users",
+                         round_half_away(F.col("transitions") / total, 4).alias("share"))
+
+
 def weekly_retention(silver: DataFrame, users: DataFrame) -> DataFrame:
     """Share of each signup week's users active N weeks later (activity before signup
     ignored). Events are reduced to (user, week, last time) before the join with users."""

@@ -213,6 +213,36 @@ def events_union(events: DataFrame, messages: DataFrame) -> DataFrame:
     return events.select(*schemas.entity_columns("events")).unionByName(changes)
 
 
+def replay_differences(rebuilt: DataFrame, later: DataFrame, table: str) -> DataFrame:
+    """Keys whose rebuilt row and later snapshot row differ, or that only one side has.
+
+    Both sides hold one row per key, so the full join is on unique keys. Times are compared
+    in whole milliseconds, the precision of change messages.
+    """
+    columns = schemas.entity_columns(table)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        comparable = [F.date_trunc("millisecond", c).alias(c) if c in schemas.TIME_FIELDS[table]
+                      else F.col(c) for c in columns]
+        return rows.select(F.col(schemas.KEY).alias(f"{name}_id"),
+                           F.struct(*comparable).alias(name))
+
+    both = side(rebuilt, "rebuilt").join(side(later, "later"),
+                                         F.col("rebuilt_id") == F.col("later_id"), "full")
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"rebuilt.{c}").eqNullSafe(F.col(f"later.{c}")), F.lit(c))
+        for c in columns if c != schemas.KEY]))
+    difference = (F.when(F.col("later").isNull(), "only_rebuilt")
+                  .when(F.col("rebuilt").isNull(), "only_later").otherwise("changed"))
+    nothing = F.array().cast("array<string>")
+    return (both.select(F.lit(table).alias("table_name"),
+                        F.coalesce("rebuilt_id", "later_id").alias("id"),
+                        difference.alias("difference"), changed.alias("changed_columns"))
+            .where((F.col("difference") != "changed") | (F.size("changed_columns") > 0))
+            .withColumn("changed_columns", F.when(F.col("difference") == "changed",
+                                                  F.col("changed_columns")).otherwise(nothing)))
+
+
 def broker_wall_time(col: str = "timestamp") -> Column:
     """The broker's append time (an instant) as UTC wall-clock time."""
     return instant_to_wall(col)

@@ -73,6 +73,11 @@ def subscription_rules() -> list[tuple[str, Column]]:
     ]
 
 
+def required_rules(table: str) -> list[tuple[str, Column]]:
+    """One rule per column that the source declares required."""
+    return [(f"{c}_null", F.col(c).isNull()) for c in schemas.REQUIRED[table]]
+
+
 def gate(rows: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
     """Every row with failed_rules and passed (no rule failed)."""
     rules = [(name, F.coalesce(cond, F.lit(False))) for name, cond in rules]

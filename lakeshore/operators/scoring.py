@@ -10,6 +10,7 @@ cutoff is used: later ends are hidden, and events are cut at each feature cutoff
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
@@ -45,23 +46,36 @@ def labels(subscriptions: DataFrame, cutoff: dt.datetime, horizon_days: int) ->
                           .otherwise(0.0).alias("label"))
 
 
-def features(subscriptions: DataFrame, events: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """One feature row per subscription open at the cutoff.
+def daily_activity(events: DataFrame, cutoff: dt.datetime) -> DataFrame:
+    """Events per org, user and 24-hour day counted back from the cutoff (0: the last day).
+
+    Every training cutoff lies whole days earlier, so all of them read these few rows
+    instead of the events.
+    """
+    t = F.lit(cutoff).cast("timestamp_ntz")
+    day = F.ceil(F.timestamp_diff("MICROSECOND", F.col("occurred_at"), t) / F.lit(86_400e6)) - 1
+    return (events.where((F.col("occurred_at") < t) & F.col("org_id").isNotNull())
+            .groupBy("org_id", "user_id", day.cast("int").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n"), F.max("occurred_at").alias("last_at")))
+
+
+def features(subscriptions: DataFrame, activity: DataFrame, cutoff: dt.datetime,
+             days_earlier: int) -> DataFrame:
+    """One feature row per subscription open at the cutoff, which lies `days_earlier` days
+    before the one that `activity` (see daily_activity) counts from.
 
     Org activity is aggregated per org (combined map-side) before joining the
     subscriptions, so the hot org is a single row by the time of the join.
     """
     t = F.lit(cutoff).cast("timestamp_ntz")
-    before = events.where((F.col("occurred_at") < t) & F.col("org_id").isNotNull())
-    age_days = F.timestamp_diff("SECOND", F.col("occurred_at"), t) / F.lit(86400.0)
-    activity = before.groupBy("org_id").agg(
-        F.count(F.when(age_days <= 7, 1)).alias("events_7d"),
-        F.count(F.when(age_days <= 30, 1)).alias("events_30d"),
-        F.count(F.when(age_days <= 90, 1)).alias("events_90d"),
-        F.count(F.when(age_days <= 14, 1)).alias("events_14d"),
-        F.count(F.when((age_days > 14) & (age_days <= 60), 1)).alias("events_14_60d"),
-        F.countDistinct(F.when(age_days <= 30, F.col("user_id"))).alias("users_30d"),
-        F.min(age_days).alias("days_since_event"))
+    age = F.col("day") - days_earlier
+    within = lambda low, high: F.sum(F.when((age >= low) & (age < high), F.col("n")))
+    activity = activity.where(age >= 0).groupBy("org_id").agg(
+        within(0, 7).alias("events_7d"), within(0, 30).alias("events_30d"),
+        within(0, 90).alias("events_90d"), within(0, 14).alias("events_14d"),
+        within(14, 60).alias("events_14_60d"),
+        F.countDistinct(F.when(age < 30, F.col("user_id"))).alias("users_30d"),
+        (F.timestamp_diff("SECOND", F.max("last_at"), t) / F.lit(86400.0)).alias("days_since_event"))
     known = _known_at(subscriptions, cutoff)
     org_history = known.groupBy("org_id").agg(
         F.count(F.col("ended_at")).alias("org_past_ends"),
@@ -87,24 +101,27 @@ def features(subscriptions: DataFrame, events: DataFrame, cutoff: dt.datetime) -
 
 
 def churn_risk_scores(subscriptions: DataFrame, events: DataFrame, cutoff: dt.datetime,
-                      horizon_days: int = 90, history: int = 6, step_days: int = 30) -> DataFrame:
+                      store: Callable[[DataFrame, str], DataFrame], horizon_days: int = 90, history: int = 6, step_days: int = 30) -> DataFrame:
     """Risk scores in [0, 1] for subscriptions open at `cutoff`.
 
     Training examples come from earlier cutoffs, cutoff - horizon - k * step for
     k = 0..history-1, whose horizon ends on or before `cutoff`; their labels are ends
-    seen before the scoring cutoff.
+    seen before the scoring cutoff. `store` writes a table under a name and returns the
+    stored rows: the events are read once, and the trees fit on stored training rows.
     """
     visible = _known_at(subscriptions, cutoff)
+    activity = store(daily_activity(events, cutoff), "activity")
     train = None
     for k in range(history):
-        c = cutoff - dt.timedelta(days=horizon_days + k * step_days)
-        part = features(visible, events, c).join(labels(visible, c, horizon_days), "subscription_id")
+        earlier = horizon_days + k * step_days
+        c = cutoff - dt.timedelta(days=earlier)
+        part = features(visible, activity, c, earlier).join(labels(visible, c, horizon_days), "subscription_id")
         train = part if train is None else train.unionByName(part)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         GBTClassifier(featuresCol="features", labelCol="label", maxDepth=3, maxIter=60,
                       stepSize=0.1, subsamplingRate=0.8, seed=7),
-    ]).fit(train)
-    scored = model.transform(features(visible, events, cutoff))
+    ]).fit(store(train, "training"))
+    scored = model.transform(features(visible, activity, cutoff, 0))
     return scored.select("subscription_id",
                          vector_to_array("probability")[1].cast("double").alias("churn_score"))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeshore import DEFAULT_AS_OF
 from lakeshore.operators import activity, gold, revenue, scoring
 from lakeshore.plans.models import MONTH_SPINE_SQL, SILVER_USER_EVENTS_SQL, events_of
-from lakeshore.session import prepare
+from lakeshore.session import job_folder, prepare
+from lakeshore.sources.lake import materialize
 from lakeshore.sources.tables import Sources
 
 
@@ -73,6 +74,11 @@ def user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.user_sessions(_events(spark, source_dir))
 
 
+def session_event_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What users do next: transitions between events within a session; NULL where it ends."""
+    return activity.session_event_transitions(_events(spark, source_dir))
+
+
 def user_retention_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each signup week's users active N weeks later."""
     return activity.weekly_retention(_events(spark, source_dir), Sources(spark, source_dir).users)
@@ -217,6 +223,19 @@ SELECT user_id, min(occurred_at) AS session_start, max(occurred_at) AS session_e
 FROM f GROUP BY user_id, sid
 """
 
+SESSION_EVENT_TRANSITIONS_SQL = _SILVER + """
+, d AS (SELECT DISTINCT * FROM s WHERE occurred_at IS NOT NULL),
+n AS (SELECT user_id, event_name, occurred_at,
+             lead(event_name) OVER w AS following, lead(occurred_at) OVER w AS following_at
+      FROM d WINDOW w AS (PARTITION BY user_id ORDER BY occurred_at, event_name)),
+m AS (SELECT user_id, event_name,
+             CASE WHEN following_at - occurred_at <= INTERVAL 30 MINUTE THEN following END AS next_event_name
+      FROM n)
+SELECT event_name, next_event_name, count(*) AS transitions, count(DISTINCT user_id) AS users,
+       round(count(*) / sum(count(*)) OVER (PARTITION BY event_name) * 10000) / 10000 AS share
+FROM m GROUP BY event_name, next_event_name
+"""
+
 USER_RETENTION_WEEKLY_SQL = _SILVER + """
 , c AS (SELECT id AS user_id, CAST(date_trunc('week', signup_at) AS DATE) AS cohort_week, signup_at
         FROM app_users),
@@ -348,5 +367,6 @@ def churn_risk_scores(spark: SparkSession, source_dir: str, cutoff: str = "2026-
     """Score subscriptions open at the cutoff by their risk of ending within 90 days."""
     prepare(spark)
     src = Sources(spark, source_dir)
-    return scoring.churn_risk_scores(src.subscriptions, src.events,
-                                     dt.datetime.fromisoformat(cutoff))
+    folder = job_folder(spark, source_dir, "churn_risk_scores")
+    return scoring.churn_risk_scores(src.subscriptions, src.events, dt.datetime.fromisoformat(cutoff),
+                                     lambda rows, name: materialize(rows, f"{folder}/{name}"))

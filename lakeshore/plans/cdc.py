@@ -9,10 +9,12 @@ from lakeshore import DEFAULT_AS_OF, schemas
 from lakeshore.operators import cdc, changes
 from lakeshore.session import job_folder, prepare
 from lakeshore.sources.lake import materialize, read_table, write_table
-from lakeshore.sources.tables import Sources
+from lakeshore.sources.tables import Sources, read_later
 
 # Broker time of the default log position for rebuilding users as they stood then.
 DEFAULT_USERS_CUTOFF = "2026-06-24 12:00:00"
+# The source drops events older than this as whole partitions, without change messages.
+DEFAULT_PURGED_BEFORE = "2026-05-02 00:00:00"
 
 
 def cdc_decode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -168,6 +170,28 @@ def check_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.schema_drift(Sources(spark, source_dir).messages)
 
 
+def cdc_replay_consistency(spark: SparkSession, source_dir: str,
+                           purged_before: str = DEFAULT_PURGED_BEFORE) -> DataFrame:
+    """Audit the change stream: keys whose current row differs from a later full snapshot.
+
+    A change that never reached the stream shows up as a key that only one side has
+    (`only_rebuilt`, `only_later`) or as `changed`, with the differing columns. Events from
+    before `purged_before` are left out on both sides; events without a time stay.
+    """
+    prepare(spark)
+    src = Sources(spark, source_dir)
+    kept = F.coalesce(F.col("occurred_at") >= F.lit(purged_before).cast("timestamp_ntz"), F.lit(True))
+    out = None
+    for table in schemas.TABLE_NAMES:
+        _, rebuilt = cdc.current_table(src.table(table), src.messages, table)
+        later = read_later(spark, source_dir, table)
+        if table == "events":
+            rebuilt, later = rebuilt.where(kept), later.where(kept)
+        found = changes.replay_differences(rebuilt, later, table)
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
 STATE_COLUMNS = ["_op", "_feed_rank", "_kafka_partition", "_kafka_offset"]
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore import DEFAULT_AS_OF, schemas
-from lakeshore.operators import cdc, gold, silver
+from lakeshore.operators import cdc, gold, quality, silver
 from lakeshore.plans.cdc import store_current
+from lakeshore.plans.quality import store_gate
 from lakeshore.session import job_folder, prepare
 from lakeshore.sources.lake import read_table, total_bytes, write_table
 from lakeshore.sources.tables import Sources, source_path
@@ -103,11 +104,58 @@ def batch_build_all(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
     return _union(counts)
 
 
+# Per gold table: the column that holds its period and the one that holds its plan.
+GOLD_KEYS = {
+    "gold_dau": ("day", None),
+    "gold_weekly_active_users": ("week", "user_plan"),
+    "gold_mrr_by_plan": (None, "plan"),
+    "gold_monthly_churn": ("month", None),
+}
+
+
+def _metric_rows(rows: DataFrame, table: str, period: str | None, plan: str | None) -> DataFrame:
+    """One row per row of `rows` and metric: every column but the period and the plan."""
+    metrics = [c for c in rows.columns if c not in (period, plan)]
+    keyed = rows.select(
+        F.lit(table).alias("table_name"),
+        (F.col(period) if period else F.lit(None)).cast("date").alias("period"),
+        (F.col(plan) if plan else F.lit(None)).cast("string").alias("plan"),
+        *[F.col(c).cast("double").alias(c) for c in metrics])
+    return keyed.unpivot(["table_name", "period", "plan"], metrics, "metric", "value")
+
+
+def gated_build_all(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Full batch build with quality gates between bronze and silver.
+
+    Silver and gold come only from rows that pass; quarantined rows are stored apart with
+    the rules they break. Returns every gold value as (table_name, period, plan, metric,
+    value), and per source table the rows that passed and failed.
+    """
+    prepare(spark)
+    folder = job_folder(spark, source_dir, "gated_build_all")
+    rules = {"users": quality.required_rules("users"), "orgs": quality.required_rules("orgs"),
+             "events": quality.event_rules(), "subscriptions": quality.subscription_rules()}
+    paths = write_bronze(Sources(spark, source_dir), folder)
+    passed, metrics = {}, []
+    for table in schemas.TABLE_NAMES:
+        bronze = read_table(spark, paths[table], schemas.ENTITIES[table])
+        gated = store_gate(spark, bronze, rules[table], f"{folder}/gated/{table}")
+        passed[table] = gated.where("passed").select(*bronze.columns)
+        counts = gated.agg(F.count_if("passed").alias("passed_rows"),
+                           F.count_if(~F.col("passed")).alias("failed_rows"))
+        metrics.append(_metric_rows(counts, table, None, None))
+    build_models(spark, folder, passed["users"], passed["orgs"], passed["events"],
+                 passed["subscriptions"], as_of)
+    for name, (period, plan) in GOLD_KEYS.items():
+        metrics.append(_metric_rows(read_table(spark, f"{folder}/gold/{name}"), name, period, plan))
+    return _union(metrics)
+
+
 def cdc_build_all(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Rebuild current tables from snapshot plus change log, then silver and gold from them.
 
-    The decoded change rows are staged once (partitioned by table), so the messages are
-    parsed a single time for all four tables. State keeps delete markers.
+    The distinct messages of the four tables are staged once, and each table parses its own.
+    State keeps delete markers.
     """
     prepare(spark)
     src = Sources(spark, source_dir)

@@ -67,33 +67,32 @@ def check_freshness(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
     return quality.freshness(newest, as_of, limit_hours)
 
 
-def _gate_job(spark: SparkSession, rows: DataFrame, rules, folder: str, columns: list[str]) -> DataFrame:
+def store_gate(spark: SparkSession, rows: DataFrame, rules, folder: str) -> DataFrame:
     """Check every row once and write passing rows (the input to silver) and quarantined
     rows apart and whole, as `passed=true` and `passed=false` of one partitioned write; return both."""
     checked = quality.gate(rows, rules).select(*rows.columns, "failed_rules", "passed")
     write_table(checked, f"{folder}/gate", partition_by=["passed"])
-    stored = read_table(spark, f"{folder}/gate")
-    return stored.select(*columns, "failed_rules", F.col("passed").cast("boolean").alias("passed"))
+    return read_table(spark, f"{folder}/gate", checked.schema)
 
 
 def gate_passed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that passed a gate written by `_gate_job`."""
+    """The rows that passed a gate written by `store_gate`."""
     return read_table(spark, f"{folder}/gate/passed=true")
 
 
 def quality_gate_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every event with its failed quality rules; passing and quarantined rows stored apart."""
     prepare(spark)
-    return _gate_job(spark, Sources(spark, source_dir).events, quality.event_rules(),
-                     job_folder(spark, source_dir, "quality_gate_events"),
-                     schemas.entity_columns("events"))
+    return store_gate(spark, Sources(spark, source_dir).events, quality.event_rules(),
+                      job_folder(spark, source_dir, "quality_gate_events"))
 
 
 def quality_gate_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every subscription with its failed quality rules; both sides stored apart."""
     prepare(spark)
-    return _gate_job(spark, Sources(spark, source_dir).subscriptions, quality.subscription_rules(),
-                     job_folder(spark, source_dir, "quality_gate_subscriptions"), ["id"])
+    stored = store_gate(spark, Sources(spark, source_dir).subscriptions, quality.subscription_rules(),
+                        job_folder(spark, source_dir, "quality_gate_subscriptions"))
+    return stored.select("id", "failed_rules", "passed")
 
 
 # Reference SQL (DuckDB) for the checks above, over views named after the source tables.

@@ -34,6 +34,12 @@ def source_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{SOURCE_NAMES[table]}.parquet"
 
 
+def read_later(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """One table of the later full snapshot of the same source (`app_users_later`, ...)."""
+    path = f"{source_dir.rstrip('/')}/{SOURCE_NAMES[table]}_later.parquet"
+    return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(path)
+
+
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read one source table with its declared schema."""
     return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(source_path(source_dir, table))

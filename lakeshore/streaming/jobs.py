@@ -9,7 +9,7 @@ from lakeshore import schemas
 from lakeshore.functions.metrics import round_half_away
 from lakeshore.operators import cdc
 from lakeshore.session import job_folder, prepare
-from lakeshore.sources.lake import read_table, write_table
+from lakeshore.sources.lake import materialize, path_exists, read_table, write_table
 from lakeshore.sources.tables import Sources
 from lakeshore.streaming.land import LANDED_KEY_COLUMNS, land_changes, read_landed
 from lakeshore.streaming.source import message_stream, run_to_end, source_message_stream
@@ -31,6 +31,37 @@ def cdc_land_changes(spark: SparkSession, source_dir: str, files_per_batch: int
     return read_landed(spark, f"{folder}/landed").select(*LANDED_KEY_COLUMNS)
 
 
+# Order in which the rebuilt tables contribute their columns.
+REBUILT_TABLES = ("users", "orgs", "subscriptions", "events")
+
+
+def cdc_rebuild_from_landed(spark: SparkSession, source_dir: str, files_per_batch: int | None = None,
+                            messages_dir: str | None = None) -> DataFrame:
+    """Rebuild the four current tables from the landed change logs alone.
+
+    Lands what the stream still holds, then reads only the landed logs and, as first
+    versions, the snapshot tables; so the tables can be rebuilt after the broker has expired
+    its messages. Returns the written tables together, one row per (table_name, id).
+    """
+    prepare(spark)
+    folder = job_folder(spark, messages_dir or source_dir, "cdc_rebuild_from_landed")
+    run_to_end(land_changes(_messages(spark, source_dir, messages_dir, files_per_batch),
+                            f"{folder}/landed", f"{folder}/_checkpoint"))
+    src = Sources(spark, source_dir)
+    out = None
+    for table in REBUILT_TABLES:
+        log = cdc.snapshot_rows(cdc.base_rows(src.table(table), table), table).drop("source_ts")
+        if path_exists(spark, f"{folder}/landed/changes/{table}"):
+            landed = read_landed(spark, f"{folder}/landed", table).withColumn("_feed_rank", F.lit(1))
+            log = log.unionByName(landed.select(*log.columns))
+        state = cdc.latest_state(log, cdc.value_columns(table), cdc.tie_columns(table))
+        current = cdc.current_rows(state).select(*schemas.entity_columns(table))
+        rows = materialize(current, f"{folder}/current/{table}").select(
+            F.lit(table).alias("table_name"), "*")
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out
+
+
 def _messages(spark: SparkSession, source_dir: str, messages_dir: str | None,
               files_per_batch: int | None) -> DataFrame:
     """The message stream: every file of `messages_dir` when given, else the source

@@ -17,6 +17,7 @@ CASES = [
     (A.rolling_mau, A.ROLLING_MAU_SQL),
     (A.stickiness_daily, A.STICKINESS_DAILY_SQL),
     (A.user_sessions, A.USER_SESSIONS_SQL),
+    (A.session_event_transitions, A.SESSION_EVENT_TRANSITIONS_SQL),
     (A.user_retention_weekly, A.USER_RETENTION_WEEKLY_SQL),
     (A.top_orgs_recent, A.TOP_ORGS_RECENT_SQL),
     (A.mrr_by_org, A.MRR_BY_ORG_SQL),
