@@ -232,7 +232,7 @@ def cdc_upsert_orgs_batches(spark: SparkSession, source_dir: str, batches: int =
     state_path = f"{folder}/state/batch=init"
     write_table(cdc.latest_state(cdc.snapshot_rows(src.orgs, "orgs"), ["name", "owner_id"]), state_path)
     for b in range(batches):
-        batch = read_table(spark, f"{folder}/staged").where(F.col("_batch") == b)
+        batch = read_table(spark, f"{folder}/staged", staged.schema).where(F.col("_batch") == b)
         new_path = f"{folder}/state/batch={b}"
         write_table(merge_batch(read_table(spark, state_path), batch, "orgs"), new_path)
         state_path = new_path

@@ -1,12 +1,10 @@
 """Incremental refresh of daily active users from batches of event changes.
 
-Stored state is a stack of layers, each clustered by event day: layer 0 holds the
-first version of every landed event, and layer k holds, for the ids that change batch k
-touched, their newest version after that batch (delete markers included). The newest
-layer that holds an id has its current version, because each batch merges with the
-version stored before it. A batch therefore writes only its own ids, and only the days
-those ids left or entered are recomputed; every other day of the daily table is
-carried over unchanged.
+Stored state is a stack of layers, each clustered by event day. Layer 0 holds every event;
+the layer of a batch holds the days that the batch touched, rewritten whole, and replaces
+them. An event id is stored in one day only, so a batch reads the ids and days of the state
+to find where its events stood, and full rows of the touched days alone. The daily table is
+kept the same way: days that no batch touches are never written again.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from lakeshore import schemas
 from lakeshore.operators import cdc, gold
 from lakeshore.operators.silver import valid_events
 from lakeshore.session import job_folder, prepare
-from lakeshore.sources.lake import read_table, write_table
+from lakeshore.sources.lake import materialize, read_table, write_table
 from lakeshore.sources.tables import Sources
 
 EVENT_COLUMNS = schemas.entity_columns("events")
@@ -33,37 +31,72 @@ def daily_counts(current_events: DataFrame) -> DataFrame:
     return gold.gold_dau(rows)
 
 
-def _newest(layers: DataFrame) -> DataFrame:
-    """The version of each id in its newest layer."""
-    payload = F.struct(*[c for c in layers.columns if c != schemas.KEY])
-    return (layers.groupBy(schemas.KEY).agg(F.max_by(payload, F.col("layer")).alias("_v"))
-            .select(schemas.KEY, "_v.*"))
+def _split_days(days: set) -> tuple[list, bool]:
+    """The dates in order, and whether rows without a date belong to the set."""
+    return sorted(d for d in days if d is not None), None in days
 
 
-def _in_days(column: str, days: list) -> Column:
-    """True when the column's date is one of `days` (a NULL date matches a NULL entry)."""
-    known = [d for d in days if d is not None]
-    cond = F.col(column).isin(known) if known else F.lit(False)
-    if None in days:
-        cond = cond | F.col(column).isNull()
-    return F.coalesce(cond, F.lit(False))
+def _among(column: str, days: set) -> Column:
+    """Rows whose day is one of `days`; plain comparisons, so Parquet statistics can skip files."""
+    dates, undated = _split_days(days)
+    cond = F.col(column).isin(dates) if dates else F.lit(False)
+    return cond | F.col(column).isNull() if undated else cond
+
+
+def _outside(column: str, days: set) -> Column:
+    """Rows whose day is none of `days`."""
+    dates, undated = _split_days(days)
+    if undated:
+        return F.col(column).isNotNull() & (~F.col(column).isin(dates) if dates else F.lit(True))
+    return F.col(column).isNull() | ~F.col(column).isin(dates) if dates else F.lit(True)
+
+
+class DayLayers:
+    """Layers of a table in which each day is valid in the newest layer that rewrote it.
+
+    Layer 0 holds every day. The record has one entry per rewritten calendar day.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, day: str):
+        self.spark, self.path, self.day = spark, path, day
+        self.rewritten: dict[int, set] = {}
+
+    def write(self, layer: int, rows: DataFrame, days: set | None = None) -> None:
+        """Write a layer; `days` are the days it replaces (layer 0 replaces all)."""
+        write_table(rows, f"{self.path}/layer={layer}")
+        if days is not None:
+            for older in self.rewritten.values():
+                older -= days
+            self.rewritten[layer] = set(days)
+
+    def read(self) -> DataFrame:
+        """The valid rows. Layers are named one by one, so those of an earlier run are not read."""
+        paths = [f"{self.path}/layer={k}" for k in (0, *self.rewritten)]
+        valid = (F.col("layer") == 0) & _outside(self.day, set().union(*self.rewritten.values()))
+        for layer, days in self.rewritten.items():
+            valid = valid | ((F.col("layer") == layer) & _among(self.day, days))
+        return self.spark.read.option("basePath", self.path).parquet(*paths).where(valid).drop("layer")
 
 
 def _clustered(state: DataFrame) -> DataFrame:
-    """State rows with their event day, range-partitioned by (day, id) and sorted by day.
+    """State rows range-partitioned by (day, id) and sorted by day.
+
+    Each file then covers a narrow span of days, so a filter on days skips the other files
+    and row groups by their statistics; a very busy day still spreads over several files."""
+    return state.repartitionByRange("_day", schemas.KEY).sortWithinPartitions("_day")
 
-    Each file then covers a narrow span of days, so a filter on touched days skips the
-    other files and row groups by their Parquet min/max statistics, without one folder
-    per day; a very busy day still spreads over several files."""
-    return (state.withColumn("_day", F.to_date("occurred_at"))
-            .repartitionByRange("_day", schemas.KEY).sortWithinPartitions("_day"))
 
+def _placed(changes: DataFrame, state: DataFrame) -> DataFrame:
+    """Changes with the day they belong to (`_day`) and the day that holds their id now.
 
-def _read_layers(spark: SparkSession, layers_path: str, layers: list[int]) -> DataFrame:
-    """The given layers, read by explicit path: layers a previous run left behind are
-    never listed, and the `layer` column comes from the folder names."""
-    paths = [f"{layers_path}/layer={k}" for k in layers]
-    return spark.read.option("basePath", layers_path).parquet(*paths)
+    Only ids and days of the state are read for this. A delete marker stays in the day of
+    the event that it removes.
+    """
+    ids = changes.select(schemas.KEY).distinct()
+    held = (state.select(schemas.KEY, F.col("_day").alias("_old_day"), F.lit(True).alias("_held"))
+            .join(ids, schemas.KEY, "left_semi"))
+    day = F.when(F.col("_op") == "d", F.col("_old_day")).otherwise(F.to_date("occurred_at"))
+    return changes.join(held, schemas.KEY, "left").withColumn("_day", day)
 
 
 def stage_batches(messages: DataFrame, batches: int) -> DataFrame:
@@ -84,39 +117,29 @@ def incremental_dau_refresh(spark: SparkSession, source_dir: str, batches: int =
     prepare(spark)
     src = Sources(spark, source_dir)
     folder = job_folder(spark, source_dir, "incremental_dau_refresh")
-    staged_path = f"{folder}/staged"
-    write_table(stage_batches(src.messages, batches), staged_path, partition_by=["_batch"])
-    layers_path = f"{folder}/state"
-
-    base = cdc.latest_state(cdc.snapshot_rows(cdc.base_rows(src.events, "events"), "events"),
-                            cdc.value_columns("events"), cdc.tie_columns("events"))
-    write_table(_clustered(base), f"{layers_path}/layer=0")
-    daily_path = f"{folder}/daily/version=0"
-    write_table(daily_counts(cdc.current_rows(read_table(spark, f"{layers_path}/layer=0"))), daily_path)
-
-    written = [0]
-    for b in range(batches):
-        changes = read_table(spark, staged_path).where(F.col("_batch") == b).select(*STATE_COLUMNS)
+    staged = stage_batches(src.messages, batches)
+    write_table(staged, f"{folder}/staged", partition_by=["_batch"])
+
+    values, ties = cdc.value_columns("events"), cdc.tie_columns("events")
+    base = cdc.latest_state(cdc.snapshot_rows(cdc.base_rows(src.events, "events"), "events"), values, ties)
+    events = DayLayers(spark, f"{folder}/state", "_day")
+    events.write(0, _clustered(base.withColumn("_day", F.to_date("occurred_at"))))
+    daily = DayLayers(spark, f"{folder}/daily", "day")
+    daily.write(0, daily_counts(cdc.current_rows(events.read())))
+
+    for batch in range(batches):
+        changes = read_table(spark, f"{folder}/staged", staged.schema).where(F.col("_batch") == batch)
         if changes.isEmpty():
             continue
-        layers = _read_layers(spark, layers_path, written)
-        ids = changes.select(schemas.KEY).distinct()
-        # The batch's ids' previous versions feed both the merge and the touched days.
-        before = _newest(layers.join(ids, schemas.KEY, "left_semi")).select(*STATE_COLUMNS, "_day").persist()
-        merged = cdc.latest_state(before.select(*STATE_COLUMNS).unionByName(changes),
-                                  cdc.value_columns("events"), cdc.tie_columns("events"))
-        write_table(_clustered(merged), f"{layers_path}/layer={b + 1}")
-        written.append(b + 1)
-        after = read_table(spark, f"{layers_path}/layer={b + 1}")
+        state = events.read()
+        placed = materialize(_placed(changes.select(*STATE_COLUMNS), state), f"{folder}/placed/batch={batch}")
         # The touched days are a set of calendar dates: bounded by the calendar, not the data.
-        touched = [r[0] for r in before.select("_day").union(after.select("_day")).distinct().collect()]
-        before.unpersist()
-        all_layers = _read_layers(spark, layers_path, written)
-        candidates = all_layers.where(_in_days("_day", touched)).select(schemas.KEY).distinct()
-        newest = _newest(all_layers.join(candidates, schemas.KEY, "left_semi"))
-        current = cdc.current_rows(newest).where(_in_days("_day", touched))
-        recomputed = daily_counts(current.select(*EVENT_COLUMNS))
-        kept = read_table(spark, daily_path).where(~_in_days("day", touched))
-        daily_path = f"{folder}/daily/version={b + 1}"
-        write_table(kept.unionByName(recomputed), daily_path)
-    return read_table(spark, daily_path)
+        touched = {r[0] for r in placed.select("_day").union(
+            placed.where("_held").select("_old_day")).distinct().collect()}
+        rows = state.where(_among("_day", touched)).select(*STATE_COLUMNS, "_day").unionByName(
+            placed.select(*STATE_COLUMNS, "_day"))
+        layer = batch + 1
+        events.write(layer, _clustered(cdc.latest_state(rows, [*values, "_day"], ties)), touched)
+        merged = read_table(spark, f"{folder}/state/layer={layer}")
+        daily.write(layer, daily_counts(cdc.current_rows(merged)), touched)
+    return daily.read()
