@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,8 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l cl s sec min h hr hrs
          "metre metres kilometer kilometers kilometre kilometres mile miles inch inches foot "
          "feet gram grams kilogram kilograms liter liters litre litres degree degrees").split()
 
+QUESTION_WORDS = "what which who whom whose when where why how".split()
+
 
 def _marked(characters: str) -> np.ndarray:
     table = np.zeros(256, bool)
@@ -56,18 +60,24 @@ def _hash_words(data: np.ndarray):
     return starts, ends, span_hashes(data + latin * np.uint8(32), starts, ends), capital
 
 
-_UNIT_HASHES = np.array([_hash_words(np.frombuffer(u.encode(), np.uint8))[2][0] for u in UNITS])
+def _known(words: list[str]) -> np.ndarray:
+    return np.array([_hash_words(np.frombuffer(w.encode(), np.uint8))[2][0] for w in words])
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a text as (template hash, value hash, kind).
+_UNIT_HASHES = _known(UNITS)
+_QUESTION_HASHES = _known(QUESTION_WORDS)
 
-    A number, a name (a capitalised word inside a sentence) and a unit after a number each
-    become a placeholder in the template; their value hash keeps what stood there.
+
+def readings(text: str | None) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Value hashes of a text's words, and the words' kinds in each reading of the text.
+
+    Capitals also open sentences, so whether an opening word is a name stays unknown: the
+    first reading takes it literally, the second takes every capitalised word as a name.
+    Question words are never names.
     """
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), [np.zeros(0, np.int64)] * 2
     starts, ends, values, capital = _hash_words(data)
     counted = lambda marks: np.concatenate(([0], np.cumsum(marks)))
     letters, capitals, stops = counted(_LETTER[data]), counted(capital), counted(_STOP[data])
@@ -76,20 +86,34 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     opens = stops[starts] > stops[previous]
     opens[:1] = True
     named = capital[starts] & (capitals[ends] - capitals[starts] == 1) & (ends - starts > 1)
+    named[named] = ~np.isin(values[named], _QUESTION_HASHES)
     kind[named & ~opens] = NAME
     after_number = np.concatenate(([False], kind[:-1] == NUMBER))[: len(kind)]
     kind[after_number & (starts - previous <= 1) & np.isin(values, _UNIT_HASHES)] = UNIT
-    return np.where(kind == LITERAL, values, _PLACEHOLDERS[kind]), values, kind
+    return values, [kind, np.where(named & (kind == LITERAL), NAME, kind)]
+
+
+def _fill(values: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    return np.where(kind == LITERAL, values, _PLACEHOLDERS[kind])
+
+
+def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a text as (template hash, value hash, kind), in the first reading.
+
+    A number, a name (a capitalised word inside a sentence) and a unit after a number each
+    become a placeholder in the template; their value hash keeps what stood there.
+    """
+    values, kinds = readings(text)
+    return _fill(values, kinds[0]), values, kinds[0]
 
 
-def template_windows(text: str | None, size: int):
-    """(key, position, kinds, values) of the windows of which at least half is literal."""
-    words, values, kind = template(text)
-    if len(words) < size:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), kind, values
+def template_windows(values: np.ndarray, kind: np.ndarray, size: int):
+    """(key, position) of the windows of which at least half is literal."""
+    if len(values) < size:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     literal = np.concatenate(([0], np.cumsum(kind == LITERAL)))
     enough = np.flatnonzero(2 * (literal[size:] - literal[:-size]) >= size)
-    return windows(words, size)[enough].view(np.int64), enough, kind, values
+    return windows(_fill(values, kind), size)[enough].view(np.int64), enough
 
 
 def _slots(kind: np.ndarray, values: np.ndarray, at: int, size: int) -> np.ndarray:
@@ -101,19 +125,20 @@ def _item_windows(items: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for item, text in zip(batch["item_id"], batch["text"]):
-                count = len(template(text)[0])
-                if count < LEAST_WORDS:
+                values, kinds = readings(text)
+                if len(values) < LEAST_WORDS:
                     continue
-                size = min(WINDOW, count)
-                keys, places, kind, values = template_windows(text, size)
-                rows += [(item, size, key, at, _slots(kind, values, at, size), len(keys))
-                         for key, at in zip(keys, places)]
-            yield pd.DataFrame(rows, columns=["item_id", "size", "key", "item_at", "item_slots",
-                                              "windows"])
+                size = min(WINDOW, len(values))
+                for reading, kind in enumerate(kinds):
+                    keys, places = template_windows(values, kind, size)
+                    rows += [(item, size, reading, key, at, _slots(kind, values, at, size),
+                              len(keys)) for key, at in zip(keys, places)]
+            yield pd.DataFrame(rows, columns=["item_id", "size", "reading", "key", "item_at",
+                                              "item_slots", "windows"])
 
     return (items.filter("item_id IS NOT NULL")
             .select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-            .mapInPandas(cut, "item_id long, size int, key long, item_at long, "
+            .mapInPandas(cut, "item_id long, size int, reading int, key long, item_at long, "
                               "item_slots array<long>, windows long"))
 
 
@@ -139,7 +164,9 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id, share (of the item's template windows found, at least half) and
     changed (whether a name, number or unit differs). Both texts become templates of words
-    and placeholders; equal windows of eight words are joined. Windows at one distance between
+    and placeholders, once with the words that open sentences taken literally and once with every
+    capitalised word as a name; equal windows of eight words are joined, and the reading that
+    finds the larger share counts. Windows at one distance between
     document and item form a copy, and a copy counts only if each value of the item stands for
     one value of the document throughout, and the other way round.
 
@@ -158,22 +185,25 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                for size in sizes:
-                    keys, places, kind, values = template_windows(text, size)
+                values, kinds = readings(text)
+                for size, (reading, kind) in product(sizes, enumerate(kinds)):
+                    keys, places = template_windows(values, kind, size)
                     bit = keys & (FILTER_BITS - 1)
                     known = np.flatnonzero(table[bit >> 3] >> (7 - (bit & 7)) & 1)
-                    rows += [(doc_id, size, keys[i], places[i],
+                    rows += [(doc_id, size, reading, keys[i], places[i],
                               _slots(kind, values, places[i], size)) for i in known]
-            yield pd.DataFrame(rows, columns=["doc_id", "size", "key", "doc_at", "doc_slots"])
+            yield pd.DataFrame(rows, columns=["doc_id", "size", "reading", "key", "doc_at",
+                                              "doc_slots"])
 
     found = (docs.filter("doc_id IS NOT NULL")
              .select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-             .mapInPandas(search, "doc_id long, size int, key long, doc_at long, "
-                                  "doc_slots array<long>"))
-    matches = found.join(items, ["key", "size"]).withColumn(
+             .mapInPandas(search, "doc_id long, size int, reading int, key long, "
+                                  "doc_at long, doc_slots array<long>"))
+    matches = found.join(items, ["key", "size", "reading"]).withColumn(
         "pairs", F.arrays_zip("item_slots", "doc_slots"))
     pairs = F.array_distinct(F.flatten(F.collect_set("pairs")))
-    copies = (matches.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("by"))
+    copies = (matches.groupBy("doc_id", "item_id", "reading",
+                              (F.col("doc_at") - F.col("item_at")).alias("by"))
               .agg(F.collect_set("item_at").alias("places"), F.max("windows").alias("windows"),
                    pairs.alias("pairs")))
     distinct = lambda side: F.size(F.array_distinct(F.col(f"pairs.{side}")))
@@ -181,9 +211,12 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                   & (distinct("doc_slots") == F.size("pairs")))
     changed = F.exists("pairs", lambda p: p["item_slots"] != p["doc_slots"])
     share = F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.max("windows")
-    return (copies.filter(consistent).groupBy("doc_id", "item_id")
+    read = (copies.filter(consistent).groupBy("doc_id", "item_id", "reading")
             .agg(share.alias("share"), F.min(changed).alias("changed"))
             .filter(F.col("share") >= LEAST_SHARE))
+    best = F.max(F.struct("share", (~F.col("changed")).alias("same")))
+    return (read.groupBy("doc_id", "item_id").agg(best.alias("best"))
+            .select("doc_id", "item_id", "best.share", (~F.col("best.same")).alias("changed")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -54,3 +54,18 @@ def test_clean_documents_stay(spark):
         (False, 1), (False, 1), (False, 2), (True, None)]
     assert drop_contaminated(docs, items(spark, ["x"]).limit(0)).count() == 5
     assert drop_contaminated(docs.limit(0), items(spark, [QUESTION])).count() == 0
+
+
+def found_ids(spark, texts, questions):
+    found = find_contaminated(documents(spark, texts), items(spark, questions)).collect()
+    return {(r.doc_id, r.item_id) for r in found}
+
+
+def test_names_that_open_sentences(spark):
+    tom = ("Tom has 5 apples. Mary gives him 3 more. Mary then eats 2. "
+           "How many apples does Tom have?")
+    renamed = tom.replace("Tom", "Hugo").replace("Mary", "Carla")
+    texts = [renamed, "Quiz (What is the capital of Peru)", "Lima is the capital of Peru",
+             "Today (Bears sleep all through winter)"]
+    questions = [tom, "What is the capital of Peru", "Bears sleep all through winter"]
+    assert found_ids(spark, texts, questions) == {(0, 0), (1, 1), (3, 2)}
