@@ -166,9 +166,9 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     changed (whether a name, number or unit differs). Both texts become templates of words
     and placeholders, once with the words that open sentences taken literally and once with every
     capitalised word as a name; equal windows of eight words are joined, and the reading that
-    finds the larger share counts. Windows at one distance between
-    document and item form a copy, and a copy counts only if each value of the item stands for
-    one value of the document throughout, and the other way round.
+    finds the larger share counts. Windows at one distance between document and item form a
+    copy. Where one value of the item became several new values, the windows with these don't
+    count; values that stayed, and different values that became equal, are no conflict.
 
     Document windows pass a bit table of fixed size before the join, so those of clean texts
     are never shuffled. `docs` needs doc_id and text, `benchmark` item_id and text; other
@@ -199,20 +199,27 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
              .mapInPandas(search, "doc_id long, size int, reading int, key long, "
                                   "doc_at long, doc_slots array<long>"))
+    differs = lambda p: p["item_slots"] != p["doc_slots"]
     matches = found.join(items, ["key", "size", "reading"]).withColumn(
-        "pairs", F.arrays_zip("item_slots", "doc_slots"))
-    pairs = F.array_distinct(F.flatten(F.collect_set("pairs")))
+        "changes", F.filter(F.arrays_zip("item_slots", "doc_slots"), differs))
     copies = (matches.groupBy("doc_id", "item_id", "reading",
                               (F.col("doc_at") - F.col("item_at")).alias("by"))
-              .agg(F.collect_set("item_at").alias("places"), F.max("windows").alias("windows"),
-                   pairs.alias("pairs")))
-    distinct = lambda side: F.size(F.array_distinct(F.col(f"pairs.{side}")))
-    consistent = ((distinct("item_slots") == F.size("pairs"))
-                  & (distinct("doc_slots") == F.size("pairs")))
-    changed = F.exists("pairs", lambda p: p["item_slots"] != p["doc_slots"])
+              .agg(F.collect_set(F.struct("item_at", "changes")).alias("found"),
+                   F.max("windows").alias("windows")))
+    # Sorted, the several new values of one item value are neighbours.
+    changes = F.array_sort(F.array_distinct(F.flatten("found.changes")))
+    copies = copies.withColumn("changes", changes).withColumn("torn", F.array_compact(F.zip_with(
+        "changes", F.slice("changes", 2, F.greatest(F.size("changes"), F.lit(1))),
+        lambda a, b: F.when(a["item_slots"] == b["item_slots"], a["item_slots"]))))
+    whole = F.when(F.size("torn") == 0, F.col("found")).otherwise(F.filter(
+        "found", lambda w: ~F.arrays_overlap(w["changes"]["item_slots"], F.col("torn"))))
+    copies = (copies.withColumn("places", F.array_distinct(whole["item_at"]))
+              .filter(F.size("places") > 0))
     share = F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.max("windows")
-    read = (copies.filter(consistent).groupBy("doc_id", "item_id", "reading")
-            .agg(share.alias("share"), F.min(changed).alias("changed"))
+    # The copy with the most windows tells whether values differ.
+    changed = F.max_by(F.size("changes") > 0, F.struct(F.size("places"), F.size("changes") == 0))
+    read = (copies.groupBy("doc_id", "item_id", "reading")
+            .agg(share.alias("share"), changed.alias("changed"))
             .filter(F.col("share") >= LEAST_SHARE))
     best = F.max(F.struct("share", (~F.col("changed")).alias("same")))
     return (read.groupBy("doc_id", "item_id").agg(best.alias("best"))

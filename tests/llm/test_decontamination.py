@@ -69,3 +69,11 @@ def test_names_that_open_sentences(spark):
              "Today (Bears sleep all through winter)"]
     questions = [tom, "What is the capital of Peru", "Bears sleep all through winter"]
     assert found_ids(spark, texts, questions) == {(0, 0), (1, 1), (3, 2)}
+
+
+def test_one_changed_repeat_and_values_that_become_equal(spark):
+    fruit = "Anna buys 3 apples and 5 pears at the market. How many pieces of fruit does she have?"
+    baker = "A baker fills 12 trays and then sells 12 of them before noon"
+    texts = [fruit.replace("3", "2").replace("5", "2"), baker.replace("12 of", "9 of"),
+             QUESTION.replace("returns 12", "returns 8")]
+    assert found_ids(spark, texts, [fruit, baker, QUESTION]) == {(0, 0), (1, 1), (2, 2)}
