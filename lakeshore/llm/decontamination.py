@@ -73,11 +73,12 @@ def readings(text: str | None) -> tuple[np.ndarray, list[np.ndarray]]:
 
     Capitals also open sentences, so whether an opening word is a name stays unknown: the
     first reading takes it literally, the second takes every capitalised word as a name.
-    Question words are never names.
+    Question words are never names. The third reading takes all words literally, so it also
+    has windows where numbers and names prevail.
     """
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     if not len(data):
-        return np.zeros(0, np.uint64), [np.zeros(0, np.int64)] * 2
+        return np.zeros(0, np.uint64), [np.zeros(0, np.int64)] * 3
     starts, ends, values, capital = _hash_words(data)
     counted = lambda marks: np.concatenate(([0], np.cumsum(marks)))
     letters, capitals, stops = counted(_LETTER[data]), counted(capital), counted(_STOP[data])
@@ -90,7 +91,8 @@ def readings(text: str | None) -> tuple[np.ndarray, list[np.ndarray]]:
     kind[named & ~opens] = NAME
     after_number = np.concatenate(([False], kind[:-1] == NUMBER))[: len(kind)]
     kind[after_number & (starts - previous <= 1) & np.isin(values, _UNIT_HASHES)] = UNIT
-    return values, [kind, np.where(named & (kind == LITERAL), NAME, kind)]
+    anywhere = np.where(named & (kind == LITERAL), NAME, kind)
+    return values, [kind, anywhere, np.full_like(kind, LITERAL)]
 
 
 def _fill(values: np.ndarray, kind: np.ndarray) -> np.ndarray:
@@ -165,8 +167,9 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns doc_id, item_id, share (of the item's template windows found, at least half) and
     changed (whether a name, number or unit differs). Both texts become templates of words
     and placeholders, once with the words that open sentences taken literally and once with every
-    capitalised word as a name; equal windows of eight words are joined, and the reading that
-    finds the larger share counts. Windows at one distance between document and item form a
+    capitalised word as a name; equal windows of eight words are joined. Windows of which less
+    than half is literal are too common as templates and only found with their own values, in a
+    third reading without placeholders. The reading that finds the largest share counts. Windows at one distance between document and item form a
     copy. Where one value of the item became several new values, the windows with these don't
     count; values that stayed, and different values that became equal, are no conflict.
 

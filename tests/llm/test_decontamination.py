@@ -77,3 +77,11 @@ def test_one_changed_repeat_and_values_that_become_equal(spark):
     texts = [fruit.replace("3", "2").replace("5", "2"), baker.replace("12 of", "9 of"),
              QUESTION.replace("returns 12", "returns 8")]
     assert found_ids(spark, texts, [fruit, baker, QUESTION]) == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_exact_copies_of_numbers_and_names(spark):
+    questions = ["Compute 12 * 34 + 56 - 78", "What comes next: 2, 4, 8, 16, 32, 64, 128?",
+                 "Who is oldest: Anna 31, Peter 45, Maria 27, Hugo 52 or Carla 38?"]
+    texts = [f"Some words before. {q} And after." for q in questions]
+    texts += ["Compute 11 * 35 + 57 - 79", "What comes next: 3, 9, 27, 81, 243, 729, 2187?"]
+    assert found_ids(spark, texts, questions) == {(0, 0), (1, 1), (2, 2)}
