@@ -30,7 +30,9 @@ def entry_intervals(entries: DataFrame) -> DataFrame:
     `remove`. Entries without a list, rule, verdict or date are ignored.
     """
     order = Window.partitionBy("list", "rule").orderBy("listed_at")
-    rule = F.lower(F.regexp_replace(F.trim("rule"), "/+$", ""))
+    rule = F.regexp_replace(F.trim("rule"), "/+$", "")
+    # Only host names ignore case; paths don't.
+    rule = F.concat(F.lower(F.substring_index(rule, "/", 1)), F.regexp_extract(rule, "(?s)/.*", 0))
     usable = (entries.select("list", rule.alias("rule"), "verdict", "listed_at")
               .filter(F.col("verdict").isin("allow", "block", "remove")).dropna()
               .groupBy("list", "rule", "listed_at").agg(F.min("verdict").alias("verdict")))
