@@ -16,6 +16,8 @@ WINDOW = 8
 # Benchmark items with fewer words say too little to be recognised.
 LEAST_WORDS = 4
 LEAST_SHARE = 0.5
+# So many windows in a row, fifty words, are a copied passage in items of any length.
+LONG_RUN = 43
 FILTER_BITS = 1 << 24
 CHUNK_BITS = 1 << 15
 
@@ -164,8 +166,8 @@ def _key_filter(keys: DataFrame) -> np.ndarray:
 def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that contain benchmark items, as they are or with other names and numbers.
 
-    Returns doc_id, item_id, share (of the item's template windows found, at least half) and
-    changed (whether a name, number or unit differs). Both texts become templates of words
+    Returns doc_id, item_id, share (of the item's windows found) and changed (whether a name,
+    number or unit differs). The share is at least half, or fifty words in a row are found. Both texts become templates of words
     and placeholders, once with the words that open sentences taken literally and once with every
     capitalised word as a name; equal windows of eight words are joined. Windows of which less
     than half is literal are too common as templates and only found with their own values, in a
@@ -216,14 +218,18 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         lambda a, b: F.when(a["item_slots"] == b["item_slots"], a["item_slots"]))))
     whole = F.when(F.size("torn") == 0, F.col("found")).otherwise(F.filter(
         "found", lambda w: ~F.arrays_overlap(w["changes"]["item_slots"], F.col("torn"))))
-    copies = (copies.withColumn("places", F.array_distinct(whole["item_at"]))
+    copies = (copies.withColumn("places", F.array_sort(F.array_distinct(whole["item_at"])))
               .filter(F.size("places") > 0))
+    # Sorted places in a row are as far apart as their numbers in the array.
+    long_run = F.coalesce(F.exists(F.zip_with(
+        "places", F.slice("places", LONG_RUN, F.size("places")),
+        lambda first, last: last - first == LONG_RUN - 1), lambda run: run), F.lit(False))
     share = F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.max("windows")
     # The copy with the most windows tells whether values differ.
     changed = F.max_by(F.size("changes") > 0, F.struct(F.size("places"), F.size("changes") == 0))
     read = (copies.groupBy("doc_id", "item_id", "reading")
-            .agg(share.alias("share"), changed.alias("changed"))
-            .filter(F.col("share") >= LEAST_SHARE))
+            .agg(share.alias("share"), changed.alias("changed"), F.max(long_run).alias("long_run"))
+            .filter((F.col("share") >= LEAST_SHARE) | F.col("long_run")))
     best = F.max(F.struct("share", (~F.col("changed")).alias("same")))
     return (read.groupBy("doc_id", "item_id").agg(best.alias("best"))
             .select("doc_id", "item_id", "best.share", (~F.col("best.same")).alias("changed")))

@@ -85,3 +85,9 @@ def test_exact_copies_of_numbers_and_names(spark):
     texts = [f"Some words before. {q} And after." for q in questions]
     texts += ["Compute 11 * 35 + 57 - 79", "What comes next: 3, 9, 27, 81, 243, 729, 2187?"]
     assert found_ids(spark, texts, questions) == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_long_passages_of_long_items(spark):
+    words = [f"w{chr(97 + n // 26)}{chr(97 + n % 26)}" for n in range(400)]
+    texts = [" ".join(words[100:280]), " ".join(words[100:149]), " ".join(words[100:150])]
+    assert found_ids(spark, texts, [" ".join(words)]) == {(0, 0), (2, 0)}
