@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Host names have at most so many labels that are looked up, from the right.
-HOST_LABELS = 8
+# Rank of a page's own rule, above those of host names, which are their numbers of labels.
+PAGE_RANK = (1 << 31) - 1
 
 
 def normal_host(url: Column) -> Column:
@@ -52,16 +52,19 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     third of all captures meets a single small one. Captures without a readable URL or a fetch
     time pass, as no rule applies. Repeated captures each keep a row.
     """
+    # Longer suffixes than the longest listed host can't meet a rule.
+    listed = entries.filter(~F.rtrim(F.col("rule"), F.lit("/ ")).contains("/"))
+    longest = listed.agg(F.max(F.size(F.split("rule", r"\.")))).first()[0] or 1
     history = entry_intervals(entries).groupBy("rule").agg(F.collect_list(
         F.struct("verdict", "list", "listed_at", "until")).alias("history"))
 
     host, page = normal_host(F.col("url")), normal_url(F.col("url"))
     labels = F.split(host, r"\.")
-    count = F.least(F.size(labels), F.lit(HOST_LABELS))
+    count = F.least(F.size(labels), F.lit(longest))
     suffixes = F.transform(F.sequence(F.lit(1), count), lambda n: F.struct(
         n.alias("rank"), F.array_join(F.slice(labels, -n, n), ".").alias("rule")))
     # Every capture has exactly one lookup of the highest rank, also without a URL.
-    whole = F.array(F.struct(F.lit(HOST_LABELS + 1).alias("rank"), page.alias("rule")))
+    whole = F.array(F.struct(F.lit(PAGE_RANK).alias("rank"), page.alias("rule")))
     lookups = captures.select("page_id", "url", "fetched_at", F.explode(
         F.when(host.isNull(), whole).otherwise(F.concat(suffixes, whole))).alias("look"))
     lookups = lookups.select("page_id", "url", "fetched_at", "look.rank", "look.rule")
@@ -72,7 +75,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     judged = lookups.join(history, "rule", "left").withColumn("entry", decided)
     best = F.max_by(F.struct("rule", "entry"), F.when(F.col("entry").isNotNull(), F.col("rank")))
     rows = judged.groupBy("page_id", "url", "fetched_at").agg(
-        best.alias("best"), F.count_if(F.col("rank") == HOST_LABELS + 1).alias("copies"))
+        best.alias("best"), F.count_if(F.col("rank") == PAGE_RANK).alias("copies"))
     return (rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select("page_id", "url", "fetched_at",
                     F.coalesce(F.col("best.entry.verdict") == "block", F.lit(False))
