@@ -103,9 +103,8 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 1) -> DataFrame:
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shard and slot of every document over eight shards of equal row counts."""
-    docs = read_documents(spark, source_dir)
+    rows = shard_rows(read_documents(spark, source_dir), 8)
     data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    rows = docs.select("doc_id", (F.octet_length(data) + 1).cast("long").alias("size"),
-                       F.crc32(data).alias("text_crc32"))
-    return (shard_rows(rows, 8).withColumn("law", F.lit("rows"))
-            .withColumn("grown_shard", F.lit(None).cast("int")))
+    return rows.select("doc_id", (F.octet_length(data) + 1).cast("long").alias("size"),
+                       F.crc32(data).alias("text_crc32"), "row_number", "shard", "slot",
+                       F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard"))

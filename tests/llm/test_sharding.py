@@ -50,3 +50,8 @@ def test_shards_of_documents(spark):
     assert {r.doc_id for r in rows} == set(data)
     for r in rows:
         assert (r.size, r.text_crc32) == (len(data[r.doc_id]) + 1, zlib.crc32(data[r.doc_id]))
+
+
+def test_documents_lie_where_their_whole_rows_do(spark):
+    places = lambda rows: {(r.doc_id, r.row_number, r.shard, r.slot) for r in rows.collect()}
+    assert places(document_shards(spark, sf_dir("sf0.01"))) == places(shard_rows(sample(spark), 8))
