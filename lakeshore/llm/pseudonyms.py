@@ -23,11 +23,18 @@ IP = r"(?:\d{1,3}\.){3}\d{1,3}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4}"
 CARD = r"\d(?:[ -]?\d){12,18}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
+# Groups of digits of which a card may be a part; a date or telephone number ends them.
+_NO_OTHER = rf"(?!(?:{DATE}|{SOCIAL}|\d{{3}}[ -]\d{{3}}[ -]\d{{4}})(?!\d))"
+_GROUP = (_NO_OTHER + r"\d++(?![\p{L}\p{N}]|[.,]\d)")
+DIGIT_RUN = rf"{_GROUP}(?:[ -]{_GROUP})*+(?<=\d{r'[ -]?\d' * 12})"
+# Inside a longer run, all groups of a card but the last have three digits or more.
+CARD_PART = r"^(?=\d(?:[ -]?\d){12,18}$)(?:\d{3,}[ -])*\d+$"
+USUAL_CARD = r"^(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})$"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}"
 # A value starts and ends at the edge of a word or number.
 VALUES = (rf"(?<![\p{{L}}\p{{N}}._%+-]){EMAIL}"
           rf"|(?<![\p{{L}}\p{{N}}])(?<!\d[.,-])"
-          rf"(?:{SECRET}|{IP}|{DATE}|{SOCIAL}|{CARD}|{PHONE})(?![\p{{L}}\p{{N}}]|[.,-]\d)")
+          rf"(?:{SECRET}|{IP}|{DATE}|{SOCIAL}|{DIGIT_RUN}|{_NO_OTHER}{CARD}|{PHONE})(?![\p{{L}}\p{{N}}]|[.,-]\d)")
 
 
 def _keyed(key: Column, *parts: Column) -> Column:
@@ -111,6 +118,53 @@ def _card(value: Column, key: Column) -> Column:
     return F.concat(body, ((10 - partial % 10) % 10).cast("string"))
 
 
+def _let(value: Column, body) -> Column:
+    """`body` of a value that is computed once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _card_at(groups: Column, i: Column) -> Column:
+    """The card number that starts at a digit group, in a usual layout if possible, or null."""
+    parts = F.transform(F.sequence(F.lit(1), F.lit(7)), lambda n: F.regexp_replace(
+        F.array_join(F.slice(groups, i + 1, n), ""), "[ -]$", ""))
+    valid = F.filter(parts, lambda part: part.rlike(CARD_PART) & (
+        check_sum(F.regexp_replace(part, "[ -]", "")) % 10 == 0))
+    return F.array_max(F.transform(valid, lambda part: F.struct(
+        part.rlike(USUAL_CARD).alias("usual"), F.size(F.split(part, "[ -]")).alias("groups"),
+        part.alias("text"))))
+
+
+def _cards_inside(run: Column, key: Column) -> Column:
+    """A run of digit groups with the card numbers in it replaced; other groups stay."""
+    def replaced(groups: Column, cards: Column) -> Column:
+        def take(state: Column, i: Column) -> Column:
+            card = F.get(cards, i)
+            within = F.slice(cards, i + 2, card["groups"] - 1)
+            better = ~card["usual"] & F.exists(within, lambda c: F.coalesce(c["usual"], F.lit(False)))
+            return F.when(card.isNotNull() & (i >= state["next"]) & ~better, F.struct(
+                (i + card["groups"]).alias("next"), F.array_append(state["found"], F.struct(
+                    state["next"].alias("after"), i.alias("at"))).alias("found"))).otherwise(state)
+
+        def joined(state: Column) -> Column:
+            text = lambda start, n: F.array_join(F.slice(groups, start + 1, n), "")
+            def piece(place: Column) -> Column:
+                card = F.get(cards, place["at"])
+                old = text(place["at"], card["groups"])
+                return F.concat(text(place["after"], place["at"] - place["after"]),
+                                _card(card["text"], key),
+                                F.substr(old, F.length(card["text"]) + 1, F.lit(1)))
+            return F.concat(F.array_join(F.transform(state["found"], piece), ""),
+                            text(state["next"], F.size(groups)))
+
+        start = F.struct(F.lit(0).alias("next"),
+                         F.array().cast("array<struct<after:int,at:int>>").alias("found"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, take, joined)
+
+    return _let(F.regexp_extract_all(run, F.lit(r"\d+[ -]?"), F.lit(0)), lambda groups: _let(
+        F.transform(groups, lambda _, i: _card_at(groups, i)),
+        lambda cards: replaced(groups, cards)))
+
+
 def _address(value: Column, key: Column) -> Column:
     parts = F.split(value, r"\.")
     number = F.aggregate(parts, F.lit(0).cast("long"), lambda n, p: n * 256 + p.cast("long"))
@@ -142,6 +196,7 @@ def pseudonym(value: Column, key: Column) -> Column:
             .when(is_a(DATE), dates)
             .when(is_a(SOCIAL), permuted_text(value, key, F.lit("social")))
             .when(is_a(CARD) & (check_sum(digits) % 10 == 0), _card(value, key))
+            .when(is_a(r"\d+(?:[ -]\d++)++") & (F.length(digits) > 13), _cards_inside(value, key))
             .when(is_a(SECRET) & ~is_a(r"\d+"), permuted_text(value, key, F.lit("secret"), 6))
             .when(is_a(PHONE) & F.length(digits).between(8, 15), F.concat(
                 F.regexp_extract(value, r"^(?:\+\d)?", 0),
@@ -153,8 +208,8 @@ def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """Replace the personal values of a text column; all other columns stay.
 
     Covers e-mail addresses, IPv4 addresses, dates from 1900 to 2099, card numbers with a
-    right check digit, social security and telephone numbers, and hexadecimal secrets. The
-    text around the values stays as it is, and so do null and empty texts.
+    right check digit, also next to other numbers, social security and telephone numbers, and
+    hexadecimal secrets. The text around the values stays as it is, and so do null and empty texts.
     """
     text, secret = F.col(column), F.lit(key)
     found = F.regexp_extract_all(text, F.lit(VALUES), F.lit(0))

@@ -79,3 +79,15 @@ def test_all_documents_keep_their_rest(spark):
 def test_plan_has_no_python(spark):
     plan = pseudonymize(documents(spark, ["x"]), "k")._jdf.queryExecution().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_cards_next_to_other_numbers(spark):
+    card = "4111 1111 1111 1111"
+    new = replaced(spark, [card])[0]
+    layouts = ["{} 12/27", "{} 123", "order 12345 {}", "77 {} 123 9", "{} 2027-12", "{} {} 12",
+               "1234 {}", "{} 3.50", "(" + "10 " * 20_000 + "{})"]
+    out = replaced(spark, [text.replace("{}", card) for text in layouts])
+    assert out == [text.replace("{}", new) for text in layouts]
+    day, phone = replaced(spark, ["1987-02-28", "614-555-8001"])
+    assert replaced(spark, [f"{card} 1987-02-28", f"614-555-8001 {card}", f"{card} 614-555-8001"]) == [
+        f"{new} {day}", f"{phone} {new}", f"{new} {phone}"]
