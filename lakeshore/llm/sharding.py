@@ -65,10 +65,12 @@ def _numbered(rows: DataFrame) -> DataFrame:
     repeats a billion times is one entry until the end.
     """
     buckets = rows.count() // BUCKET_ROWS + 1
-    groups = (rows.select(F.struct(*rows.columns).alias("row")).groupBy("row")
-              .agg(F.count("*").alias("copies"))
-              .withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(buckets))))
-    sizes = groups.groupBy("bucket").agg(F.sum("copies").alias("n"))
+    bucket = F.pmod(F.xxhash64("row"), F.lit(buckets)).alias("bucket")
+    whole = rows.select(F.struct(*rows.columns).alias("row"))
+    groups = (whole.groupBy("row").agg(F.count("*").alias("copies"))
+              .withColumn("bucket", bucket))
+    # Counted before the grouping, so that only bucket numbers are shuffled for it.
+    sizes = whole.select(bucket).groupBy("bucket").agg(F.count("*").alias("n"))
     # One row per hundred thousand rows of input.
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
