@@ -7,6 +7,7 @@ shared folder, and each run has a folder of its own.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,18 @@ from lakeshore.session import warehouse_root
 TEXT_BATCH_ROWS = 1000
 
 
+@contextmanager
+def batch_rows(spark: SparkSession, rows: int):
+    """Rows per Arrow batch for the jobs that run inside."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class Workspace:
     """Tables of one run, named by the step that wrote them."""
 
