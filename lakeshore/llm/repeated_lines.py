@@ -51,7 +51,7 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 40, least_docs: int
     lines = work.store(
         docs.filter(docs["doc_id"].isNotNull()).select("doc_id", F.col("text").cast("string"))
         .mapInPandas(keys, f"doc_id {id_type}, line binary"), "lines")
-    # Stored, as are the ids below, so that Spark knows their size before it plans the joins.
+    # Stored, so that Spark knows its size before it plans the join.
     repeated = work.store(
         lines.groupBy("line").agg(F.countDistinct("doc_id").alias("documents"),
                                   F.max("doc_id").alias("keeper"))
@@ -74,7 +74,8 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 40, least_docs: int
                          len(parts) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    joined = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left").select(
+    # Both sides grow with the corpus, so none is broadcast.
+    joined = docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["doc_id"], "left").select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"),
         rest(docs["text"].cast("string"), dropped["lines"]).alias("new"))
     new = ("text", "n_lines", "n_dropped")
