@@ -32,7 +32,7 @@ def _count_row(spark: SparkSession, path: str, layer: str | None, name: str) ->
     return counted.select(*cols)
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -60,7 +60,7 @@ def bronze_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame:
     prepare(spark)
     folder = job_folder(spark, source_dir, "bronze_snapshot_load")
     paths = write_bronze(Sources(spark, source_dir), folder)
-    return _union([_count_row(spark, paths[t], None, t) for t in schemas.TABLE_NAMES])
+    return union_all([_count_row(spark, paths[t], None, t) for t in schemas.TABLE_NAMES])
 
 
 def build_models(spark: SparkSession, folder: str, users: DataFrame, orgs: DataFrame, events: DataFrame,
@@ -101,7 +101,7 @@ def batch_build_all(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
     bronze = {t: read_table(spark, paths[t], schemas.ENTITIES[t]) for t in schemas.TABLE_NAMES}
     counts += build_models(spark, folder, bronze["users"], bronze["orgs"], bronze["events"],
                            bronze["subscriptions"], as_of)
-    return _union(counts)
+    return union_all(counts)
 
 
 # Per gold table: the column that holds its period and the one that holds its plan.
@@ -113,7 +113,7 @@ GOLD_KEYS = {
 }
 
 
-def _metric_rows(rows: DataFrame, table: str, period: str | None, plan: str | None) -> DataFrame:
+def metric_rows(rows: DataFrame, table: str, period: str | None, plan: str | None) -> DataFrame:
     """One row per row of `rows` and metric: every column but the period and the plan."""
     metrics = [c for c in rows.columns if c not in (period, plan)]
     keyed = rows.select(
@@ -143,12 +143,12 @@ def gated_build_all(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
         passed[table] = gated.where("passed").select(*bronze.columns)
         counts = gated.agg(F.count_if("passed").alias("passed_rows"),
                            F.count_if(~F.col("passed")).alias("failed_rows"))
-        metrics.append(_metric_rows(counts, table, None, None))
+        metrics.append(metric_rows(counts, table, None, None))
     build_models(spark, folder, passed["users"], passed["orgs"], passed["events"],
                  passed["subscriptions"], as_of)
     for name, (period, plan) in GOLD_KEYS.items():
-        metrics.append(_metric_rows(read_table(spark, f"{folder}/gold/{name}"), name, period, plan))
-    return _union(metrics)
+        metrics.append(metric_rows(read_table(spark, f"{folder}/gold/{name}"), name, period, plan))
+    return union_all(metrics)
 
 
 def cdc_build_all(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -171,7 +171,7 @@ def cdc_build_all(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_
         counts.append(_count_row(spark, f"{folder}/current/{table}", "current", table))
     counts += build_models(spark, folder, current["users"], current["orgs"], current["events"],
                            current["subscriptions"], as_of)
-    return _union(counts)
+    return union_all(counts)
 
 
 def compact_bronze_events(spark: SparkSession, source_dir: str,

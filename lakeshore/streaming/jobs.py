@@ -12,7 +12,7 @@ from lakeshore.session import job_folder, prepare
 from lakeshore.sources.lake import materialize, path_exists, read_table, write_table
 from lakeshore.sources.tables import Sources
 from lakeshore.streaming.land import LANDED_KEY_COLUMNS, land_changes, read_landed
-from lakeshore.streaming.source import message_stream, run_to_end, source_message_stream
+from lakeshore.streaming.source import messages_of, run_to_end
 from lakeshore.streaming.state import VersionedTable
 
 
@@ -25,7 +25,7 @@ def cdc_land_changes(spark: SparkSession, source_dir: str, files_per_batch: int
     """
     prepare(spark)
     folder = job_folder(spark, messages_dir or source_dir, "cdc_land_changes")
-    query = land_changes(_messages(spark, source_dir, messages_dir, files_per_batch),
+    query = land_changes(messages_of(spark, source_dir, messages_dir, files_per_batch),
                          f"{folder}/landed", f"{folder}/_checkpoint")
     run_to_end(query)
     return read_landed(spark, f"{folder}/landed").select(*LANDED_KEY_COLUMNS)
@@ -45,7 +45,7 @@ def cdc_rebuild_from_landed(spark: SparkSession, source_dir: str, files_per_batc
     """
     prepare(spark)
     folder = job_folder(spark, messages_dir or source_dir, "cdc_rebuild_from_landed")
-    run_to_end(land_changes(_messages(spark, source_dir, messages_dir, files_per_batch),
+    run_to_end(land_changes(messages_of(spark, source_dir, messages_dir, files_per_batch),
                             f"{folder}/landed", f"{folder}/_checkpoint"))
     src = Sources(spark, source_dir)
     out = None
@@ -62,15 +62,6 @@ def cdc_rebuild_from_landed(spark: SparkSession, source_dir: str, files_per_batc
     return out
 
 
-def _messages(spark: SparkSession, source_dir: str, messages_dir: str | None,
-              files_per_batch: int | None) -> DataFrame:
-    """The message stream: every file of `messages_dir` when given, else the source
-    folder's change messages."""
-    if messages_dir:
-        return message_stream(spark, messages_dir, None, files_per_batch)
-    return source_message_stream(spark, source_dir, files_per_batch)
-
-
 # ------------------------------------------------------------------ daily active users
 
 def new_event_rows(stream: DataFrame) -> DataFrame:
@@ -143,7 +134,7 @@ def streaming_dau(spark: SparkSession, source_dir: str, delay: str = "4 days",
     """
     prepare(spark)
     folder = job_folder(spark, messages_dir or source_dir, "streaming_dau")
-    rows = (new_event_rows(_messages(spark, source_dir, messages_dir, files_per_batch))
+    rows = (new_event_rows(messages_of(spark, source_dir, messages_dir, files_per_batch))
             .withWatermark("occurred", delay)
             .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
     per_user_day = (rows.groupBy(F.window("occurred", "1 day"), "user_id")
@@ -238,7 +229,7 @@ def streaming_upsert_subscriptions(spark: SparkSession, source_dir: str,
     folder = job_folder(spark, messages_dir or source_dir, "streaming_upsert_subscriptions")
     state = VersionedTable(f"{folder}/state")
     _start_state(spark, src, state)
-    query = (_messages(spark, source_dir, messages_dir, files_per_batch).writeStream
+    query = (messages_of(spark, source_dir, messages_dir, files_per_batch).writeStream
              .foreachBatch(SubscriptionMerger(state))
              .option("checkpointLocation", f"{folder}/_checkpoint")
              .trigger(availableNow=True).start())
@@ -257,7 +248,7 @@ def streaming_mrr_by_plan(spark: SparkSession, source_dir: str, files_per_batch:
     state = VersionedTable(f"{folder}/state")
     totals = VersionedTable(f"{folder}/totals")
     _start_state(spark, src, state, totals)
-    query = (_messages(spark, source_dir, messages_dir, files_per_batch).writeStream
+    query = (messages_of(spark, source_dir, messages_dir, files_per_batch).writeStream
              .foreachBatch(SubscriptionMerger(state, totals))
              .option("checkpointLocation", f"{folder}/_checkpoint")
              .trigger(availableNow=True).start())

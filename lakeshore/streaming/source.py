@@ -34,6 +34,15 @@ def source_message_stream(spark: SparkSession, source_dir: str, files_per_batch:
     return message_stream(spark, source_dir, f"{SOURCE_NAMES['messages']}.parquet", files_per_batch)
 
 
+def messages_of(spark: SparkSession, source_dir: str, messages_dir: str | None,
+                files_per_batch: int | None) -> DataFrame:
+    """The message stream: every file of `messages_dir` when given, else the source
+    folder's change messages."""
+    if messages_dir:
+        return message_stream(spark, messages_dir, None, files_per_batch)
+    return source_message_stream(spark, source_dir, files_per_batch)
+
+
 def run_to_end(query) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     try:
