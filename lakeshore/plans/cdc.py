@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from lakeshore import DEFAULT_AS_OF, schemas
 from lakeshore.operators import cdc, changes
 from lakeshore.session import job_folder, prepare
 from lakeshore.sources.lake import materialize, read_table, write_table
+from lakeshore.sources.layers import LayeredTables
 from lakeshore.sources.tables import Sources, read_later
+from lakeshore.streaming.keyed import ORDER_COLUMNS, bucket, first_state, merge_changes
 
 # Broker time of the default log position for rebuilding users as they stood then.
 DEFAULT_USERS_CUTOFF = "2026-06-24 12:00:00"
@@ -192,28 +196,13 @@ def cdc_replay_consistency(spark: SparkSession, source_dir: str,
     return out
 
 
-STATE_COLUMNS = ["_op", "_feed_rank", "_kafka_partition", "_kafka_offset"]
-
-
-def merge_batch(state: DataFrame, batch: DataFrame, table: str) -> DataFrame:
-    """Merge one batch of change rows into stored state (delete markers kept).
-
-    Newer versions replace, deletes become markers, and a change older than the stored
-    version of its key (lower offset) loses the max_by, so it changes nothing. Merging a
-    batch twice gives the same state.
-    """
-    cols = schemas.entity_columns(table) + STATE_COLUMNS
-    values = [c for c in schemas.entity_columns(table) if c != schemas.KEY]
-    return cdc.latest_state(state.select(*cols).unionByName(batch.select(*cols)), values)
-
-
 def cdc_upsert_orgs_batches(spark: SparkSession, source_dir: str, batches: int = 4) -> DataFrame:
     """Apply the orgs change stream to stored orgs batch by batch.
 
     Batches follow broker time: the change rows are split into `batches` equal time
-    ranges and staged once, partitioned by batch. Each batch is merged into the state
-    read back from storage, and the new state goes to a new folder, so no plan writes
-    a path it reads and the lineage stays one batch long.
+    ranges and staged once, partitioned by batch. Each batch is merged into the buckets of
+    its keys, which are written to a new folder, so no plan writes a path it reads and the
+    lineage stays one batch long.
     """
     prepare(spark)
     src = Sources(spark, source_dir)
@@ -229,12 +218,13 @@ def cdc_upsert_orgs_batches(spark: SparkSession, source_dir: str, batches: int =
     staged = (rows.join(positions, ["_kafka_partition", "_kafka_offset"])
               .withColumn("_batch", index).drop("_t"))
     write_table(staged, f"{folder}/staged", partition_by=["_batch"])
-    state_path = f"{folder}/state/batch=init"
-    write_table(cdc.latest_state(cdc.snapshot_rows(src.orgs, "orgs"), ["name", "owner_id"]), state_path)
+    tables = LayeredTables(spark, f"{folder}/run-{uuid.uuid4().hex}")
+    tables.create("orgs", first_state(src.orgs, "orgs"))
+    tables.commit(0)
     for b in range(batches):
         batch = read_table(spark, f"{folder}/staged", staged.schema).where(F.col("_batch") == b)
-        new_path = f"{folder}/state/batch={b}"
-        write_table(merge_batch(read_table(spark, state_path), batch, "orgs"), new_path)
-        state_path = new_path
-    final = cdc.current_rows(read_table(spark, state_path)).select(*schemas.entity_columns("orgs"))
+        changes = batch.select(*schemas.entity_columns("orgs"), *ORDER_COLUMNS, bucket(schemas.KEY))
+        merge_changes(tables, "orgs", changes, b + 1)
+        tables.commit(b + 1)
+    final = cdc.current_rows(tables.read("orgs")).select(*schemas.entity_columns("orgs"))
     return materialize(final, f"{folder}/current/orgs")

@@ -30,7 +30,7 @@ WAREHOUSE_CONF = "spark.lakeshore.warehouse"
 
 # Version of the on-disk layout of written tables, state and checkpoints. A change to
 # any layout bumps it, so a new release never resumes from state it cannot read.
-LAYOUT_VERSION = "layout=1"
+LAYOUT_VERSION = "layout=2"
 
 
 def prepare(spark: SparkSession) -> SparkSession:

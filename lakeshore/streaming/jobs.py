@@ -10,10 +10,11 @@ from lakeshore.functions.metrics import round_half_away
 from lakeshore.operators import cdc
 from lakeshore.session import job_folder, prepare
 from lakeshore.sources.lake import materialize, path_exists, read_table, write_table
+from lakeshore.sources.layers import PART, LayeredTables
 from lakeshore.sources.tables import Sources
+from lakeshore.streaming.keyed import first_state, keyed_changes, merge_changes
 from lakeshore.streaming.land import LANDED_KEY_COLUMNS, land_changes, read_landed
 from lakeshore.streaming.source import messages_of, run_to_end
-from lakeshore.streaming.state import VersionedTable
 
 
 def cdc_land_changes(spark: SparkSession, source_dir: str, files_per_batch: int | None = None,
@@ -151,109 +152,79 @@ def streaming_dau(spark: SparkSession, source_dir: str, delay: str = "4 days",
 
 # ------------------------------------------------------------------ subscription upserts
 
-STATE_COLUMNS = ["_op", "_feed_rank", "_kafka_partition", "_kafka_offset"]
-SUB_VALUES = [c for c in schemas.entity_columns("subscriptions") if c != schemas.KEY]
-
-
-def subscription_changes(batch: DataFrame) -> DataFrame:
-    """Distinct accepted subscription change rows of one micro-batch."""
-    return cdc.change_rows(batch, "subscriptions").select(*schemas.entity_columns("subscriptions"),
-                                                          *STATE_COLUMNS)
-
-
-def merge_versions(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Subscription state merged with change rows: newest version per key kept."""
-    cols = schemas.entity_columns("subscriptions") + STATE_COLUMNS
-    return cdc.latest_state(state.select(*cols).unionByName(changes.select(*cols)), SUB_VALUES)
-
-
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    live = rows.where((F.col("_op").isNull() | (F.col("_op") != "d")) & F.col("ended_at").isNull())
+    live = cdc.current_rows(rows).where(F.col("ended_at").isNull())
     return live.select("plan", F.lit(sign).alias("n"), (F.col("mrr_usd") * F.lit(sign)).alias("mrr"))
 
 
+def _totals(contributions: DataFrame) -> DataFrame:
+    """Count and sum per plan: a few rows, kept as one part."""
+    return (contributions.groupBy("plan").agg(F.sum("n").alias("n"), F.sum("mrr").alias("mrr"))
+            .withColumn(PART, F.lit(0)))
+
+
 class SubscriptionMerger:
     """foreachBatch merge of subscription changes into a stored state (delete markers
     kept) and, optionally, into per-plan MRR totals updated by retraction.
 
-    For the keys a batch touches, their previous stored versions are retracted from the
-    plan totals and their merged versions added, so the totals never need a rescan of
-    all subscriptions.
+    A batch reads and writes only the buckets of its keys. Their previous versions are
+    retracted from the plan totals and their merged versions added, so the totals never need
+    a rescan of all subscriptions. State and totals are committed together, once per batch.
     """
 
-    def __init__(self, state: VersionedTable, totals: VersionedTable | None = None):
-        self.state = state
-        self.totals = totals
+    def __init__(self, spark: SparkSession, src: Sources, folder: str, with_totals: bool = False):
+        self.with_totals = with_totals
+        self.tables = LayeredTables(spark, f"{folder}/tables")
+        if self.tables.version is None:
+            self.tables.create("subscriptions", first_state(src.subscriptions, "subscriptions"))
+            if with_totals:
+                self.tables.create("totals", _totals(_contributions(self.tables.read("subscriptions"), 1)))
+            self.tables.commit(0)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        base = self.state.latest(spark, at_most=batch_id)
-        old_state = self.state.read(spark, base)
-        changes = subscription_changes(batch).persist()
+        version, tables = batch_id + 1, self.tables
+        if version <= tables.version:
+            return
+        changes = keyed_changes(batch, "subscriptions").persist()
         try:
-            if changes.isEmpty():
-                # Nothing to merge: later batches read the newest version at or below theirs.
-                return
-            new_state = merge_versions(old_state, changes)
-            self.state.write(new_state, batch_id + 1)
-            if self.totals is not None:
-                touched = changes.select(schemas.KEY).distinct()
-                before = old_state.join(touched, schemas.KEY, "left_semi")
-                after = self.state.read(spark, batch_id + 1).join(touched, schemas.KEY, "left_semi")
-                delta = _contributions(before, -1).unionByName(_contributions(after, 1))
-                old_totals = self.totals.read(spark, self.totals.latest(spark, at_most=batch_id))
-                totals = (old_totals.unionByName(delta).groupBy("plan")
-                          .agg(F.sum("n").alias("n"), F.sum("mrr").alias("mrr")))
-                self.totals.write(totals, batch_id + 1)
+            before, after = merge_changes(tables, "subscriptions", changes, version)
+            if self.with_totals:
+                moved = _contributions(before, -1).unionByName(_contributions(after, 1))
+                totals = tables.read("totals").select("plan", "n", "mrr").unionByName(moved)
+                tables.replace("totals", _totals(totals), {0}, version)
+            tables.commit(version)
         finally:
             changes.unpersist()
 
 
-def _start_state(spark: SparkSession, src: Sources, state: VersionedTable,
-                 totals: VersionedTable | None = None) -> None:
-    if state.latest(spark) is None:
-        snapshot = cdc.latest_state(cdc.snapshot_rows(src.subscriptions, "subscriptions"), SUB_VALUES)
-        state.write(snapshot, 0)
-    if totals is not None and totals.latest(spark) is None:
-        start = state.read(spark, 0)
-        totals.write(_contributions(start, 1).groupBy("plan")
-                     .agg(F.sum("n").alias("n"), F.sum("mrr").alias("mrr")), 0)
+def _merge_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None,
+                  messages_dir: str | None, job: str, with_totals: bool) -> tuple[LayeredTables, str]:
+    """Merge all available subscription changes; the stored tables and the job's folder."""
+    prepare(spark)
+    folder = job_folder(spark, messages_dir or source_dir, job)
+    merger = SubscriptionMerger(spark, Sources(spark, source_dir), folder, with_totals)
+    run_to_end(messages_of(spark, source_dir, messages_dir, files_per_batch).writeStream
+               .foreachBatch(merger).option("checkpointLocation", f"{folder}/_checkpoint")
+               .trigger(availableNow=True).start())
+    return merger.tables, folder
 
 
 def streaming_upsert_subscriptions(spark: SparkSession, source_dir: str,
                                    files_per_batch: int | None = None,
                                    messages_dir: str | None = None) -> DataFrame:
     """Keep a current subscriptions table up to date by merging each micro-batch."""
-    prepare(spark)
-    src = Sources(spark, source_dir)
-    folder = job_folder(spark, messages_dir or source_dir, "streaming_upsert_subscriptions")
-    state = VersionedTable(f"{folder}/state")
-    _start_state(spark, src, state)
-    query = (messages_of(spark, source_dir, messages_dir, files_per_batch).writeStream
-             .foreachBatch(SubscriptionMerger(state))
-             .option("checkpointLocation", f"{folder}/_checkpoint")
-             .trigger(availableNow=True).start())
-    run_to_end(query)
-    final = cdc.current_rows(state.read(spark, state.latest(spark)))
-    write_table(final.select(*schemas.entity_columns("subscriptions")), f"{folder}/current")
-    return read_table(spark, f"{folder}/current")
+    tables, folder = _merge_stream(spark, source_dir, files_per_batch, messages_dir,
+                                   "streaming_upsert_subscriptions", with_totals=False)
+    current = cdc.current_rows(tables.read("subscriptions"))
+    return materialize(current.select(*schemas.entity_columns("subscriptions")), f"{folder}/current")
 
 
 def streaming_mrr_by_plan(spark: SparkSession, source_dir: str, files_per_batch: int | None = None,
                           messages_dir: str | None = None) -> DataFrame:
     """Keep MRR by plan current from the subscriptions change stream (retractions)."""
-    prepare(spark)
-    src = Sources(spark, source_dir)
-    folder = job_folder(spark, messages_dir or source_dir, "streaming_mrr_by_plan")
-    state = VersionedTable(f"{folder}/state")
-    totals = VersionedTable(f"{folder}/totals")
-    _start_state(spark, src, state, totals)
-    query = (messages_of(spark, source_dir, messages_dir, files_per_batch).writeStream
-             .foreachBatch(SubscriptionMerger(state, totals))
-             .option("checkpointLocation", f"{folder}/_checkpoint")
-             .trigger(availableNow=True).start())
-    run_to_end(query)
-    t = totals.read(spark, totals.latest(spark)).where(F.col("n") > 0)
+    tables, _ = _merge_stream(spark, source_dir, files_per_batch, messages_dir,
+                              "streaming_mrr_by_plan", with_totals=True)
+    t = tables.read("totals").where(F.col("n") > 0)
     mrr = t.select("plan", F.col("n").cast("bigint").alias("active_subscriptions"),
                    F.col("mrr").cast("double").alias("mrr_usd"))
     return mrr.withColumn("avg_mrr_usd", round_half_away(F.col("mrr_usd") / F.col("active_subscriptions"), 2))

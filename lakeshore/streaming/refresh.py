@@ -17,18 +17,11 @@ from lakeshore.session import job_folder, prepare
 from lakeshore.sources.lake import read_table, write_table
 from lakeshore.sources.layers import PART, LayeredTables
 from lakeshore.sources.tables import Sources
+from lakeshore.streaming.keyed import bucket, first_state, keyed_changes, merge_changes, parts_of
 from lakeshore.streaming.source import messages_of, run_to_end
 
-# Parts of the tables that are kept by key.
-BUCKETS = 256
 # The part of rows without a date.
 UNDATED = -(1 << 31)
-ORDER_COLUMNS = ["_op", "_feed_rank", "_kafka_partition", "_kafka_offset"]
-
-
-def bucket(key: str) -> Column:
-    """The part of a row that is kept by key."""
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int").alias(PART)
 
 
 def dated(day: Column) -> Column:
@@ -36,16 +29,16 @@ def dated(day: Column) -> Column:
     return F.coalesce(F.unix_date(day), F.lit(UNDATED)).alias(PART)
 
 
+def by_day(events: DataFrame) -> DataFrame:
+    """Events in the part of their day."""
+    return events.withColumn(PART, dated(F.to_date("occurred_at")))
+
+
 def week_part(day: int) -> int:
     """The part of the Monday-based week of a day's part."""
     return day if day == UNDATED else day - (day + 3) % 7
 
 
-def parts_of(rows: DataFrame, part: Column) -> set[int]:
-    """The distinct parts that rows fall into: bounded by the calendar or by BUCKETS."""
-    return {r[0] for r in rows.select(part).distinct().collect()}
-
-
 class LakeRefresh:
     """foreachBatch sink that applies change messages to stored tables.
 
@@ -68,10 +61,8 @@ class LakeRefresh:
     def _start(self, src: Sources) -> None:
         tables = self.tables
         for table in schemas.TABLE_NAMES:
-            first = cdc.snapshot_rows(cdc.base_rows(src.table(table), table), table)
-            state = cdc.latest_state(first, cdc.value_columns(table), cdc.tie_columns(table))
-            part = dated(F.to_date("occurred_at")) if table == "events" else bucket(schemas.KEY)
-            tables.create(table, state.select("*", part))
+            state = first_state(src.table(table), table)
+            tables.create(table, by_day(state) if table == "events" else state)
         tables.create("silver_user_events", self._silver_events(None))
         tables.create("silver_subscriptions", self._silver_subscriptions(None))
         for name, rows in (self._gold_by_day(None, None) | self._gold_of_subscriptions()).items():
@@ -113,21 +104,11 @@ class LakeRefresh:
         write_table(rows, f"{self.folder}/batch/{name}")
         return read_table(self.tables.spark, f"{self.folder}/batch/{name}")
 
-    def _merge_keyed(self, table: str, changes: DataFrame, version: int, column: str | None = None):
-        """Merge changes into a table kept by key.
-
-        Returns the ids whose `column` has another value now, if one is given.
-        """
-        buckets = parts_of(changes, F.col(PART))
-        before = self.tables.read(table, buckets)
-        merged = cdc.latest_state(before.drop(PART).unionByName(changes.drop(PART)), cdc.value_columns(table))
-        ids = changes.select(schemas.KEY).distinct()
-        self.tables.replace(table, merged.select("*", bucket(schemas.KEY)), buckets, version)
-        if column is None:
-            return None
-        old = cdc.current_rows(before).join(ids, schemas.KEY, "left_semi").select(schemas.KEY, column)
-        new = self.current(table, buckets).join(ids, schemas.KEY, "left_semi").select(
-            schemas.KEY, F.col(column).alias("_new"))
+    def _merge_lookup(self, table: str, changes: DataFrame, column: str, version: int) -> DataFrame:
+        """Merge changes of a table that others look up; the ids whose `column` is another now."""
+        before, after = merge_changes(self.tables, table, changes, version)
+        old = cdc.current_rows(before).select(schemas.KEY, column)
+        new = cdc.current_rows(after).select(schemas.KEY, F.col(column).alias("_new"))
         moved = old.join(new, schemas.KEY, "full").where(~F.col(column).eqNullSafe(F.col("_new")))
         return self._stored(moved.select(schemas.KEY), f"moved_{table}")
 
@@ -141,8 +122,7 @@ class LakeRefresh:
                 .join(ids, schemas.KEY, "left_semi"))
         own = F.when(F.col("_op") == "d", F.coalesce("_held", F.lit(UNDATED))).otherwise(F.col(PART))
         placed = self._stored(changes.join(held, schemas.KEY, "left").withColumn(PART, own), "placed")
-        days = parts_of(placed.select(F.explode(F.array(PART, F.coalesce("_held", PART))).alias(PART)),
-                        F.col(PART))
+        days = parts_of(placed.select(F.explode(F.array(PART, F.coalesce("_held", PART))).alias(PART)))
         rows = self.tables.read("events", days).unionByName(placed.drop("_held"))
         state = cdc.latest_state(rows, [*cdc.value_columns("events"), PART], cdc.tie_columns("events"))
         self.tables.replace("events", state, days, version)
@@ -154,21 +134,19 @@ class LakeRefresh:
             return
         changes = {}
         for table in schemas.TABLE_NAMES:
-            part = dated(F.to_date("occurred_at")) if table == "events" else bucket(schemas.KEY)
-            rows = cdc.change_rows(batch, table).where(F.col(schemas.KEY).isNotNull())
-            changes[table] = self._stored(
-                rows.select(*schemas.entity_columns(table), *ORDER_COLUMNS, part), table)
-
-        replanned = self._merge_keyed("users", changes["users"], version, "plan")
-        renamed = self._merge_keyed("orgs", changes["orgs"], version, "name")
-        self._merge_keyed("subscriptions", changes["subscriptions"], version)
+            rows = keyed_changes(batch, table)
+            changes[table] = self._stored(by_day(rows) if table == "events" else rows, table)
+
+        replanned = self._merge_lookup("users", changes["users"], "plan", version)
+        renamed = self._merge_lookup("orgs", changes["orgs"], "name", version)
+        merge_changes(tables, "subscriptions", changes["subscriptions"], version)
         days = self._merge_events(changes["events"], version)
 
         def days_of(ids: DataFrame, column: str) -> set[int]:
             if ids.isEmpty():
                 return set()
             rows = tables.read("silver_user_events").select(column, PART)
-            return parts_of(rows.join(ids, rows[column] == ids[schemas.KEY], "left_semi"), F.col(PART))
+            return parts_of(rows.join(ids, rows[column] == ids[schemas.KEY], "left_semi"))
 
         replanned_days, renamed_days = days_of(replanned, "user_id"), days_of(renamed, "org_id")
         enriched = days | replanned_days | renamed_days
@@ -178,15 +156,14 @@ class LakeRefresh:
             tables.replace(name, rows, parts, version)
 
         subscriptions = tables.read("subscriptions")
-        buckets = parts_of(changes["subscriptions"], F.col(PART)) | parts_of(
-            subscriptions.join(renamed, subscriptions["org_id"] == renamed[schemas.KEY], "left_semi"),
-            F.col(PART))
+        buckets = parts_of(changes["subscriptions"]) | parts_of(
+            subscriptions.join(renamed, subscriptions["org_id"] == renamed[schemas.KEY], "left_semi"))
         tables.replace("silver_subscriptions", self._silver_subscriptions(buckets), buckets, version)
         if not changes["subscriptions"].isEmpty():
             # A start or an end moves the counts of many months, so the rows that differ decide.
             for name, rows in self._gold_of_subscriptions().items():
                 new, old = self._stored(rows, name), tables.read(name)
-                parts = parts_of(new.exceptAll(old).union(old.exceptAll(new)), F.col(PART))
+                parts = parts_of(new.exceptAll(old).union(old.exceptAll(new)))
                 tables.replace(name, new.where(F.col(PART).isin(list(parts))), parts, version)
         tables.commit(version)
 
