@@ -5,22 +5,27 @@ Each micro-batch is parsed once and written, per table, to its own `_batch_id=N`
 whatever an earlier attempt of the same batch left there; the checkpoint records the
 batch only after the write. So a crash before the commit replays the batch into the same
 folder, and a crash after it never repeats it. Copies of a message (same topic,
-partition and offset) are dropped within a batch and against earlier batches.
+partition and offset) are dropped within a batch and against earlier batches. For the
+latter, the landed offsets are kept as ranges, a few per topic partition, so no batch reads
+what earlier ones have landed.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore import schemas
 from lakeshore.operators import cdc
-from lakeshore.sources.lake import list_subfolders, read_table, write_table
+from lakeshore.sources.lake import read_table, write_table
+from lakeshore.streaming.state import VersionedTable
 
 POSITION = ["_kafka_topic", "_kafka_partition", "_kafka_offset"]
 LANDED_KEY_COLUMNS = ["table_name", "_op", *POSITION, "id"]
+# Offsets that are looked at together to find consecutive ones.
+OFFSET_BLOCK = 4096
 
 
 def typed_change_rows(classified: DataFrame, table: str) -> DataFrame:
@@ -38,39 +43,43 @@ def typed_change_rows(classified: DataFrame, table: str) -> DataFrame:
     )
 
 
+def offset_ranges(messages: DataFrame) -> DataFrame:
+    """Runs of consecutive offsets (topic, partition, low, high), each within one block of offsets."""
+    blocks = (messages.groupBy("topic", "partition", F.floor(F.col("offset") / OFFSET_BLOCK).alias("block"))
+              .agg(F.array_sort(F.collect_set("offset")).alias("found")))
+    # A run starts where the offset before is missing, and ends where the next one is.
+    starts = F.filter("found", lambda x, i: (i == 0) | (F.get("found", i - 1) != x - 1))
+    ends = F.filter("found", lambda x, i: F.coalesce(F.get("found", i + 1) != x + 1, F.lit(True)))
+    runs = blocks.select("topic", "partition", F.explode(F.arrays_zip(starts.alias("low"), ends.alias("high"))).alias("r"))
+    return runs.select("topic", "partition", F.col("r.low").alias("low"), F.col("r.high").alias("high"))
+
+
+def merge_ranges(ranges: DataFrame) -> DataFrame:
+    """Join ranges that touch or overlap; the rows per topic partition are ranges, not messages."""
+    order = Window.partitionBy("topic", "partition").orderBy("low", "high")
+    reach = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = ranges.withColumn("gap", F.coalesce(F.col("low") > reach + 1, F.lit(True)).cast("int"))
+    return (marked.withColumn("run", F.sum("gap").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("topic", "partition", "run").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+            .drop("run"))
+
+
 class Lander:
     """foreachBatch writer of landed change rows and rejects under one folder."""
 
     def __init__(self, out: str):
         self.out = out
-
-    def _folders(self) -> list[str]:
-        return [f"{self.out}/changes/{t}" for t in schemas.TABLE_NAMES] + [f"{self.out}/rejects"]
-
-    def landed_before(self, spark: SparkSession, batch_id: int, min_offset: int | None = None) -> DataFrame | None:
-        """Positions landed (or rejected) by batches before `batch_id`, at or above
-        `min_offset` when given: offsets only grow within a partition, and the literal
-        bound lets Parquet statistics skip the files of long-past batches."""
-        frames = []
-        for folder in self._folders():
-            done = [int(n.split("=", 1)[1]) for n in list_subfolders(spark, folder)
-                    if n.startswith("_batch_id=")]
-            if any(b < batch_id for b in done):
-                rows = read_table(spark, folder).where(F.col("_batch_id") < batch_id)
-                if min_offset is not None:
-                    rows = rows.where(F.col("_kafka_offset") >= min_offset)
-                frames.append(rows.select(*POSITION))
-        return reduce(DataFrame.unionByName, frames) if frames else None
+        self.ranges = VersionedTable(f"{out}/offsets")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = cdc.classified(batch)
-        # One number per batch: the smallest offset it holds bounds where its copies can be.
-        min_offset = batch.agg(F.min("offset")).first()[0]
-        seen = self.landed_before(spark, batch_id, min_offset)
-        if seen is not None:
-            earlier = seen.toDF("topic", "partition", "offset")
-            parsed = parsed.join(earlier, ["topic", "partition", "offset"], "left_anti")
+        before = self.ranges.latest(spark, at_most=batch_id)
+        landed = None if before is None else self.ranges.read(spark, before)
+        if landed is not None:
+            parsed = parsed.join(landed, [parsed["topic"] == landed["topic"],
+                                          parsed["partition"] == landed["partition"],
+                                          parsed["offset"].between(landed["low"], landed["high"])], "left_anti")
         parsed = parsed.persist()
         try:
             for table in schemas.TABLE_NAMES:
@@ -80,6 +89,8 @@ class Lander:
                 F.col("topic").alias("_kafka_topic"), F.col("partition").alias("_kafka_partition"),
                 F.col("offset").alias("_kafka_offset"), F.col("_reason").alias("reason"))
             write_table(rejected, f"{self.out}/rejects/_batch_id={batch_id}")
+            new = offset_ranges(parsed)
+            self.ranges.write(merge_ranges(new if landed is None else landed.unionByName(new)), batch_id + 1)
         finally:
             parsed.unpersist()
 
