@@ -11,11 +11,11 @@ from lakeshore.llm.workspace import Workspace
 def _smallest_lower(edges: DataFrame) -> DataFrame:
     """The smallest lower neighbour of each node that has one.
 
-    Dealt out again by that neighbour: Spark can split the join of a hot node only if both
-    sides come from a shuffle of their own, not straight from an aggregate.
+    Dealt out again: Spark can split the join of a hot node only if both sides come from a
+    shuffle of their own, not straight from an aggregate.
     """
     best = edges.groupBy("high").agg(F.min("low").alias("best"))
-    return best.withColumnRenamed("high", "node").repartition("best")
+    return best.withColumnRenamed("high", "node").repartition("node", "best")
 
 
 def _lift(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from lakeshore.llm.shingles import span_hashes, spans, windows
 from lakeshore.llm.workspace import Workspace, filter_by_id, read_documents
 
 WINDOW = 8
-# Benchmark items with fewer words say too little to be recognised.
+# Items with fewer words are found only where they stand as a whole sentence or line.
 LEAST_WORDS = 4
 LEAST_SHARE = 0.5
 # So many windows in a row, fifty words, are a copied passage in items of any length.
@@ -27,6 +27,11 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml l cl s sec min h hr hrs
          "metre metres kilometer kilometers kilometre kilometres mile miles inch inches foot "
          "feet gram grams kilogram kilograms liter liters litre litres degree degrees").split()
 
+# "One" is left out: it is a pronoun more often than a number.
+NUMBER_WORDS = ("two three four five six seven eight nine ten eleven twelve thirteen fourteen "
+                "fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty "
+                "seventy eighty ninety hundred thousand million billion").split()
+
 QUESTION_WORDS = "what which who whom whose when where why how".split()
 
 
@@ -40,6 +45,9 @@ _DIGIT = _marked("0123456789")
 _LETTER = _marked("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _LETTER[128:] = True
 _CAPITAL = _marked("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+# The small letter of every character up to the last alphabet with capitals.
+_LAST_CASED = 0x1E944
+_SMALL = np.array([ord(low) if len(low := chr(i).lower()) == 1 else i for i in range(_LAST_CASED)])
 _POINT = _marked(".,")
 _STOP = _marked(".!?:\n\"")
 LITERAL, NUMBER, NAME, UNIT = range(4)
@@ -54,12 +62,26 @@ def _hash_words(data: np.ndarray):
     point[1:-1] &= digit[:-2] & digit[2:]
     point[:1] = point[-1:] = False
     starts, ends = spans(_LETTER[data] | digit | point)
-    # Capital Latin-1 letters are two bytes, the second 0x20 below that of the small letter.
-    latin = np.zeros(len(data), bool)
-    latin[1:] = (data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)
     capital = _CAPITAL[data]
-    capital[:-1] |= latin[1:]
-    return starts, ends, span_hashes(data + latin * np.uint8(32), starts, ends), capital
+    data = data.copy()
+    # Characters beyond ASCII take two to four bytes; a small letter takes as many as its capital.
+    for size, first, last in ((2, 0xC2, 0xDF), (3, 0xE0, 0xEF), (4, 0xF0, 0xF0)):
+        at = np.flatnonzero((data >= first) & (data <= last))
+        at = at[at + size <= len(data)]
+        tail = [data[at + k].astype(np.int64) & 0x3F for k in range(1, size)]
+        code = data[at].astype(np.int64) & (0xFF >> (size + 1))
+        for part in tail:
+            code = code << 6 | part
+        small = _SMALL[np.minimum(code, _LAST_CASED - 1)]
+        least, most = (0x80, 0x7FF) if size == 2 else (0x800, 0xFFFF) if size == 3 else (0x10000, 0x10FFFF)
+        upper = (code < _LAST_CASED) & (small != code) & (small >= least) & (small <= most)
+        at, small = at[upper], small[upper]
+        capital[at] = True
+        for k in range(size - 1, 0, -1):
+            data[at + k] = 0x80 | small & 0x3F
+            small = small >> 6
+        data[at] = (0xFF00 >> size & 0xFF) | small
+    return starts, ends, span_hashes(data, starts, ends), capital
 
 
 def _known(words: list[str]) -> np.ndarray:
@@ -68,10 +90,12 @@ def _known(words: list[str]) -> np.ndarray:
 
 _UNIT_HASHES = _known(UNITS)
 _QUESTION_HASHES = _known(QUESTION_WORDS)
+_NUMBER_HASHES = _known(NUMBER_WORDS)
 
 
-def readings(text: str | None) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Value hashes of a text's words, and the words' kinds in each reading of the text.
+def readings(text: str | None) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Value hashes of a text's words, the words' kinds in each reading of the text, and whether
+    each word, and the end of the text, opens a sentence or line.
 
     Capitals also open sentences, so whether an opening word is a name stays unknown: the
     first reading takes it literally, the second takes every capitalised word as a name.
@@ -80,21 +104,23 @@ def readings(text: str | None) -> tuple[np.ndarray, list[np.ndarray]]:
     """
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     if not len(data):
-        return np.zeros(0, np.uint64), [np.zeros(0, np.int64)] * 3
+        return np.zeros(0, np.uint64), [np.zeros(0, np.int64)] * 3, np.ones(1, bool)
     starts, ends, values, capital = _hash_words(data)
     counted = lambda marks: np.concatenate(([0], np.cumsum(marks)))
     letters, capitals, stops = counted(_LETTER[data]), counted(capital), counted(_STOP[data])
-    kind = np.where(letters[ends] == letters[starts], NUMBER, LITERAL)
+    number = (letters[ends] == letters[starts]) | np.isin(values, _NUMBER_HASHES)
+    kind = np.where(number, NUMBER, LITERAL)
     previous = np.concatenate(([0], ends[:-1]))[: len(starts)]
     opens = stops[starts] > stops[previous]
     opens[:1] = True
     named = capital[starts] & (capitals[ends] - capitals[starts] == 1) & (ends - starts > 1)
     named[named] = ~np.isin(values[named], _QUESTION_HASHES)
+    named &= ~number
     kind[named & ~opens] = NAME
     after_number = np.concatenate(([False], kind[:-1] == NUMBER))[: len(kind)]
     kind[after_number & (starts - previous <= 1) & np.isin(values, _UNIT_HASHES)] = UNIT
     anywhere = np.where(named & (kind == LITERAL), NAME, kind)
-    return values, [kind, anywhere, np.full_like(kind, LITERAL)]
+    return values, [kind, anywhere, np.full_like(kind, LITERAL)], np.append(opens, True)
 
 
 def _fill(values: np.ndarray, kind: np.ndarray) -> np.ndarray:
@@ -107,16 +133,23 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     A number, a name (a capitalised word inside a sentence) and a unit after a number each
     become a placeholder in the template; their value hash keeps what stood there.
     """
-    values, kinds = readings(text)
+    values, kinds, _ = readings(text)
     return _fill(values, kinds[0]), values, kinds[0]
 
 
-def template_windows(values: np.ndarray, kind: np.ndarray, size: int):
-    """(key, position) of the windows of which at least half is literal."""
+def template_windows(values: np.ndarray, kind: np.ndarray, opens: np.ndarray, size: int):
+    """(key, position) of the windows of which at least half is literal.
+
+    Windows of fewer than LEAST_WORDS words must be literal and a sentence or line of their own.
+    """
     if len(values) < size:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     literal = np.concatenate(([0], np.cumsum(kind == LITERAL)))
-    enough = np.flatnonzero(2 * (literal[size:] - literal[:-size]) >= size)
+    found = literal[size:] - literal[:-size]
+    if size < LEAST_WORDS:
+        enough = np.flatnonzero((found == size) & opens[:-size] & opens[size:])
+    else:
+        enough = np.flatnonzero(2 * found >= size)
     return windows(_fill(values, kind), size)[enough].view(np.int64), enough
 
 
@@ -129,12 +162,12 @@ def _item_windows(items: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for item, text in zip(batch["item_id"], batch["text"]):
-                values, kinds = readings(text)
-                if len(values) < LEAST_WORDS:
+                values, kinds, opens = readings(text)
+                if not len(values):
                     continue
                 size = min(WINDOW, len(values))
                 for reading, kind in enumerate(kinds):
-                    keys, places = template_windows(values, kind, size)
+                    keys, places = template_windows(values, kind, opens, size)
                     rows += [(item, size, reading, key, at, _slots(kind, values, at, size),
                               len(keys)) for key, at in zip(keys, places)]
             yield pd.DataFrame(rows, columns=["item_id", "size", "reading", "key", "item_at",
@@ -167,18 +200,18 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that contain benchmark items, as they are or with other names and numbers.
 
     Returns doc_id, item_id, share (of the item's windows found) and changed (whether a name,
-    number or unit differs). The share is at least half, or fifty words in a row are found. Both texts become templates of words
-    and placeholders, once with the words that open sentences taken literally and once with every
-    capitalised word as a name; equal windows of eight words are joined. Windows of which less
-    than half is literal are too common as templates and only found with their own values, in a
-    third reading without placeholders. The reading that finds the largest share counts. Windows at one distance between document and item form a
-    copy. Where one value of the item became several new values, the windows with these don't
+    number or unit differs). The share is at least half, or fifty words in a row are found. Both
+    texts become templates of words and placeholders, once with the words that open sentences
+    taken literally and once with every capitalised word as a name; equal windows of eight words
+    are joined. Windows of which less than half is literal are too common as templates and only
+    found with their own values, in a third reading without placeholders. The reading that finds
+    the largest share counts. Windows at one distance between document and item form a copy. Where one value of the item became several new values, the windows with these don't
     count; values that stayed, and different values that became equal, are no conflict.
 
     Document windows pass a bit table of fixed size before the join, so those of clean texts
     are never shuffled. `docs` needs doc_id and text, `benchmark` item_id and text; other
-    columns are ignored. Null and empty texts match nothing, nor do items of fewer than four
-    words. Rows with a null doc_id or item_id are left out; rows that share a doc_id count as
+    columns are ignored. Null and empty texts match nothing. Items of fewer than four words are
+    found as they are, where they make up a sentence or line. Rows with a null doc_id or item_id are left out; rows that share a doc_id count as
     one document.
     """
     work = Workspace(docs.sparkSession, "decontamination")
@@ -190,9 +223,9 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                values, kinds = readings(text)
+                values, kinds, opens = readings(text)
                 for size, (reading, kind) in product(sizes, enumerate(kinds)):
-                    keys, places = template_windows(values, kind, size)
+                    keys, places = template_windows(values, kind, opens, size)
                     bit = keys & (FILTER_BITS - 1)
                     known = np.flatnonzero(table[bit >> 3] >> (7 - (bit & 7)) & 1)
                     rows += [(doc_id, size, reading, keys[i], places[i],

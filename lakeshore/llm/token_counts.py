@@ -30,7 +30,7 @@ def signed_changes(removed: DataFrame | None, added: DataFrame | None) -> DataFr
 
 
 class TokenRollup:
-    """Additive totals in a folder, one committed part per batch of changes."""
+    """Additive totals in a folder, one part per batch of changes."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
@@ -38,26 +38,47 @@ class TokenRollup:
         self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
         self._files.mkdirs(self._path(self.folder))
 
+    def _recorded(self, batch_id: str) -> str | None:
+        """The folder that the record of a batch names, if the batch is committed."""
+        record = self._path(f"{self.folder}/records/{batch_id}")
+        if not self._files.exists(record):
+            return None
+        return self.spark.read.text(record.toString()).first()[0]
+
     def commit(self, batch_id: str, changes: DataFrame) -> bool:
         """Add one batch of signed changes; a batch that is already committed has no effect.
 
-        The batch is summed per key before anything is stored, then appears as a whole by one
-        rename, so a failed attempt leaves the totals as they were and can be repeated.
+        The batch is summed per key into a folder of its own. It counts once a record names
+        that folder, and there is one record per batch. So of attempts that overlap one counts,
+        and a failed attempt leaves the totals as they were and can be repeated. Returns
+        whether this attempt is the one that counts.
         """
-        target = self._path(f"{self.folder}/batch={batch_id}")
-        if self._files.exists(target):
+        if self._recorded(batch_id) is not None:
             return False
-        staged = f"{self.folder}/_staged/{uuid.uuid4().hex}"
+        name = uuid.uuid4().hex
         (changes.groupBy(*KEYS).agg(F.sum("documents").alias("documents"),
                                     F.sum("tokens").alias("tokens"))
-         .filter("documents != 0 OR tokens != 0").write.parquet(staged))
-        return self._files.rename(self._path(staged), target)
+         .filter("documents != 0 OR tokens != 0").write.parquet(f"{self.folder}/parts/{name}"))
+        staged = self._path(f"{self.folder}/staged/{name}")
+        stream = self._files.create(staged)
+        stream.write(name.encode())
+        stream.close()
+        self._files.mkdirs(self._path(f"{self.folder}/records"))
+        self._files.rename(staged, self._path(f"{self.folder}/records/{batch_id}"))
+        counted = self._recorded(batch_id)
+        if counted is None:
+            raise RuntimeError(f"the record of batch {batch_id} could not be written")
+        return counted == name
 
     def totals(self) -> DataFrame:
         """Current documents and tokens per key; keys without documents are left out."""
-        schema = ("source string, lang string, tokenizer string, documents long, tokens long, "
-                  "batch string")
-        stored = self.spark.read.schema(schema).parquet(self.folder)
+        schema = "source string, lang string, tokenizer string, documents long, tokens long"
+        records = self._path(f"{self.folder}/records")
+        # One short line per batch.
+        names = ([r[0] for r in self.spark.read.text(records.toString()).collect()]
+                 if self._files.exists(records) else [])
+        stored = (self.spark.read.schema(schema).parquet(*[f"{self.folder}/parts/{n}" for n in names])
+                  if names else self.spark.createDataFrame([], schema))
         return (stored.groupBy(*KEYS).agg(F.sum("documents").alias("documents"),
                                           F.sum("tokens").alias("tokens"))
                 .filter("documents != 0 OR tokens != 0"))

@@ -1,3 +1,6 @@
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from lakeshore.llm.decontamination import (LITERAL, NAME, NUMBER, UNIT, drop_contaminated,
                                            find_contaminated, template)
 from tests.llm.helpers import documents, sample
@@ -17,7 +20,8 @@ def items(spark, texts):
 def test_template_kinds():
     words, _, kind = template("Today Anna walked 3.5 km. Then é rested")
     assert kind.tolist() == [LITERAL, NAME, LITERAL, NUMBER, UNIT, LITERAL, LITERAL, LITERAL]
-    assert (template("ÉCOLE été")[0] == template("école Été")[0]).all()
+    # A capital inside a sentence makes a name, so only the values are equal.
+    assert (template("ÉCOLE été")[1] == template("école Été")[1]).all()
     assert len(words) == 8
 
 
@@ -91,3 +95,26 @@ def test_long_passages_of_long_items(spark):
     words = [f"w{chr(97 + n // 26)}{chr(97 + n % 26)}" for n in range(400)]
     texts = [" ".join(words[100:280]), " ".join(words[100:149]), " ".join(words[100:150])]
     assert found_ids(spark, texts, [" ".join(words)]) == {(0, 0), (2, 0)}
+
+
+def test_short_items_as_whole_sentences(spark):
+    texts = ["First. Define photosynthesis briefly. Then rest.", "Define Photosynthesis briefly",
+             "They define photosynthesis briefly and well.", "1. What now?\n2. Why\n", "Why not"]
+    questions = ["Define photosynthesis briefly.", "Why?", "?"]
+    assert found_ids(spark, texts, questions) == {(0, 0), (1, 0), (3, 1)}
+
+
+def test_names_of_every_alphabet_and_numbers_as_words(spark):
+    story = "Tom has 5 apples. Mary gives him 3 more. Mary then eats 2. How many apples does Tom have?"
+    names = [("Łukasz", "Žofia"), ("Šárka", "Đuro"), ("Иван", "Ольга"), ("Ẩn", "Ếch"), ("Ωμέγα", "Άννα")]
+    texts = [story.replace("Tom", a).replace("Mary", b) for a, b in names]
+    texts.append(story.replace("5", "seven").replace("3", "eleven").replace("2", "four"))
+    assert found_ids(spark, texts, [story]) == {(i, 0) for i in range(len(texts))}
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(alphabet="aÀàŁłЖжẤấΩωßİıA 𞤀𞤢李", max_size=20))
+def test_words_ignore_case_like_python(text):
+    folded = "".join(low if len(low := c.lower()) == 1 and len(low.encode()) == len(c.encode()) else c
+                     for c in text)
+    assert template(text)[1].tolist() == template(folded)[1].tolist()

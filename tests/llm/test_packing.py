@@ -45,13 +45,24 @@ def test_fullest_combination_matches_trying_all():
         assert all(k <= counts[n] for n, k in chosen.items())
 
 
+def least_sequences(histogram, room):
+    """A lower bound: long pieces need sequences of their own, and the rest must fit beside them."""
+    bound = 0
+    for small in range(1, room // 2 + 1):
+        alone = sum(c for n, c in histogram.items() if n > room - small)
+        half = [(n, c) for n, c in histogram.items() if room / 2 < n <= room - small]
+        space = sum((room - n) * c for n, c in half)
+        rest = sum(n * c for n, c in histogram.items() if small <= n <= room / 2)
+        bound = max(bound, alone + sum(c for _, c in half) + max(0, -((space - rest) // room)))
+    return bound
+
+
 def test_plan_uses_every_piece_and_few_sequences():
     rng = random.Random(2)
     histogram = {n: rng.randrange(1, 2000) for n in range(1, 1025)}
     plan = packing_plan(histogram, 1024)
     sequences = (plan["first_sequence"] + plan["repeats"]).max()
-    tokens = sum(n * c for n, c in histogram.items())
-    assert sequences <= tokens / 1024 * 1.001 + 1
+    assert sequences <= least_sequences(histogram, 1024) * 1.001
     assert len(plan) < 20_000
 
 
