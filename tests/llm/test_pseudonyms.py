@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from lakeshore.llm.pseudonyms import pseudonymize, pseudonymized_documents
+from lakeshore.llm.pseudonyms import pseudonym_key, pseudonymize, pseudonymized_documents
 from tests.conftest import sf_dir
 from tests.llm.helpers import documents, sample
 
@@ -91,3 +91,47 @@ def test_cards_next_to_other_numbers(spark):
     day, phone = replaced(spark, ["1987-02-28", "614-555-8001"])
     assert replaced(spark, [f"{card} 1987-02-28", f"614-555-8001 {card}", f"{card} 614-555-8001"]) == [
         f"{new} {day}", f"{phone} {new}", f"{new} {phone}"]
+
+
+def test_emails_in_other_scripts(spark):
+    emails = ["иван@example.com", "李@example.cn", "Ωμέγα.ñandú@example.com", "ሰላም@example.com"]
+    out = replaced(spark, emails + [f"({emails[0]})"])
+    for old, new in zip(emails, out):
+        assert new != old and new.split("@")[1] == old.split("@")[1]
+    assert re.fullmatch("[а-я]{4}@.*", out[0]) and out[4] == f"({out[0]})"
+
+
+def test_slash_dates_stay_apart(spark):
+    days = [dt.date(year, 1, 1) + dt.timedelta(n) for year in (2000, 2001) for n in range(365)]
+    values = sorted({d.strftime(f) for d in days for f in ("%d/%m/%Y", "%m/%d/%Y")})
+    out = replaced(spark, values)
+    assert len(set(out)) == len(values)
+    for old, new in zip(values, out):
+        late = [int(value[3:5]) > 12 for value in (old, new)]
+        assert late[0] == late[1]
+        dt.datetime.strptime(new, "%m/%d/%Y" if late[1] else "%d/%m/%Y")
+
+
+def account_is_valid(value):
+    text = value.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
+
+
+def test_accounts_addresses_telephones_and_long_secrets(spark):
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO9386011117947"]
+    others = ["2001:db8:85a3:0:0:8a2e:370:7334", "fe80::1ff:fe23:4567:890a", "030 12345678", "(030) 1234-5678",
+              "07911 123456", "01 23 45 67 89", "0123456789abcdef" * 10]
+    stay = ["at 12:30:45", "std::vector", "a::b", "DE88 3704 0044 0532 0130 00", "from 05 2000 on", "3:2"]
+    out = replaced(spark, accounts + others + stay)
+    for old, new in zip(accounts + others, out):
+        assert new != old and re.sub("[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", new))) == \
+            re.sub("[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", old)))
+    for old, new in zip(accounts, out):
+        assert account_is_valid(old) and account_is_valid(new) and new[:2] == old[:2]
+    assert out[len(accounts + others):] == stay
+    card = replaced(spark, ["4111 1111 1111 1111"])[0]
+    assert replaced(spark, ["ID12 4111 1111 1111 1111"]) == [f"ID12 {card}"]
+
+
+def test_runs_without_a_key_share_none(spark):
+    assert pseudonym_key(spark) != pseudonym_key(spark)
