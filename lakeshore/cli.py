@@ -17,11 +17,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.plans import analytics, cdc, incremental, models, pipelines, quality
+from lakeshore.plans import analytics, cdc, erasure, incremental, models, pipelines, quality
 from lakeshore.sources.lake import write_table
-from lakeshore.streaming import jobs as streaming
+from lakeshore.streaming import jobs as streaming, refresh
 
-JOB_MODULES = (models, cdc, quality, analytics, pipelines, incremental, streaming)
+JOB_MODULES = (models, cdc, quality, analytics, pipelines, incremental, erasure, streaming, refresh)
 
 
 def available_jobs() -> dict[str, Callable]:
