@@ -12,6 +12,8 @@ that a redelivered older change can never revive a deleted key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,16 +156,20 @@ def image_columns(image: Column, table: str, extra_text: tuple[str, ...] = ()) -
     return [value.alias(name) for name, value in image_values(image, table, extra_text).items()]
 
 
-def change_rows(messages: DataFrame, table: str, extra_text: tuple[str, ...] = ()) -> DataFrame:
+def change_rows(messages: DataFrame, table: str, extra_text: tuple[str, ...] = (),
+                undeclared: Callable[[Column, str], Column] | None = None) -> DataFrame:
     """Distinct accepted messages of one table as typed change rows with order columns.
 
     A delete carries only its key: without a full replica identity the other members of
-    a `before` image are not reliable, so they are NULL.
+    a `before` image are not reliable, so they are NULL. `undeclared` reads one more column
+    from the whole image and the table's name.
     """
     a = accepted(messages, (table,))
     is_delete = F.col("_op") == "d"
     values = [F.when(~is_delete, v).alias(name) if name != schemas.KEY else v.alias(name)
               for name, v in image_values(F.col("_image"), table, extra_text).items()]
+    if undeclared is not None:
+        values.append(undeclared(F.col("_image"), table))
     return a.select(
         *values,
         F.col("_op"),

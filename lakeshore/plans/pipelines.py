@@ -18,7 +18,7 @@ from lakeshore.operators import cdc, gold, quality, silver
 from lakeshore.plans.cdc import store_current
 from lakeshore.plans.quality import store_gate
 from lakeshore.session import job_folder, prepare
-from lakeshore.sources.lake import read_table, total_bytes, write_table
+from lakeshore.sources.lake import materialize, read_table, total_bytes, write_table
 from lakeshore.sources.tables import Sources, source_path
 
 GOLD_MODELS = ("gold_dau", "gold_weekly_active_users", "gold_mrr_by_plan", "gold_monthly_churn")
@@ -151,24 +151,32 @@ def gated_build_all(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_A
     return union_all(metrics)
 
 
-def cdc_build_all(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Rebuild current tables from snapshot plus change log, then silver and gold from them.
+def stage_messages(src: Sources, folder: str) -> DataFrame:
+    """Store the distinct messages on the four tables' topics once and return them."""
+    return materialize(cdc.table_topic_messages(src.messages), f"{folder}/staged_messages")
+
+
+def store_current_tables(spark: SparkSession, src: Sources, folder: str) -> dict[str, DataFrame]:
+    """Write the four current tables, with their states, and return the stored rows.
 
-    The distinct messages of the four tables are staged once, and each table parses its own.
-    State keeps delete markers.
+    The distinct messages are staged once, and each table parses its own. State keeps
+    delete markers.
     """
-    prepare(spark)
-    src = Sources(spark, source_dir)
-    folder = job_folder(spark, source_dir, "cdc_build_all")
-    staged = f"{folder}/staged_messages"
-    write_table(cdc.table_topic_messages(src.messages), staged)
-    messages = read_table(spark, staged)
-    counts = []
+    messages = stage_messages(src, folder)
     current = {}
     for table in schemas.TABLE_NAMES:
         state, rows = cdc.current_table(src.table(table), messages, table)
         current[table] = store_current(spark, folder, table, state, rows)
-        counts.append(_count_row(spark, f"{folder}/current/{table}", "current", table))
+    return current
+
+
+def cdc_build_all(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild current tables from snapshot plus change log, then silver and gold from them."""
+    prepare(spark)
+    folder = job_folder(spark, source_dir, "cdc_build_all")
+    current = store_current_tables(spark, Sources(spark, source_dir), folder)
+    counts = [_count_row(spark, f"{folder}/current/{table}", "current", table)
+              for table in schemas.TABLE_NAMES]
     counts += build_models(spark, folder, current["users"], current["orgs"], current["events"],
                            current["subscriptions"], as_of)
     return union_all(counts)
