@@ -286,3 +286,29 @@ def activation_funnel_weekly(events: DataFrame, users: DataFrame, days: int = 7)
     return cohort.groupBy("cohort_week").agg(
         F.count(F.lit(1)).alias("cohort_size"),
         *[F.coalesce(F.sum(alias), F.lit(0)).cast("bigint").alias(alias) for alias, _ in ACTIVATION_STEPS])
+
+
+def growth_accounting(silver: DataFrame) -> DataFrame:
+    """Per week with activity: active users, split into new, retained and returned ones, and
+    the users lost since the week before.
+
+    Events shrink to one row per user and week before the shuffle. A user's neighbouring
+    active weeks then tell everything, so no week is joined with the one before it.
+    """
+    weeks = (silver.where(F.col("event_week").isNotNull())
+             .select("user_id", F.col("event_week").alias("week")).distinct())
+    by_user = Window.partitionBy("user_id").orderBy("week")
+    before, following = F.lag("week").over(by_user), F.lead("week").over(by_user)
+    seen = weeks.select("week", before.alias("before"), following.alias("following"))
+    kind = (F.when(F.col("before").isNull(), "new")
+            .when(F.col("before") == F.date_sub("week", 7), "retained").otherwise("returned"))
+    next_week = F.date_add("week", 7)
+    lost = F.col("following").isNull() | (F.col("following") > next_week)
+    marks = seen.select(F.explode(F.array(
+        F.struct("week", kind.alias("kind")),
+        F.when(lost, F.struct(next_week.alias("week"), F.lit("lost").alias("kind"))))).alias("m"))
+    counted = marks.where(F.col("m").isNotNull()).groupBy("m.week").agg(
+        F.count_if(F.col("m.kind") != "lost").alias("active_users"),
+        *[F.count_if(F.col("m.kind") == k).alias(f"{k}_users")
+          for k in ("new", "retained", "returned", "lost")])
+    return counted.where(F.col("active_users") > 0)

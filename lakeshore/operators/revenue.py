@@ -178,3 +178,48 @@ def net_revenue_retention(subscriptions: DataFrame, as_of: str, months_back: int
         F.sum("base_mrr").cast("double").alias("starting_mrr_usd"),
         F.coalesce(F.sum("now_mrr"), F.lit(0)).cast("double").alias("current_mrr_usd"))
     return out.withColumn("nrr", round_half_away(F.col("current_mrr_usd") / F.col("starting_mrr_usd"), 4))
+
+
+def recognized_revenue(subscriptions: DataFrame, as_of: str) -> DataFrame:
+    """Revenue earned per month and plan: each price spread over the time it was in force.
+
+    A month in force throughout earns the whole price, others their share of the month's
+    length. Months are listed and summed in the task that reads the subscription, so one row
+    per plan and month is shuffled.
+    """
+    now = as_of_ts(as_of)
+    s = (subscriptions.select("plan", "mrr_usd", "started_at",
+                              F.least(F.coalesce("ended_at", now), now).alias("until"))
+         .where(F.col("until") > F.col("started_at")))
+    months = s.select("*", F.explode(F.sequence(month_of("started_at"), month_of("until"),
+                                                F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    first = F.col("month").cast("timestamp_ntz")
+    after = F.add_months("month", 1).cast("timestamp_ntz")
+    in_force = F.timestamp_diff("MICROSECOND", F.greatest("started_at", first), F.least("until", after))
+    share = in_force / F.timestamp_diff("MICROSECOND", first, after)
+    earned = months.select("month", "plan", (F.col("mrr_usd").cast("double") * share).alias("earned"),
+                           in_force.alias("in_force")).where(F.col("in_force") > 0)
+    return earned.groupBy("month", "plan").agg(F.count(F.lit(1)).alias("subscriptions"),
+                                               F.sum("earned").alias("revenue_usd"))
+
+
+def subscription_survival(subscriptions: DataFrame, as_of: str) -> DataFrame:
+    """Kaplan-Meier survival per plan and age in whole days, at ages where a subscription ended.
+
+    Subscriptions that are still open count as at risk up to their present age. They are
+    counted per plan and age first, so the running sums see one row per day of age.
+    """
+    now = as_of_ts(as_of)
+    ended = F.coalesce(F.col("ended_at") <= now, F.lit(False))
+    s = subscriptions.where((F.col("started_at") <= now) & (
+        F.col("ended_at").isNull() | (F.col("ended_at") >= F.col("started_at"))))
+    ages = s.select("plan", ended.alias("has_ended"), F.timestamp_diff(
+        "DAY", "started_at", F.when(ended, F.col("ended_at")).otherwise(now)).alias("age_days"))
+    counts = ages.groupBy("plan", "age_days").agg(F.count(F.lit(1)).alias("n"),
+                                                  F.count_if("has_ended").alias("ended"))
+    by_age = Window.partitionBy("plan").orderBy("age_days")
+    at_risk = F.sum("n").over(by_age.rowsBetween(0, Window.unboundedFollowing))
+    rows = counts.withColumn("at_risk", at_risk).where(F.col("ended") > 0)
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(
+        by_age.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.select("plan", "age_days", "at_risk", "ended", survival.alias("survival"))

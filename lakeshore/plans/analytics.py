@@ -99,6 +99,11 @@ def activation_funnel_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.activation_funnel_weekly(_events(spark, source_dir), Sources(spark, source_dir).users)
 
 
+def growth_accounting_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why active users changed each week: how many are new, stayed, came back or were lost."""
+    return activity.growth_accounting(_events(spark, source_dir))
+
+
 def approx_dau(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact events and HyperLogLog distinct users per day (within 5%)."""
     return activity.approx_dau(_events(spark, source_dir))
@@ -133,6 +138,19 @@ def mrr_monthly_series(spark: SparkSession, source_dir: str, as_of: str = DEFAUL
     return revenue.mrr_monthly_series(Sources(spark, source_dir).subscriptions, as_of)
 
 
+def recognized_revenue_monthly(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Revenue earned per month and plan, with each price spread over the time in force."""
+    prepare(spark)
+    return revenue.recognized_revenue(Sources(spark, source_dir).subscriptions, as_of)
+
+
+def subscription_survival_by_plan(spark: SparkSession, source_dir: str,
+                                  as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Share of each plan's subscriptions that survive each age, open ones taken into account."""
+    prepare(spark)
+    return revenue.subscription_survival(Sources(spark, source_dir).subscriptions, as_of)
+
+
 def net_revenue_retention_quarterly(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
                                     months_back: int = 3) -> DataFrame:
     """Per month: MRR now of the orgs that paid three months earlier, over their MRR then
@@ -353,6 +371,49 @@ WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.org_id = p.org_id
                     AND s.occurred_at BETWEEN TIMESTAMP '2026-05-18 12:00:00' AND TIMESTAMP '2026-06-17 12:00:00')
 """
 
+GROWTH_ACCOUNTING_WEEKLY_SQL = _SILVER + """,
+a AS (SELECT DISTINCT user_id, event_week AS week FROM s WHERE event_week IS NOT NULL),
+f AS (SELECT user_id, min(week) AS first_week FROM a GROUP BY user_id),
+lost AS (
+  SELECT CAST(a.week + INTERVAL 7 DAY AS DATE) AS week, count(*) AS n
+  FROM a LEFT JOIN a AS b ON b.user_id = a.user_id AND b.week = a.week + INTERVAL 7 DAY
+  WHERE b.user_id IS NULL GROUP BY 1)
+SELECT a.week, count(*) AS active_users,
+       count(*) FILTER (WHERE f.first_week = a.week) AS new_users,
+       count(*) FILTER (WHERE p.user_id IS NOT NULL) AS retained_users,
+       count(*) FILTER (WHERE f.first_week < a.week AND p.user_id IS NULL) AS returned_users,
+       coalesce(any_value(lost.n), 0) AS lost_users
+FROM a JOIN f USING (user_id)
+LEFT JOIN a AS p ON p.user_id = a.user_id AND p.week = a.week - INTERVAL 7 DAY
+LEFT JOIN lost ON lost.week = a.week
+GROUP BY a.week"""
+
+RECOGNIZED_REVENUE_MONTHLY_SQL = """
+WITH t AS (
+  SELECT plan, CAST(mrr_usd AS DOUBLE) AS mrr, started_at,
+         least(coalesce(ended_at, TIMESTAMP '2026-06-17 12:00:00'), TIMESTAMP '2026-06-17 12:00:00') AS until
+  FROM app_subscriptions),
+m AS (
+  SELECT *, unnest(generate_series(date_trunc('month', started_at), until, INTERVAL 1 MONTH)) AS first
+  FROM t WHERE until > started_at)
+SELECT CAST(first AS DATE) AS month, plan, count(*) AS subscriptions,
+       sum(mrr * (epoch_us(least(until, first + INTERVAL 1 MONTH)) - epoch_us(greatest(started_at, first)))
+           / (epoch_us(first + INTERVAL 1 MONTH) - epoch_us(first))) AS revenue_usd
+FROM m WHERE until > first GROUP BY 1, 2"""
+
+SUBSCRIPTION_SURVIVAL_BY_PLAN_SQL = """
+WITH t AS (
+  SELECT plan, coalesce(ended_at <= TIMESTAMP '2026-06-17 12:00:00', false) AS over,
+         (epoch_us(CASE WHEN ended_at <= TIMESTAMP '2026-06-17 12:00:00' THEN ended_at
+                        ELSE TIMESTAMP '2026-06-17 12:00:00' END) - epoch_us(started_at)) // 86400000000 AS age
+  FROM app_subscriptions
+  WHERE started_at <= TIMESTAMP '2026-06-17 12:00:00' AND (ended_at IS NULL OR ended_at >= started_at)),
+e AS (SELECT plan, age, count(*) AS ended FROM t WHERE over GROUP BY plan, age),
+r AS (SELECT e.plan, e.age, e.ended, count(*) AS at_risk
+      FROM e JOIN t ON t.plan = e.plan AND t.age >= e.age GROUP BY e.plan, e.age, e.ended)
+SELECT a.plan, a.age AS age_days, a.at_risk, a.ended, product(1 - b.ended / b.at_risk) AS survival
+FROM r AS a JOIN r AS b ON b.plan = a.plan AND b.age <= a.age GROUP BY a.plan, a.age, a.at_risk, a.ended"""
+
 SUBSCRIPTION_OVERLAPS_SQL = """
 SELECT a.org_id, a.id AS first_id, b.id AS second_id, greatest(a.started_at, b.started_at) AS overlap_start
 FROM app_subscriptions a JOIN app_subscriptions b ON a.org_id = b.org_id AND a.id < b.id

@@ -23,6 +23,9 @@ CASES = [
     (A.mrr_by_org, A.MRR_BY_ORG_SQL),
     (A.feature_adoption_weekly, A.FEATURE_ADOPTION_WEEKLY_SQL),
     (A.activation_funnel_weekly, A.ACTIVATION_FUNNEL_WEEKLY_SQL),
+    (A.growth_accounting_weekly, A.GROWTH_ACCOUNTING_WEEKLY_SQL),
+    (A.recognized_revenue_monthly, A.RECOGNIZED_REVENUE_MONTHLY_SQL),
+    (A.subscription_survival_by_plan, A.SUBSCRIPTION_SURVIVAL_BY_PLAN_SQL),
     (A.mrr_monthly_series, A.MRR_MONTHLY_SERIES_SQL),
     (A.mrr_movements_monthly, A.MRR_MOVEMENTS_MONTHLY_SQL),
     (A.net_revenue_retention_quarterly, A.NET_REVENUE_RETENTION_QUARTERLY_SQL),
