@@ -107,14 +107,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, fold: tuple[int, int] = F
     """doc_id, held_out and a toxicity score from 0 to 1 for every document.
 
     Learns from at most `training_rows` rows of `labels` (doc_id, toxic) outside the held-out
-    fold: first a lexicon, then trees over the features, then on a third of the rows that the
-    trees don't see the isotonic curve that turns tree scores into probabilities. Only the
+    fold: first a lexicon, then trees over the features, then on a third of the rows that
+    neither has seen the isotonic curve that turns tree scores into probabilities. Only the
     text makes a score. Null texts score as empty ones. Rows with a null doc_id are scored but
     never learned from. Without both labels among the rows every score is 0.
     """
     work = Workspace(docs.sparkSession, "toxicity")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sample = labelled_sample(texts, labels, "toxic", fold, training_rows)
+    for_curve = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(3)) == 0
+    sample = labelled_sample(texts, labels, "toxic", fold, training_rows).filter(~for_curve)
 
     def learn(batches):
         rows = ((text, target) for batch in batches
@@ -138,7 +139,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, fold: tuple[int, int] = F
     marked = held_out(*fold).alias("held_out")
     training = labelled_sample(features, labels, "toxic", fold, training_rows).select(
         array_to_vector("values").alias("features"), "target",
-        (F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(3)) == 0).alias("curve"))
+        for_curve.alias("curve"))
     training = work.store(training, "training").coalesce(4)
     groups = {(r["curve"], r["target"]) for r in training.select("curve", "target").distinct()
               .collect()}

@@ -3,6 +3,7 @@ import zlib
 import numpy as np
 import pytest
 
+from lakeshore.llm.labels import labelled_sample
 from lakeshore.llm.quality import QuadraticDiscriminant, document_quality, score_quality, text_statistics
 from lakeshore.llm.toxicity import (ToxicityFeatures, document_toxicity, drop_toxic, learn_lexicon,
                                     score_toxicity)
@@ -65,6 +66,14 @@ def test_features_of_odd_texts():
     assert features("you vorkel")[5] > 0 and features("a 1d1ot here")[10] > 0
 
 
+def test_sample_holds_one_row_per_document(spark):
+    docs = documents(spark, [(i % 3, f"text {i}") for i in range(60)] + [(9, "other")])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id long, toxic int")
+    picked = labelled_sample(docs, labels, "toxic", (5, 7), 10).collect()
+    assert sorted((r.doc_id, r.text, r.target) for r in picked) == [
+        (0, "text 0", 0.0), (1, "text 1", 1.0), (2, "text 11", 0.0), (9, "other", 1.0)]
+
+
 def test_odd_tables(spark):
     texts = [None, "", "fine words here", (2, "fine words here"), (None, "idiot")]
     docs = documents(spark, texts)
