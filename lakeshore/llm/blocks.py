@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Copies of one row that are made together.
+COPIES = 100_000
+
 
 def meet_in_blocks(members: DataFrame, group: list[str], member: str, size: int) -> DataFrame:
     """Deal each group's members into blocks of about `size` and list where blocks meet.
@@ -20,3 +23,14 @@ def meet_in_blocks(members: DataFrame, group: list[str], member: str, size: int)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
             .drop("blocks", "other"))
+
+
+def with_copies(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column `copies` says, numbered in `copy` from 0.
+
+    Copies are made in two steps, so that no array holds one entry per copy.
+    """
+    start = F.explode(F.sequence(F.lit(0).cast("long"), F.col(copies) - 1, F.lit(COPIES).cast("long")))
+    end = F.least(F.col("_start") + COPIES, F.col(copies)) - 1
+    return (rows.withColumn("_start", start)
+            .withColumn("copy", F.explode(F.sequence("_start", end))).drop("_start"))

@@ -7,12 +7,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshore.llm.blocks import with_copies
 from lakeshore.llm.shingles import mix
 from lakeshore.llm.workspace import read_documents
 
 ROUNDS = 6
 # Rows numbered together in one sorted bucket.
-BUCKET_ROWS = 100_000
+BUCKET_ROWS = 10_000
 
 
 class RowPermutation:
@@ -71,13 +72,12 @@ def _numbered(rows: DataFrame) -> DataFrame:
               .withColumn("bucket", bucket))
     # Counted before the grouping, so that only bucket numbers are shuffled for it.
     sizes = whole.select(bucket).groupBy("bucket").agg(F.count("*").alias("n"))
-    # One row per hundred thousand rows of input.
+    # One row per ten thousand rows of input.
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
     within = Window.partitionBy("bucket").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     first = groups.withColumn("first", F.coalesce(F.sum("copies").over(within), F.lit(0)))
-    return (first.join(starts, "bucket")
-            .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    return (with_copies(first.join(starts, "bucket"), "copies")
             .select("row", (F.col("start") + F.col("first") + F.col("copy")).alias("row_number")))
 
 

@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from lakeshore.llm import sharding
+from lakeshore.llm import blocks, sharding
 from lakeshore.llm.sharding import RowPermutation, document_shards, shard_rows
 from tests.conftest import sf_dir
 from tests.llm.helpers import sample
@@ -43,6 +43,14 @@ def test_shards_of_odd_rows_do_not_depend_on_partitions(spark, monkeypatch):
     assert shard_rows(table.limit(0), 6).count() == 0
 
 
+def test_copies_are_numbered_in_steps(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "COPIES", 4)
+    counts = {"a": 1, "b": 4, "c": 9}
+    rows = blocks.with_copies(spark.createDataFrame(list(counts.items()), "x string, n long"), "n")
+    assert sorted((r.x, r.copy) for r in rows.collect()) == [(x, i) for x, n in counts.items()
+                                                             for i in range(n)]
+
+
 def test_shards_of_documents(spark):
     rows = document_shards(spark, sf_dir("sf0.01")).collect()
     check_slots(rows, 8)
