@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.llm.blocks import with_copies
+
 # Rank of a page's own rule, above those of host names, which are their numbers of labels.
 PAGE_RANK = (1 << 31) - 1
+# Tasks that share the lookups of one rule; each has its own copy of the rule's history.
+SLICES = 16
 
 
 def normal_host(url: Column) -> Column:
@@ -48,8 +52,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     none applies). The most specific rule wins: the page itself, then the longest host
     suffix; between lists `allow` wins, then the list's name.
 
-    A rule's whole history is one row, so a join gives each lookup one row, and a host with a
-    third of all captures meets a single small one. Captures without a readable URL or a fetch
+    A rule's whole history is one row, so a join gives each lookup one row. Lookups of one rule,
+    such as a domain with a third of all captures, are dealt over several tasks. Captures without a readable URL or a fetch
     time pass, as no rule applies. Repeated captures each keep a row.
     """
     # Longer suffixes than the longest listed host can't meet a rule.
@@ -57,6 +61,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     longest = listed.agg(F.max(F.size(F.split("rule", r"\.")))).first()[0] or 1
     history = entry_intervals(entries).groupBy("rule").agg(F.collect_list(
         F.struct("verdict", "list", "listed_at", "until")).alias("history"))
+    history = history.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
 
     host, page = normal_host(F.col("url")), normal_url(F.col("url"))
     labels = F.split(host, r"\.")
@@ -67,16 +72,17 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     whole = F.array(F.struct(F.lit(PAGE_RANK).alias("rank"), page.alias("rule")))
     lookups = captures.select("page_id", "url", "fetched_at", F.explode(
         F.when(host.isNull(), whole).otherwise(F.concat(suffixes, whole))).alias("look"))
-    lookups = lookups.select("page_id", "url", "fetched_at", "look.rank", "look.rule")
+    lookups = lookups.select("page_id", "url", "fetched_at", "look.rank", "look.rule",
+                             F.pmod(F.hash("page_id", "url", "fetched_at"), F.lit(SLICES)).alias("slice"))
 
     active = F.filter("history", lambda e: (e["listed_at"] <= F.col("fetched_at")) & (
         e["until"].isNull() | (F.col("fetched_at") < e["until"])))
     decided = F.array_min(active)
-    judged = lookups.join(history, "rule", "left").withColumn("entry", decided)
+    judged = lookups.join(history, ["rule", "slice"], "left").withColumn("entry", decided)
     best = F.max_by(F.struct("rule", "entry"), F.when(F.col("entry").isNotNull(), F.col("rank")))
     rows = judged.groupBy("page_id", "url", "fetched_at").agg(
         best.alias("best"), F.count_if(F.col("rank") == PAGE_RANK).alias("copies"))
-    return (rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return (with_copies(rows, "copies")
             .select("page_id", "url", "fetched_at",
                     F.coalesce(F.col("best.entry.verdict") == "block", F.lit(False))
                     .alias("blocked"),
