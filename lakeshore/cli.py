@@ -18,12 +18,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.plans import (analytics, cdc, discovery, erasure, incremental, models, pipelines,
-                             quality, resync)
+                             quality, restatements, resync)
 from lakeshore.sources.lake import write_table
 from lakeshore.streaming import jobs as streaming, refresh
 
 JOB_MODULES = (models, cdc, discovery, quality, analytics, pipelines, incremental, erasure, resync,
-               streaming, refresh)
+               restatements, streaming, refresh)
 
 
 def available_jobs() -> dict[str, Callable]:

@@ -157,12 +157,13 @@ def image_columns(image: Column, table: str, extra_text: tuple[str, ...] = ()) -
 
 
 def change_rows(messages: DataFrame, table: str, extra_text: tuple[str, ...] = (),
-                undeclared: Callable[[Column, str], Column] | None = None) -> DataFrame:
+                undeclared: Callable[[Column, str], Column] | None = None,
+                message_columns: tuple[str, ...] = ()) -> DataFrame:
     """Distinct accepted messages of one table as typed change rows with order columns.
 
     A delete carries only its key: without a full replica identity the other members of
     a `before` image are not reliable, so they are NULL. `undeclared` reads one more column
-    from the whole image and the table's name.
+    from the whole image and the table's name. `message_columns` of the message are kept.
     """
     a = accepted(messages, (table,))
     is_delete = F.col("_op") == "d"
@@ -177,6 +178,7 @@ def change_rows(messages: DataFrame, table: str, extra_text: tuple[str, ...] = (
         F.col("partition").alias("_kafka_partition"),
         F.col("offset").alias("_kafka_offset"),
         millis_to_ts(F.col("_source_ms")).alias("source_ts"),
+        *message_columns,
     )
 
 
@@ -199,8 +201,9 @@ def change_log(snapshot: DataFrame, messages: DataFrame, table: str,
     return snapshot_rows(snapshot, table, extra_text).unionByName(change_rows(messages, table, extra_text))
 
 
-def latest_state(log: DataFrame, value_columns: list[str], tie_columns: tuple[str, ...] = ()) -> DataFrame:
-    """The newest version of every key, delete markers included.
+def latest_state(log: DataFrame, value_columns: list[str], tie_columns: tuple[str, ...] = (),
+                 within: tuple[str, ...] = ()) -> DataFrame:
+    """The newest version of every key (for each value of `within`), delete markers included.
 
     One aggregation: max_by over (feed rank, offset[, tie columns]) per id, combined
     map-side, so a key with many versions never gathers them in one task. A struct
@@ -210,9 +213,9 @@ def latest_state(log: DataFrame, value_columns: list[str], tie_columns: tuple[st
     order = F.struct("_feed_rank", "_kafka_offset", *tie_columns)
     payload = F.struct(*value_columns, "_op", "_feed_rank", "_kafka_partition", "_kafka_offset")
     return (log.where(F.col(schemas.KEY).isNotNull())
-            .groupBy(schemas.KEY)
+            .groupBy(schemas.KEY, *within)
             .agg(F.max_by(payload, order).alias("_v"))
-            .select(schemas.KEY, "_v.*"))
+            .select(schemas.KEY, *within, "_v.*"))
 
 
 def current_rows(state: DataFrame) -> DataFrame:

@@ -69,8 +69,9 @@ def month_spine(subscriptions: DataFrame) -> DataFrame:
     return starts.union(ends).where(F.col("month").isNotNull()).distinct()
 
 
-def _month_movements(subscriptions: DataFrame) -> DataFrame:
-    """Per spine month: churned subscriptions and the change in the opening count.
+def month_movements(subscriptions: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Per spine month (and value of `within`): churned subscriptions and the change in the
+    opening count; `dates` counts what puts the month on the spine.
 
     For a month boundary m, `started_at < m` equals `started_month < m` and
     `ended_at >= m` equals `ended_month >= m`. So a subscription adds +1 to the opening
@@ -78,9 +79,9 @@ def _month_movements(subscriptions: DataFrame) -> DataFrame:
     month on; the -1 sits at greatest(start month, end month) so an end before the start
     cancels out. One scan replaces a month x subscription interval join.
     """
-    s = subscriptions.select(month_of("started_at").alias("sm"), month_of("ended_at").alias("em"))
+    s = subscriptions.select(*within, month_of("started_at").alias("sm"), month_of("ended_at").alias("em"))
     rows = s.select(
-        F.explode(F.array(
+        *within, F.explode(F.array(
             F.struct(F.col("sm").alias("month"), F.lit(1).alias("delta"), F.lit(0).alias("churned")),
             F.when(F.col("em").isNotNull(),
                    F.struct(F.col("em").alias("month"), F.lit(0).alias("delta"), F.lit(1).alias("churned"))),
@@ -88,10 +89,11 @@ def _month_movements(subscriptions: DataFrame) -> DataFrame:
                    F.struct(F.greatest("sm", "em").alias("month"), F.lit(-1).alias("delta"),
                             F.lit(0).alias("churned"))),
         )).alias("r")
-    ).where(F.col("r").isNotNull()).select("r.*")
-    return (rows.groupBy("month")
+    ).where(F.col("r").isNotNull()).select(*within, "r.*")
+    return (rows.groupBy(*within, "month")
             .agg(F.sum("delta").cast("bigint").alias("delta"),
-                 F.sum("churned").cast("bigint").alias("churned_subs")))
+                 F.sum("churned").cast("bigint").alias("churned_subs"),
+                 F.count(F.lit(1)).alias("dates")))
 
 
 def gold_monthly_churn(subscriptions: DataFrame, floor_at_one: bool = True) -> DataFrame:
@@ -100,17 +102,23 @@ def gold_monthly_churn(subscriptions: DataFrame, floor_at_one: bool = True) -> D
     `floor_at_one=True` reports an opening count of 0 as 1, as the original model's
     COUNT over a left join does; the rate can then exceed 1. With False the true count
     is kept and the rate is 0 when it is 0.
+    """
+    return churn_of_movements(month_movements(subscriptions), floor_at_one)
+
+
+def churn_of_movements(moves: DataFrame, floor_at_one: bool = True,
+                       within: tuple[str, ...] = ()) -> DataFrame:
+    """Monthly churn (per value of `within`) from `month_movements`.
 
-    The running sum is a window over one row per month, so its single partition holds
-    only as many rows as there are months.
+    The running sum is a window over one row per month, so its partition holds only as
+    many rows as there are months.
     """
-    moves = _month_movements(subscriptions)
-    before = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*within).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     opening = F.coalesce(F.sum("delta").over(before), F.lit(0)).cast("bigint")
-    with_opening = moves.select("month", "churned_subs", opening.alias("opening"))
+    with_opening = moves.select(*within, "month", "churned_subs", opening.alias("opening"))
     total = F.greatest(F.col("opening"), F.lit(1)) if floor_at_one else F.col("opening")
     return with_opening.select(
-        "month", "churned_subs",
+        *within, "month", "churned_subs",
         total.cast("bigint").alias("total_subs_at_start"),
         ratio(F.col("churned_subs"), total, 4).alias("churn_rate"),
     )

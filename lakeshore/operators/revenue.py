@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.metrics import round_half_away
@@ -35,38 +35,81 @@ def mrr_movements_monthly(subscriptions: DataFrame) -> DataFrame:
                     (F.col("new") - F.col("gone")).cast("double").alias("net_mrr_usd"))
 
 
-def mrr_monthly_series(subscriptions: DataFrame, as_of: str) -> DataFrame:
-    """Subscriptions and MRR in force at the first instant of each month, per plan.
+def mrr_monthly_series(subscriptions: DataFrame, as_of: str, per: str = "plan") -> DataFrame:
+    """Subscriptions and MRR in force at the first instant of each month, per plan (or
+    another column).
 
     A subscription is in force in months (start month, end month]. Each contributes a
     +1/+MRR change at its first month in force and -1/-MRR after its last, so the
-    shuffle carries two rows per subscription; a running sum per plan turns changes
+    shuffle carries two rows per subscription; a running sum turns changes
     into levels, and each level is expanded over the months until the next change.
     """
     last_month = month_of(as_of_ts(as_of))
-    s = subscriptions.select("plan", "mrr_usd", F.add_months(month_of("started_at"), 1).alias("first"),
+    s = subscriptions.select(per, "mrr_usd", F.add_months(month_of("started_at"), 1).alias("first"),
                              month_of("ended_at").alias("em"))
     s = s.where(F.col("em").isNull() | (F.col("first") <= F.col("em")))
-    changes = s.select("plan", F.explode(F.array(
+    changes = s.select(per, F.explode(F.array(
         F.struct(F.col("first").alias("month"), F.lit(1).alias("dn"), F.col("mrr_usd").alias("dm")),
         F.when(F.col("em").isNotNull(),
                F.struct(F.add_months("em", 1).alias("month"), F.lit(-1).alias("dn"),
                         (-F.col("mrr_usd")).alias("dm"))),
-    )).alias("c")).where(F.col("c").isNotNull()).select("plan", "c.*").where(F.col("month") <= last_month)
-    per_month = changes.groupBy("plan", "month").agg(F.sum("dn").alias("dn"), F.sum("dm").alias("dm"))
-    w = Window.partitionBy("plan").orderBy("month")
+    )).alias("c")).where(F.col("c").isNotNull()).select(per, "c.*").where(F.col("month") <= last_month)
+    per_month = changes.groupBy(per, "month").agg(F.sum("dn").alias("dn"), F.sum("dm").alias("dm"))
+    w = Window.partitionBy(per).orderBy("month")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     levels = per_month.select(
-        "plan", "month",
+        per, "month",
         F.sum("dn").over(upto).alias("subscriptions"),
         F.sum("dm").over(upto).alias("mrr"),
         F.coalesce(F.add_months(F.lead("month").over(w), -1), last_month).alias("until"))
     return (levels.where(F.col("subscriptions") > 0)
             .select(F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"),
-                    "plan", F.col("subscriptions").cast("bigint").alias("subscriptions"),
+                    per, F.col("subscriptions").cast("bigint").alias("subscriptions"),
                     F.col("mrr").cast("double").alias("mrr_usd")))
 
 
+def recent_activity(silver: DataFrame, last_month: Column) -> DataFrame:
+    """Activity of each org before each month start: rows and users of the last 30 days, rows
+    of the 30 days before those, and the time of the last event of the month before.
+
+    The 60 days before a month start touch at most three months, so an event counts for the
+    next one to three month starts. Rows are counted per user first, combined before the
+    shuffle, so a busy org never meets in one task.
+    """
+    events = silver.where(F.col("org_id").isNotNull() & (F.col("occurred_at") < last_month.cast("timestamp_ntz")))
+    after = F.add_months(month_of("occurred_at"), F.col("later") + 1)
+    start = after.cast("timestamp_ntz")
+    rows = (events.select("org_id", "user_id", "occurred_at", F.explode(F.array(*map(F.lit, range(3)))).alias("later"))
+            .withColumn("recent", F.col("occurred_at") >= start - F.expr("INTERVAL 30 DAYS"))
+            .where((F.col("later") == 0) | (F.col("occurred_at") >= start - F.expr("INTERVAL 60 DAYS"))))
+    prior = ~F.col("recent") & (F.col("occurred_at") >= start - F.expr("INTERVAL 60 DAYS"))
+    per_user = rows.groupBy("org_id", after.alias("month"), "user_id").agg(
+        F.count_if("recent").alias("recent"), F.count_if(prior).alias("prior"),
+        F.max("occurred_at").alias("last_event_at"))
+    return per_user.groupBy("org_id", "month").agg(
+        F.sum("recent").alias("events_30d"), F.count_if(F.col("recent") > 0).alias("active_users_30d"),
+        F.sum("prior").alias("events_prior_30d"), F.max("last_event_at").alias("last_event_at"))
+
+
+def org_features_monthly(subscriptions: DataFrame, silver: DataFrame, as_of: str) -> DataFrame:
+    """Each org with a subscription in force at each month start, described only by what was
+    known before that instant, so that a model never learns from later events."""
+    subs = subscriptions.where(F.col("org_id").isNotNull())
+    series = mrr_monthly_series(subs, as_of, per="org_id")
+    since = subs.groupBy("org_id").agg(F.min("started_at").alias("since"))
+    activity = recent_activity(silver, month_of(as_of_ts(as_of)))
+    seen = Window.partitionBy("org_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    rows = (series.join(activity, ["org_id", "month"], "full")
+            .withColumn("last_event_at", F.max("last_event_at").over(seen))
+            .where(F.col("subscriptions").isNotNull()).join(since, "org_id"))
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+              for c in ("events_30d", "active_users_30d", "events_prior_30d")]
+    return rows.select(
+        "month", "org_id", "subscriptions", "mrr_usd",
+        F.timestamp_diff("DAY", F.col("since"), F.col("month").cast("timestamp_ntz")).alias("tenure_days"),
+        *counts, "last_event_at")
+
+
 def org_activity_summary(orgs: DataFrame, silver: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One row per org: lifetime activity beside current revenue. Both sides are
     aggregated per org before the joins, so the hot org is one row by then."""

@@ -171,6 +171,11 @@ def org_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.org_activity_summary(src.orgs, _events(spark, source_dir), src.subscriptions)
 
 
+def org_features_monthly(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Features of every subscribing org at every month start, from earlier data only."""
+    return revenue.org_features_monthly(Sources(spark, source_dir).subscriptions, _events(spark, source_dir), as_of)
+
+
 def idle_paying_orgs(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Orgs with an active subscription but no activity in the 30 days up to as_of."""
     src = Sources(spark, source_dir)
@@ -360,6 +365,24 @@ SELECT o.id AS org_id, o.name AS org_name, coalesce(act.events, 0) AS events,
 FROM app_orgs o LEFT JOIN act ON act.org_id = o.id LEFT JOIN rev ON rev.org_id = o.id
 """
 
+ORG_FEATURES_MONTHLY_SQL = _SILVER + """,
+months AS (SELECT unnest(generate_series((SELECT date_trunc('month', min(started_at)) FROM app_subscriptions),
+                                         TIMESTAMP '2026-06-01', INTERVAL 1 MONTH)) AS m),
+f AS (SELECT m, org_id, count(*) AS subscriptions, CAST(sum(mrr_usd) AS DOUBLE) AS mrr_usd
+      FROM months JOIN app_subscriptions ON started_at < m AND (ended_at IS NULL OR ended_at >= m)
+      WHERE org_id IS NOT NULL GROUP BY m, org_id)
+SELECT CAST(f.m AS DATE) AS month, f.org_id, f.subscriptions, f.mrr_usd,
+       (SELECT (epoch_us(f.m) - epoch_us(min(a.started_at))) // 86400000000
+        FROM app_subscriptions a WHERE a.org_id = f.org_id) AS tenure_days,
+       count(*) FILTER (WHERE s.occurred_at >= f.m - INTERVAL 30 DAY) AS events_30d,
+       count(DISTINCT s.user_id) FILTER (WHERE s.occurred_at >= f.m - INTERVAL 30 DAY) AS active_users_30d,
+       count(*) FILTER (WHERE s.occurred_at >= f.m - INTERVAL 60 DAY
+                          AND s.occurred_at < f.m - INTERVAL 30 DAY) AS events_prior_30d,
+       max(s.occurred_at) AS last_event_at
+FROM f LEFT JOIN s ON s.org_id = f.org_id AND s.occurred_at < f.m
+GROUP BY f.m, f.org_id, f.subscriptions, f.mrr_usd
+"""
+
 IDLE_PAYING_ORGS_SQL = _SILVER + """
 , p AS (SELECT org_id, CAST(sum(mrr_usd) AS DOUBLE) AS active_mrr_usd FROM app_subscriptions
         WHERE ended_at IS NULL AND org_id IS NOT NULL GROUP BY 1)

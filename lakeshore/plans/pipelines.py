@@ -113,15 +113,18 @@ GOLD_KEYS = {
 }
 
 
-def metric_rows(rows: DataFrame, table: str, period: str | None, plan: str | None) -> DataFrame:
-    """One row per row of `rows` and metric: every column but the period and the plan."""
-    metrics = [c for c in rows.columns if c not in (period, plan)]
+def metric_rows(rows: DataFrame, table: str, period: str | None, plan: str | None,
+                keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per row of `rows` and metric: every column but the period, the plan and those
+    to keep."""
+    metrics = [c for c in rows.columns if c not in (period, plan, *keep)]
     keyed = rows.select(
+        *keep,
         F.lit(table).alias("table_name"),
         (F.col(period) if period else F.lit(None)).cast("date").alias("period"),
         (F.col(plan) if plan else F.lit(None)).cast("string").alias("plan"),
         *[F.col(c).cast("double").alias(c) for c in metrics])
-    return keyed.unpivot(["table_name", "period", "plan"], metrics, "metric", "value")
+    return keyed.unpivot([*keep, "table_name", "period", "plan"], metrics, "metric", "value")
 
 
 def gated_build_all(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

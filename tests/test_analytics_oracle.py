@@ -30,6 +30,7 @@ CASES = [
     (A.mrr_movements_monthly, A.MRR_MOVEMENTS_MONTHLY_SQL),
     (A.net_revenue_retention_quarterly, A.NET_REVENUE_RETENTION_QUARTERLY_SQL),
     (A.org_activity_summary, A.ORG_ACTIVITY_SUMMARY_SQL),
+    (A.org_features_monthly, A.ORG_FEATURES_MONTHLY_SQL),
     (A.idle_paying_orgs, A.IDLE_PAYING_ORGS_SQL),
     (A.subscription_overlaps, A.SUBSCRIPTION_OVERLAPS_SQL),
     (Q.check_primary_keys, Q.CHECK_PRIMARY_KEYS_SQL),
