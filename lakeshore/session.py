@@ -46,8 +46,8 @@ def warehouse_root(spark: SparkSession) -> str:
 
     `spark.lakeshore.warehouse` when set; otherwise a folder inside the cluster's
     checkpoint directory (`spark.checkpoint.dir`, or one set with setCheckpointDir),
-    otherwise inside `spark.sql.warehouse.dir`. All are cluster-wide locations, so
-    executors and the driver see the same files.
+    otherwise inside `spark.sql.warehouse.dir`. On a cluster that last one must have been set:
+    its default is a folder of the driver's machine, which executors can't see.
     """
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
@@ -55,7 +55,11 @@ def warehouse_root(spark: SparkSession) -> str:
     checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/") + "/lakeshore"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/lakeshore"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    unset = warehouse.rstrip("/").endswith(os.path.abspath("spark-warehouse"))
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {WAREHOUSE_CONF} or spark.checkpoint.dir to a folder that all machines share")
+    return warehouse.rstrip("/") + "/lakeshore"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -1,5 +1,10 @@
 """Where jobs write, and the settings every job applies."""
 
+import os
+from unittest.mock import Mock
+
+import pytest
+
 from lakeshore import session
 
 
@@ -26,6 +31,21 @@ def test_checkpoint_dir_is_used_when_no_warehouse_is_set(spark):
         spark.conf.set(session.WAREHOUSE_CONF, saved)
 
 
+def test_a_cluster_needs_a_shared_folder():
+    def cluster(warehouse, master="spark://host:7077"):
+        made_up = Mock()
+        made_up.conf.get = lambda key, default=None: warehouse if key == "spark.sql.warehouse.dir" else default
+        made_up.sparkContext.master = master
+        made_up.sparkContext.getCheckpointDir.return_value = None
+        return made_up
+
+    default = "file:" + os.path.abspath("spark-warehouse")
+    with pytest.raises(ValueError, match="share"):
+        session.warehouse_root(cluster(default))
+    assert session.warehouse_root(cluster("file:/mnt/shared")) == "file:/mnt/shared/lakeshore"
+    assert session.warehouse_root(cluster(default, "local[4]")) == default + "/lakeshore"
+
+
 def test_prepare_pins_utc_and_adaptive_execution(spark):
     session.prepare(spark)
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
