@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from lakeshore import schemas
 from lakeshore.functions import json as J
 from lakeshore.functions.time import iso_text_to_ts, millis_to_ts
+from lakeshore.operators import keys
 
 OPS = ("c", "u", "r", "d")
 
@@ -218,6 +219,37 @@ def latest_state(log: DataFrame, value_columns: list[str], tie_columns: tuple[st
             .select(schemas.KEY, *within, "_v.*"))
 
 
+def merged_state(rows: DataFrame, changes: DataFrame | None, shared: DataFrame, value_columns: list[str],
+                 tie_columns: tuple[str, ...] = ()) -> DataFrame:
+    """`latest_state` of a large table's rows and changes to a few of them.
+
+    `shared` has the key hashes that are on several rows, changes included. All other rows are
+    the only version of their key and are taken as they are, without a shuffle or a sort.
+    """
+    several, single = keys.split(rows, shared)
+    log = several if changes is None else several.unionByName(changes)
+    newest = latest_state(log, value_columns, tie_columns)
+    return single.where(F.col(schemas.KEY).isNotNull()).select(*newest.columns).unionByName(newest)
+
+
+def state_of_feed(snapshot: DataFrame, changes: DataFrame | None, table: str,
+                  extra_text: tuple[str, ...] = ()) -> DataFrame:
+    """The newest version of every key in a snapshot and the changes to it.
+
+    Events are by far the largest table, so only those on several rows are brought together.
+    """
+    rows = snapshot_rows(base_rows(snapshot, table), table, extra_text)
+    values, ties = value_columns(table, extra_text), tie_columns(table)
+    if changes is not None:
+        rows = rows.select(*changes.columns)
+    if table != "events":
+        return latest_state(rows if changes is None else rows.unionByName(changes), values, ties)
+    hashed = keys.hashes(snapshot)
+    if changes is not None:
+        hashed = hashed.unionByName(keys.hashes(changes))
+    return merged_state(rows, changes, keys.repeated(hashed), values, ties)
+
+
 def current_rows(state: DataFrame) -> DataFrame:
     """Keys whose newest version is not a delete."""
     return state.where(F.col("_op").isNull() | (F.col("_op") != "d"))

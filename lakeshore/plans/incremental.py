@@ -1,10 +1,11 @@
 """Incremental refresh of daily active users from batches of event changes.
 
-Stored state is a stack of layers, each clustered by event day. Layer 0 holds every event;
+Stored state is a stack of layers, each sorted by event day. Layer 0 holds every event;
 the layer of a batch holds the days that the batch touched, rewritten whole, and replaces
 them. An event id is stored in one day only, so a batch reads the ids and days of the state
-to find where its events stood, and full rows of the touched days alone. The daily table is
-kept the same way: days that no batch touches are never written again.
+to find where its events stood, and full rows of the touched days alone. Of these, only the
+changed events are brought together with their changes; all others are copied without a shuffle.
+The daily table is kept the same way: days that no batch touches are never written again.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore import schemas
-from lakeshore.operators import cdc, gold
+from lakeshore.operators import cdc, gold, keys
 from lakeshore.operators.silver import valid_events
 from lakeshore.session import job_folder, prepare
 from lakeshore.sources.lake import materialize, read_table, write_table
@@ -78,14 +79,6 @@ class DayLayers:
         return self.spark.read.option("basePath", self.path).parquet(*paths).where(valid).drop("layer")
 
 
-def _clustered(state: DataFrame) -> DataFrame:
-    """State rows range-partitioned by (day, id) and sorted by day.
-
-    Each file then covers a narrow span of days, so a filter on days skips the other files
-    and row groups by their statistics; a very busy day still spreads over several files."""
-    return state.repartitionByRange("_day", schemas.KEY).sortWithinPartitions("_day")
-
-
 def _placed(changes: DataFrame, state: DataFrame) -> DataFrame:
     """Changes with the day they belong to (`_day`) and the day that holds their id now.
 
@@ -93,8 +86,8 @@ def _placed(changes: DataFrame, state: DataFrame) -> DataFrame:
     the event that it removes.
     """
     ids = changes.select(schemas.KEY).distinct()
-    held = (state.select(schemas.KEY, F.col("_day").alias("_old_day"), F.lit(True).alias("_held"))
-            .join(ids, schemas.KEY, "left_semi"))
+    days = state.select(schemas.KEY, F.col("_day").alias("_old_day"), F.lit(True).alias("_held"))
+    held = keys.split(days, keys.hashes(ids))[0].join(ids, schemas.KEY, "left_semi")
     day = F.when(F.col("_op") == "d", F.col("_old_day")).otherwise(F.to_date("occurred_at"))
     return changes.join(held, schemas.KEY, "left").withColumn("_day", day)
 
@@ -121,9 +114,9 @@ def incremental_dau_refresh(spark: SparkSession, source_dir: str, batches: int =
     write_table(staged, f"{folder}/staged", partition_by=["_batch"])
 
     values, ties = cdc.value_columns("events"), cdc.tie_columns("events")
-    base = cdc.latest_state(cdc.snapshot_rows(cdc.base_rows(src.events, "events"), "events"), values, ties)
+    base = cdc.state_of_feed(src.events, None, "events")
     events = DayLayers(spark, f"{folder}/state", "_day")
-    events.write(0, _clustered(base.withColumn("_day", F.to_date("occurred_at"))))
+    events.write(0, base.withColumn("_day", F.to_date("occurred_at")).sortWithinPartitions("_day"))
     daily = DayLayers(spark, f"{folder}/daily", "day")
     daily.write(0, daily_counts(cdc.current_rows(events.read())))
 
@@ -136,10 +129,10 @@ def incremental_dau_refresh(spark: SparkSession, source_dir: str, batches: int =
         # The touched days are a set of calendar dates: bounded by the calendar, not the data.
         touched = {r[0] for r in placed.select("_day").union(
             placed.where("_held").select("_old_day")).distinct().collect()}
-        rows = state.where(_among("_day", touched)).select(*STATE_COLUMNS, "_day").unionByName(
-            placed.select(*STATE_COLUMNS, "_day"))
+        rows = state.where(_among("_day", touched)).select(*STATE_COLUMNS, "_day")
+        newest = cdc.merged_state(rows, placed.select(*rows.columns), keys.hashes(placed), [*values, "_day"], ties)
         layer = batch + 1
-        events.write(layer, _clustered(cdc.latest_state(rows, [*values, "_day"], ties)), touched)
+        events.write(layer, newest.sortWithinPartitions("_day"), touched)
         merged = read_table(spark, f"{folder}/state/layer={layer}")
         daily.write(layer, daily_counts(cdc.current_rows(merged)), touched)
     return daily.read()
