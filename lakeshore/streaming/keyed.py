@@ -32,9 +32,7 @@ def keyed_changes(messages: DataFrame, table: str) -> DataFrame:
 
 def first_state(snapshot: DataFrame, table: str) -> DataFrame:
     """Stored state before any change: the snapshot's rows with their bucket."""
-    rows = cdc.snapshot_rows(cdc.base_rows(snapshot, table), table)
-    state = cdc.latest_state(rows, cdc.value_columns(table), cdc.tie_columns(table))
-    return state.select("*", bucket(schemas.KEY))
+    return cdc.state_of_feed(snapshot, None, table).select("*", bucket(schemas.KEY))
 
 
 def merge_changes(tables: LayeredTables, table: str, changes: DataFrame,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore import DEFAULT_AS_OF, schemas
-from lakeshore.operators import cdc, gold, silver
+from lakeshore.operators import cdc, gold, keys, silver
 from lakeshore.plans.pipelines import GOLD_KEYS, metric_rows, union_all
 from lakeshore.session import job_folder, prepare
 from lakeshore.sources.lake import read_table, write_table
@@ -118,13 +118,13 @@ class LakeRefresh:
         A delete marker stays in the day of the event that it removes. Returns both kinds of days.
         """
         ids = changes.select(schemas.KEY).distinct()
-        held = (self.tables.read("events").select(schemas.KEY, F.col(PART).alias("_held"))
-                .join(ids, schemas.KEY, "left_semi"))
+        days = self.tables.read("events").select(schemas.KEY, F.col(PART).alias("_held"))
+        held = keys.split(days, keys.hashes(ids))[0].join(ids, schemas.KEY, "left_semi")
         own = F.when(F.col("_op") == "d", F.coalesce("_held", F.lit(UNDATED))).otherwise(F.col(PART))
         placed = self._stored(changes.join(held, schemas.KEY, "left").withColumn(PART, own), "placed")
         days = parts_of(placed.select(F.explode(F.array(PART, F.coalesce("_held", PART))).alias(PART)))
-        rows = self.tables.read("events", days).unionByName(placed.drop("_held"))
-        state = cdc.latest_state(rows, [*cdc.value_columns("events"), PART], cdc.tie_columns("events"))
+        state = cdc.merged_state(self.tables.read("events", days), placed.drop("_held"), keys.hashes(placed),
+                                 [*cdc.value_columns("events"), PART], cdc.tie_columns("events"))
         self.tables.replace("events", state, days, version)
         return days
 
