@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from lakeshore import schemas
 from lakeshore.functions import json as J
 from lakeshore.functions.time import as_of_ts, instant_to_wall, iso_text_to_ts, millis_to_ts, week_of
-from lakeshore.operators import cdc
+from lakeshore.operators import cdc, keys
 
 
 def ingest_lag(messages: DataFrame) -> DataFrame:
@@ -213,19 +213,39 @@ def events_union(events: DataFrame, messages: DataFrame) -> DataFrame:
     return events.select(*schemas.entity_columns("events")).unionByName(changes)
 
 
+def _comparable(table: str) -> list[Column]:
+    """The columns of a table with times in whole milliseconds, the precision of change messages."""
+    return [F.date_trunc("millisecond", c).alias(c) if c in schemas.TIME_FIELDS[table] else F.col(c)
+            for c in schemas.entity_columns(table)]
+
+
+def _differing(rebuilt: DataFrame, later: DataFrame, table: str) -> DataFrame:
+    """Hashes of the keys that don't have one row on either side with the same content hash."""
+    values = _comparable(table)
+    # A hash skips NULLs, so it also takes in which columns are NULL.
+    content = F.xxhash64(*values, *[v.isNull() for v in values]).alias("_content")
+    own = F.xxhash64(schemas.KEY).alias("_hash")
+    sides = rebuilt.select(own, content, F.lit(1).alias("_side")).unionByName(
+        later.select(own, content, F.lit(-1).alias("_side")))
+    same = (F.count(F.lit(1)) == 2) & (F.sum("_side") == 0) & (F.min("_content") == F.max("_content"))
+    return sides.groupBy("_hash").agg(same.alias("_same")).where("not _same").select("_hash")
+
+
 def replay_differences(rebuilt: DataFrame, later: DataFrame, table: str) -> DataFrame:
     """Keys whose rebuilt row and later snapshot row differ, or that only one side has.
 
     Both sides hold one row per key, so the full join is on unique keys. Times are compared
-    in whole milliseconds, the precision of change messages.
+    in whole milliseconds, the precision of change messages. Most events are the same on both
+    sides; hashes find them, so that only the others are joined.
     """
     columns = schemas.entity_columns(table)
+    if table == "events":
+        differing = _differing(rebuilt, later, table)
+        rebuilt, later = keys.split(rebuilt, differing)[0], keys.split(later, differing)[0]
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        comparable = [F.date_trunc("millisecond", c).alias(c) if c in schemas.TIME_FIELDS[table]
-                      else F.col(c) for c in columns]
         return rows.select(F.col(schemas.KEY).alias(f"{name}_id"),
-                           F.struct(*comparable).alias(name))
+                           F.struct(*_comparable(table)).alias(name))
 
     both = side(rebuilt, "rebuilt").join(side(later, "later"),
                                          F.col("rebuilt_id") == F.col("later_id"), "full")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore import schemas
+from lakeshore.operators import keys
 
 
 def log_positions(messages: DataFrame) -> DataFrame:
@@ -28,12 +29,16 @@ def repaired_table(current: DataFrame, snapshot: DataFrame, table: str, purged_b
     """The table as the snapshot has it.
 
     The source drops old events without telling, so events from before `purged_before` that
-    the snapshot lacks are kept. Applying the same snapshot again changes nothing.
+    the snapshot lacks are kept. Applying the same snapshot again changes nothing. Hashes tell
+    which old events the snapshot may have too; only those are looked up in it.
     """
     columns = schemas.entity_columns(table)
     taken = snapshot.select(*columns)
     if table != "events":
         return taken
-    purged = current.where(F.col("occurred_at") < F.lit(purged_before).cast("timestamp_ntz"))
-    return taken.unionByName(purged.select(*columns).join(snapshot.select(schemas.KEY),
-                                                          schemas.KEY, "left_anti").select(*columns))
+    old = current.where(F.col("occurred_at") < F.lit(purged_before).cast("timestamp_ntz")).select(*columns)
+    shared = keys.repeated(keys.hashes(old).unionByName(keys.hashes(snapshot)))
+    perhaps_held, purged = keys.split(old, shared)
+    held = keys.split(snapshot.select(schemas.KEY), shared)[0]
+    return taken.unionByName(purged).unionByName(
+        perhaps_held.join(held, schemas.KEY, "left_anti").select(*columns))
