@@ -283,7 +283,6 @@ def value_columns(table: str, extra_text: tuple[str, ...] = ()) -> list[str]:
 def current_table(snapshot: DataFrame, messages: DataFrame, table: str,
                   extra_text: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(state with delete markers, current rows) of one table."""
-    log = change_log(base_rows(snapshot, table), messages, table, extra_text)
-    state = latest_state(log, value_columns(table, extra_text), tie_columns(table))
+    state = state_of_feed(snapshot, change_rows(messages, table, extra_text), table, extra_text)
     current = current_rows(state).select(*schemas.entity_columns(table), *extra_text)
     return state, current

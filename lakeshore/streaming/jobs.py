@@ -12,7 +12,7 @@ from lakeshore.session import job_folder, prepare
 from lakeshore.sources.lake import materialize, path_exists, read_table, write_table
 from lakeshore.sources.layers import PART, LayeredTables
 from lakeshore.sources.tables import Sources
-from lakeshore.streaming.keyed import first_state, keyed_changes, merge_changes
+from lakeshore.streaming.keyed import ORDER_COLUMNS, first_state, keyed_changes, merge_changes
 from lakeshore.streaming.land import LANDED_KEY_COLUMNS, land_changes, read_landed
 from lakeshore.streaming.source import messages_of, run_to_end
 
@@ -51,11 +51,11 @@ def cdc_rebuild_from_landed(spark: SparkSession, source_dir: str, files_per_batc
     src = Sources(spark, source_dir)
     out = None
     for table in REBUILT_TABLES:
-        log = cdc.snapshot_rows(cdc.base_rows(src.table(table), table), table).drop("source_ts")
+        changes = None
         if path_exists(spark, f"{folder}/landed/changes/{table}"):
             landed = read_landed(spark, f"{folder}/landed", table).withColumn("_feed_rank", F.lit(1))
-            log = log.unionByName(landed.select(*log.columns))
-        state = cdc.latest_state(log, cdc.value_columns(table), cdc.tie_columns(table))
+            changes = landed.select(*schemas.entity_columns(table), *ORDER_COLUMNS)
+        state = cdc.state_of_feed(src.table(table), changes, table)
         current = cdc.current_rows(state).select(*schemas.entity_columns(table))
         rows = materialize(current, f"{folder}/current/{table}").select(
             F.lit(table).alias("table_name"), "*")
