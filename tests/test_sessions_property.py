@@ -43,3 +43,9 @@ def test_sessions_equal_single_pass(spark, seed):
     rows = _random_times(seed)
     events = spark.createDataFrame(rows, "user_id string, occurred_at timestamp_ntz")
     assert sorted(rows_of(activity.user_sessions(events))) == _brute_force(rows)
+
+
+def test_sessions_are_cut_from_sorted_rows_without_a_table_of_sessions(spark):
+    events = spark.createDataFrame(_random_times(1), "user_id string, occurred_at timestamp_ntz")
+    plan = activity.user_sessions(events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Window") < plan.index("HashAggregate")
